@@ -31,6 +31,12 @@ class MalformedBatch(Exception):
     """A batch was refused because of a malformed answer. Staging is as it was."""
 
 
+def load_answers(warehouse: Warehouse, responses: DataFrame, on_error: OnError = "fail") -> None:
+    """The whole hourly load: a batch of raw answers through staging into the core."""
+    ingest_batch(warehouse, responses, on_error)
+    load_core(warehouse)
+
+
 def stage_overwrite(warehouse: Warehouse, batch: DataFrame) -> None:
     """Make flat rows the whole of staging, if they all fit. They need not say when they arrived."""
     unrecorded = {name: F.lit(None) for name in ARRIVAL if name not in batch.columns}

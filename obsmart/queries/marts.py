@@ -77,7 +77,8 @@ def readings_with_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 READINGS_WITH_OFFSETS_SQL = """
-    select dds_weather.*, timezone, timezone // 3600 as utc_offset from dds_weather join dds_cities using (city_id)
+    select city_id, dds_weather.* exclude (city_id), timezone, timezone // 3600 as utc_offset
+    from dds_weather join dds_cities using (city_id)
 """
 
 
@@ -129,7 +130,10 @@ def facts_with_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.join_city_offset(scan_table(spark, data_dir, FACT), scan_table(spark, data_dir, DIM_CITY))
 
 
-FACTS_WITH_OFFSETS_SQL = "select cdm_fact_weather.*, utc_offset from cdm_fact_weather join cdm_dim_city using (city_id)"
+FACTS_WITH_OFFSETS_SQL = """
+    select city_id, cdm_fact_weather.* exclude (city_id), utc_offset
+    from cdm_fact_weather join cdm_dim_city using (city_id)
+"""
 
 
 def facts_since_yesterday(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

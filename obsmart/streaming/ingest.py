@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from obsmart.functions.localtime import wall_clock
 from obsmart.model import STAGING
 from obsmart.operators.payloads import decode_payloads
-from obsmart.plans.ingest import OnError, ingest_batch, load_core
+from obsmart.plans.ingest import OnError, load_answers
 from obsmart.sources.warehouse import Warehouse
 from obsmart.streaming.feed import END_OF_FEED, start, with_poll_clock
 
@@ -28,8 +28,7 @@ def stream_into_core(
     """
 
     def load(batch: DataFrame, _batch_id: int) -> None:
-        ingest_batch(warehouse, batch.where(F.col("polled_at") < wall_clock(END_OF_FEED)), on_error)
-        load_core(warehouse)
+        load_answers(warehouse, batch.where(F.col("polled_at") < wall_clock(END_OF_FEED)), on_error)
 
     return start(responses.writeStream.foreachBatch(load), checkpoint, every)
 
