@@ -128,7 +128,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--reset", action="store_true", help="start every table over, empty")
 
     options = command(migrate, warehouse)
-    options.add_argument("--export", help=f"a folder of exported tables (default: the database at ${JDBC_URL_VARIABLE})")
+    options.add_argument("--export", help=f"a folder of exported tables (default: database ${JDBC_URL_VARIABLE})")
 
     options = command(poll, feed, clock)
     options.add_argument("--url", required=True, help=f"the service's address; its key is ${ACCESS_KEY_VARIABLE}")

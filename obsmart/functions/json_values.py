@@ -18,6 +18,12 @@ from obsmart.model import DECIMAL
 SPACE = r"[ \t\r\n]*+"
 WHOLE_NUMBER = r"-?+(?!0[0-9])[0-9]++"
 NUMBER = WHOLE_NUMBER + r"(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+
+# Spark's parser refuses a document with a longer key. Such a key is parsed under a stand-in name.
+_LONGEST_KEY = 50_000
+_UP_TO_A_LONG_KEY = rf'\G((?:[^"]++|"(?:[^"\\]|\\.){{0,{_LONGEST_KEY}}}+"|{STRING}(?!{SPACE}:))*+){STRING}'
+LONG_KEY = "(long key)"
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -37,7 +43,9 @@ def parse_object(text: Column) -> Column:
     as the first element of an array, and the second element must come out as the text's own hash.
     """
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    renamed = F.regexp_replace(text, _UP_TO_A_LONG_KEY, f'$1"{LONG_KEY}"')
+    parsable = F.when(F.octet_length(text) > _LONGEST_KEY, renamed).otherwise(text)
+    sealed = F.concat(F.lit("["), parsable, F.lit(","), seal.cast("string"), F.lit("]"))
 
     def unseal(pair: Column) -> Column:
         return F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, json_field(pair, "[0]"))

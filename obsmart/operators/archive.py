@@ -76,7 +76,7 @@ def condition_pairs(decoded: DataFrame) -> DataFrame:
     The first answer for a reading counts. `primary_readings` are all readings with that primary.
     """
     payload = F.col("payload")
-    elements = F.try_variant_get(F.try_parse_json(payload), "$.weather", "array<variant>")
+    elements = F.try_variant_get(J.parse_object(payload), "$.weather", "array<variant>")
     ids = F.transform(elements, lambda element: J.as_bigint(J.json_field(element, "id")))
     # An object can follow a comma only inside an array, so most payloads need no second parse.
     further = F.when(payload.rlike(rf",{J.SPACE}\{{"), F.array_compact(F.array_except(ids, F.array("weather_id"))))

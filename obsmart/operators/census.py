@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from obsmart.functions import json_values as J
 
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 # From where the last match ended: keys and punctuation, then one string or number. So the text is
 # read token by token, and after a token that is not JSON nothing more matches.
 _UP_TO_A_VALUE = (
-    rf'\G((?:[^"0-9-]++|{_STRING}{J.SPACE}:)*+)'
-    rf'(?:(?=(")){_STRING}|{J.NUMBER}(?![-+.0-9eE]))'
+    rf'\G((?:[^"0-9-]++|{J.STRING}{J.SPACE}:)*+)'
+    rf'(?:(?=(")){J.STRING}|{J.NUMBER}(?![-+.0-9eE]))'
 )
 
 # The parser refuses documents nested deeper than 1,000 levels.

@@ -31,8 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Going backward, each join meets only the few nodes of one merge, never a whole component.
     labels = passes.pop()
     for merges in reversed(passes):
-        later = labels.toDF("component", "final")
-        labels = merges.join(later, "component", "left").select("node", F.coalesce("final", "component").alias("component"))
+        followed = merges.join(labels.toDF("component", "final"), "component", "left")
+        labels = followed.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
 

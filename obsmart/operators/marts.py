@@ -113,7 +113,9 @@ def due_epochs(as_of: datetime, bands: Sequence[Band] = BANDS) -> tuple[int, int
     return min(day_ends) - L.DAY - L.HOUR, max(day_ends) + L.HOUR
 
 
-def overdue_readings(history: DataFrame, cities: DataFrame, as_of: datetime, bands: Sequence[Band] = BANDS) -> DataFrame:
+def overdue_readings(
+    history: DataFrame, cities: DataFrame, as_of: datetime, bands: Sequence[Band] = BANDS
+) -> DataFrame:
     """Every reading whose local day had its run at or before `as_of`, as fact rows."""
     localized = localize_observations(join_city_timezone(history, cities))
     return localized.where(_has_closed(L.local_date(F.col("datetime_local")), as_of, bands)).select(FACT.columns)

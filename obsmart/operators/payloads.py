@@ -55,7 +55,7 @@ def rejected_answers(decoded: DataFrame) -> DataFrame:
 
 
 def poll_verdicts(decoded: DataFrame) -> DataFrame:
-    """Judge each poll all or nothing, and show which poll staging holds after it.
+    """Accept or refuse each poll as a whole, and show which poll staging holds after it.
 
     A poll is accepted only if all of its answers are well-formed, and then replaces staging.
     """

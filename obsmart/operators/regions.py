@@ -66,7 +66,7 @@ def _links(located: DataFrame, bits: int, link_m: int) -> DataFrame:
     pairs = _nearby_pairs(materialize(_outlines(sites, bits), "region-outlines"))
     links = []
     while True:
-        verdicts = materialize(_judge(pairs, link_m), "region-verdicts")
+        verdicts = materialize(_test_pairs(pairs, link_m), "region-verdicts")
         links.append(verdicts.where("linked").select("a", "b"))
         unsettled = verdicts.where("not linked").join(links[-1], ["a", "b"], "left_anti")
         if unsettled.isEmpty():
@@ -111,7 +111,7 @@ def _split_pairs(unsettled: DataFrame, finer_outlines: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "first", "second")
 
 
-def _judge(pairs: DataFrame, link_m: int) -> DataFrame:
+def _test_pairs(pairs: DataFrame, link_m: int) -> DataFrame:
     """The pairs of cubes that are `linked`, and those that still may be."""
     first, second = F.col("first"), F.col("second")
     reach = sphere.chord_of(link_m + 0.5)

@@ -33,10 +33,10 @@ def temperature_spikes(history: DataFrame, jump: int = 10, within_seconds: int =
     """Temperatures at least `jump` degrees above both adjacent ones, or that far below both."""
     time = F.col("datetime_unix")
     rises = [F.col("temperature") - F.col(f"{side}.temperature") for side in ("before", "after")]
-    close_in_time = F.greatest(time - F.col("before.datetime_unix"), F.col("after.datetime_unix") - time) <= within_seconds
+    longer_wait = F.greatest(time - F.col("before.datetime_unix"), F.col("after.datetime_unix") - time)
     return (
         with_adjacent(temperatures(history))
-        .where(F.isnotnull("before") & F.isnotnull("after") & close_in_time)
+        .where(F.isnotnull("before") & F.isnotnull("after") & (longer_wait <= within_seconds))
         .where((F.least(*rises) >= jump) | (F.greatest(*rises) <= -jump))
         .select(
             "city_id",
@@ -96,22 +96,16 @@ def temperatures(history: DataFrame) -> DataFrame:
 def with_adjacent(series: DataFrame) -> DataFrame:
     """Add the city's row `before` and `after` each row, as structs. Rows are unique by city and second."""
     row = F.struct("datetime_unix", *[name for name in series.columns if name not in HISTORY.natural_key])
-    dated = series.withColumn("day", epoch_date(F.col("datetime_unix")))
-
-    across_days = Window.partitionBy("city_id").orderBy("day")
-    edges = (
-        dated.groupBy("city_id", "day")
-        .agg(F.min(row).alias("first"), F.max(row).alias("last"))
-        .select(
-            "city_id",
-            "day",
-            F.lag("last").over(across_days).alias("before_day"),
-            F.lead("first").over(across_days).alias("after_day"),
-        )
-    )
     in_day = Window.partitionBy("city_id", "day").orderBy("datetime_unix")
-    return dated.join(edges, ["city_id", "day"]).select(
+    within_days = series.withColumn("day", epoch_date(F.col("datetime_unix"))).withColumns(
+        {"before": F.lag(row).over(in_day), "after": F.lead(row).over(in_day)}
+    )
+
+    # Only the first and last row of each day meet those of other days.
+    inner_day = F.when(F.isnotnull("before") & F.isnotnull("after"), F.col("day"))
+    among_edges = Window.partitionBy("city_id", inner_day).orderBy("datetime_unix")
+    return within_days.select(
         *series.columns,
-        F.coalesce(F.lag(row).over(in_day), "before_day").alias("before"),
-        F.coalesce(F.lead(row).over(in_day), "after_day").alias("after"),
+        F.coalesce("before", F.lag(row).over(among_edges)).alias("before"),
+        F.coalesce("after", F.lead(row).over(among_edges)).alias("after"),
     )

@@ -67,7 +67,7 @@ def quarantine(warehouse: Warehouse, responses: DataFrame) -> None:
 def stage_polls(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Apply many polls to staging, in time order and each all or nothing; return the verdicts.
 
-    An accepted poll replaces the one before it, so all polls are judged in one pass and only the
+    An accepted poll replaces the one before it, so all polls are checked in one pass and only the
     last accepted one is written. If none is accepted, staging stays as it was.
     """
     verdicts = materialize(poll_verdicts(decode_payloads(responses)), "verdicts")
@@ -92,8 +92,12 @@ def load_core(warehouse: Warehouse, strict: bool = False) -> None:
         require_none(conditions, "each staged condition must have an id and one wording")
         require_none(staged.where("dt is null").select("city_id"), "each staged row must have a time")
 
-    warehouse.replace(CITIES, core.upsert_cities(warehouse.read(CITIES), staged))
-    warehouse.replace(CONDITIONS, core.upsert_conditions(warehouse.read(CONDITIONS), staged))
+    warehouse.replace_all(
+        {
+            CITIES: core.upsert_cities(warehouse.read(CITIES), staged),
+            CONDITIONS: core.upsert_conditions(warehouse.read(CONDITIONS), staged),
+        }
+    )
 
     day = F.when(core.is_identified(), epoch_date(F.col("dt")))
     rows_per_day = dict(staged.groupBy(day).count().collect())

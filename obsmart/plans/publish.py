@@ -29,8 +29,12 @@ _OFFSET_CHANGE_SLACK_DAYS = 2
 def refresh_dimensions(warehouse: Warehouse) -> None:
     """Merge the core's cities and conditions into the marts."""
     read = warehouse.read
-    warehouse.replace(DIM_CITY, marts.upsert_dim_city(read(DIM_CITY), read(CITIES)))
-    warehouse.replace(DIM_CONDITION, marts.upsert_dim_condition(read(DIM_CONDITION), read(CONDITIONS)))
+    warehouse.replace_all(
+        {
+            DIM_CITY: marts.upsert_dim_city(read(DIM_CITY), read(CITIES)),
+            DIM_CONDITION: marts.upsert_dim_condition(read(DIM_CONDITION), read(CONDITIONS)),
+        }
+    )
 
 
 def publish_marts(warehouse: Warehouse, as_of: datetime, bands: Sequence[Band] = BANDS, strict: bool = False) -> None:

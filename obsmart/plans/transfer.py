@@ -30,8 +30,7 @@ def import_tables(
     ]
     if broken_keys:
         require_none(reduce(DataFrame.unionByName, broken_keys), "primary keys must be filled and unique")
-    for table, rows in sources.items():
-        warehouse.replace(table, rows)
+    warehouse.replace_all(sources)
 
 
 def inventory(read: Callable[[Table], DataFrame], tables: Iterable[Table]) -> DataFrame:

@@ -105,7 +105,8 @@ def city_publish_windows(spark: SparkSession, data_dir: str, as_of: datetime = A
 
 CITY_PUBLISH_WINDOWS_SQL = f"""
     select city_id, timezone // 3600 as utc_offset, {_ZONE_NAME_SQL} as zone_name,
-           case when utc_offset between 7 and 12 then 17 when utc_offset between 2 and 6 then 22 end as publish_hour_utc,
+           case when utc_offset between 7 and 12 then 17
+                when utc_offset between 2 and 6 then 22 end as publish_hour_utc,
            {sql.NOW} + to_hours(utc_offset) as local_now,
            (local_now::date - 1)::timestamp as window_start_local,
            local_now::date::timestamp as window_end_local,

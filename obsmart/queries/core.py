@@ -72,7 +72,8 @@ MERGED_CONDITIONS_SQL = sql.merged(
     "dds_weather_conditions",
     f"""
     select {sql.STAGED_CONDITION} from stg_weather where weather_id is not null
-    qualify 1 = row_number() over (partition by weather_id order by dt desc, weather_description desc, weather_main desc)
+    qualify 1 = row_number() over (
+        partition by weather_id order by dt desc, weather_description desc, weather_main desc)
     """,
     "weather_condition_id",
 )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from obsmart.model import DECIMAL, FIELDS, MEASURES, STAGING_COLUMNS, TEXT, Field
+from obsmart.model import DECIMAL, FIELDS, MEASURES, STAGING_COLUMNS, SUN_TIMES, TEXT, Field
 from obsmart.operators.keys import BLOCK_SIZE, LANES
 from obsmart.queries import AS_OF
 
@@ -78,7 +78,7 @@ STAGING_LIST = ", ".join(STAGING_COLUMNS)
 MEASURE_LIST = ", ".join(MEASURES)
 STAGED_MEASURES = ", ".join(f"{f.column} as {m}" for m in MEASURES for f in FIELDS if f.core_column == m)
 DAILY_MEANS = ", ".join(f"{mean(measure)} as {measure}_daily" for measure in MEASURES)
-DAILY_SUN_TIMES = "min(sunrise_datetime_local) as sunrise_datetime_local, min(sunset_datetime_local) as sunset_datetime_local"
+DAILY_SUN_TIMES = ", ".join(f"min({column}) as {column}" for column in SUN_TIMES)
 
 STAGED_CITY = "city_id, city_name, sys_country as country_code, coord_lon as longitude, coord_lat as latitude, timezone"
 STAGED_CONDITION = """
@@ -109,13 +109,16 @@ CLOSING_TIME = """(datetime_local::date + case when utc_offset between 7 and 12
 
 # Every landed row with `doc`, its payload if that is a JSON object.
 DOCUMENTS = """(
-    select *, case when not json_valid(payload) then null when json_type(payload) = 'OBJECT' then payload::json end as doc
+    select *, case when not json_valid(payload) then null
+                   when json_type(payload) = 'OBJECT' then payload::json end as doc
     from api_responses
 )"""
 
 # Defines `decoded`, every landed row with its staging columns, and `answers`, the distinct ones.
 WITH_ANSWERS = f"""
-    with typed as materialized (select *, {", ".join(f"{field_value(f)} as {f.column}" for f in FIELDS)} from {DOCUMENTS}),
+    with typed as materialized (
+        select *, {", ".join(f"{field_value(f)} as {f.column}" for f in FIELDS)} from {DOCUMENTS}
+    ),
     decoded as (
         select *, concat_ws(',', {", ".join(f"if({c} is null, '{c}', null)" for c in STAGING_COLUMNS)}) as faults,
                faults = '' as well_formed

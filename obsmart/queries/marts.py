@@ -15,6 +15,7 @@ from obsmart.operators.relational import join_dimension
 from obsmart.plans.publish import catch_up_marts, publish_marts
 from obsmart.queries import AS_OF
 from obsmart.queries import fragments as sql
+from obsmart.queries.core import MERGED_CONDITIONS_SQL, merged_conditions
 from obsmart.sources.exports import scan_table
 from obsmart.sources.warehouse import Warehouse
 
@@ -60,14 +61,15 @@ UPSERT_DIM_CITY_SQL = sql.merged("cdm_dim_city", CITIES_FOR_MARTS_SQL, "city_id"
 
 
 def upsert_dim_condition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the core's conditions into the mart's: the table as written, and the action on each row."""
+    """Like `upsert_dim_city`, for the conditions that the core has once the staged batch is loaded."""
     warehouse = Warehouse.scratch(spark, seed=data_dir)
+    warehouse.replace(CONDITIONS, merged_conditions(spark, data_dir))
     merged = marts.upsert_dim_condition(warehouse.read(DIM_CONDITION), warehouse.read(CONDITIONS))
     return _store_merge(warehouse, DIM_CONDITION, merged)
 
 
 UPSERT_DIM_CONDITION_SQL = sql.merged(
-    "cdm_dim_weather_condition", "select * from dds_weather_conditions", "weather_condition_id"
+    "cdm_dim_weather_condition", f"select * exclude (action) from ({MERGED_CONDITIONS_SQL})", "weather_condition_id"
 )
 
 
@@ -226,7 +228,8 @@ def _marts_after_sql(new_fact_rows: str, day_is_due: str) -> str:
     return f"""
         with fact as (select * from cdm_fact_weather union all by name {new_fact_rows}),
         dim_city as ({UPSERT_DIM_CITY_SQL}),
-        daily as (select * from cdm_fact_weather_daily union all by name {_new_daily_rows_sql("fact", "dim_city", day_is_due)})
+        daily as (select * from cdm_fact_weather_daily
+                  union all by name {_new_daily_rows_sql("fact", "dim_city", day_is_due)})
         select daily.*, coalesce(readings, 0) as readings
         from daily
         left join (select city_id, datetime_local::date as date_local, count(*) as readings from fact group by 1, 2)

@@ -30,7 +30,9 @@ def stage_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(STAGING)
 
 
-STAGE_ANSWERS_SQL = f"{sql.WITH_ANSWERS} select {sql.STAGING_LIST}, polled_at, response_id from answers where well_formed"
+STAGE_ANSWERS_SQL = f"""
+    {sql.WITH_ANSWERS} select {sql.STAGING_LIST}, polled_at, response_id from answers where well_formed
+"""
 
 
 def stage_polls_strict(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,5 +23,6 @@ def land_lines(responses: DataFrame, folder: str) -> None:
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line as a `payload`, with its `poll_date` and the `file` that it stands in."""
-    lines = spark.read.schema("value string, poll_date date").text(folder)
-    return lines.selectExpr("poll_date", "_metadata.file_path as file", "value as payload")
+    lines = spark.read.text(folder)
+    poll_date = "poll_date" if "poll_date" in lines.columns else "null"
+    return lines.selectExpr(f"date({poll_date}) as poll_date", "_metadata.file_path as file", "value as payload")

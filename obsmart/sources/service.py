@@ -99,4 +99,5 @@ def _ask(requests: DataFrame, service: Service, access_key: str) -> DataFrame:
                 batch = batch.append_column(name, pa.array([found[position] for found in outcomes], kind))
             yield batch
 
-    return requests.mapInArrow(ask_in_turn, "response_id bigint, q string, answered boolean, http_status int, payload string")
+    schema = "response_id bigint, q string, answered boolean, http_status int, payload string"
+    return requests.mapInArrow(ask_in_turn, schema)

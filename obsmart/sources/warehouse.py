@@ -12,10 +12,12 @@ policy may remove. One job at a time may write to a table.
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from obsmart.functions.localtime import epoch_date, epoch_seconds, local_date, wall_clock
@@ -72,14 +74,20 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole table, all or nothing. They may be computed from the table itself."""
-        folder = self._next_folder(table)
-        rows = coerce_types(rows, table, lengths={})
-        if table.dated_by:
-            dated = rows.withColumn("day", day_of(table))
-            dated.hint("rebalance", "day").write.partitionBy("day").parquet(folder)
-        else:
-            rows.write.parquet(folder)
-        files.create_marker(self.spark, f"{folder}/{_COMPLETE}")
+        self.replace_all({table: rows})
+
+    def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
+        """Write several tables side by side, and switch to them, in order, only once all are written."""
+        folders = {table: self._next_folder(table) for table in contents}
+        with ThreadPoolExecutor() as pool:
+            writes = [
+                pool.submit(inheritable_thread_target(self.spark)(_bulk_writer(table, rows).parquet), folders[table])
+                for table, rows in contents.items()
+            ]
+        for write in writes:
+            write.result()
+        for folder in folders.values():
+            files.create_marker(self.spark, f"{folder}/{_COMPLETE}")
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add `rows` to a dated table, each in the folder of its day."""
@@ -162,6 +170,14 @@ def day_of(table: Table) -> Column:
     return epoch_date(column) if table.types[table.dated_by] == BIGINT else local_date(column)
 
 
+def _bulk_writer(table: Table, rows: DataFrame) -> DataFrameWriter:
+    rows = coerce_types(rows, table, lengths={})
+    if not table.dated_by:
+        return rows.write
+    # Rebalancing gathers each day into few files, and still splits a large day over many tasks.
+    return rows.withColumn("day", day_of(table)).hint("rebalance", "day").write.partitionBy("day")
+
+
 def _from(table: Table, day: date) -> Column:
     """Whether a row is of `day` or later, as a plain comparison that Parquet can skip data by."""
     kind, midnight = table.types[table.dated_by], wall_clock(datetime.combine(day, time()))

@@ -19,12 +19,13 @@ def failure_rates(
     `malformed` those that cannot be staged, whatever their status.
     """
     http_ok = F.coalesce(F.col("http_status").between(200, 299), F.lit(False))
+    # Unlike `dropDuplicates`, grouping merges the copies of an answer before they are shuffled.
     outcomes = (
         decode_payloads(with_poll_clock(responses, lateness))
-        .select("response_id", "poll_time", "well_formed", http_ok.alias("http_ok"))
-        .dropDuplicates(["response_id", "poll_time"])
+        .groupBy(F.window("poll_time", "1 second"), "response_id", "well_formed", http_ok.alias("http_ok"))
+        .count()
     )
-    periods = outcomes.groupBy(F.window("poll_time", period, step)).agg(
+    periods = outcomes.groupBy(F.window("window", period, step)).agg(
         F.count("*").alias("responses"),
         F.count_if(~F.col("http_ok")).alias("http_failures"),
         F.count_if(~F.col("well_formed")).alias("malformed"),

@@ -13,6 +13,9 @@ from obsmart.plans.ingest import OnError, load_answers
 from obsmart.sources.warehouse import Warehouse
 from obsmart.streaming.feed import END_OF_FEED, start, with_poll_clock
 
+# The copies of a reading are thinned out in this many tasks before the survivors meet in one.
+_SHARDS_PER_READING = 256
+
 
 def stream_into_core(
     responses: DataFrame,
@@ -40,5 +43,10 @@ def distinct_readings(responses: DataFrame, memory: str = "7 days") -> DataFrame
     it was then. Of copies within one micro-batch, any one may be passed on.
     """
     decoded = decode_payloads(with_poll_clock(responses, memory)).where("well_formed")
-    readings = decoded.select(*STAGING.columns, "poll_time")
-    return readings.dropDuplicatesWithinWatermark(["city_id", "dt"]).drop("poll_time")
+    shard = F.pmod(F.xxhash64("response_id"), F.lit(_SHARDS_PER_READING))
+    return (
+        decoded.select(*STAGING.columns, "poll_time", shard.alias("shard"))
+        .dropDuplicatesWithinWatermark(["city_id", "dt", "shard"])
+        .dropDuplicatesWithinWatermark(["city_id", "dt"])
+        .select(STAGING.columns)
+    )

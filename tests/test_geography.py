@@ -67,7 +67,8 @@ def distances(cities) -> dict[int, list[tuple[int, int]]]:
     north, east = [np.radians([float(city[name]) for city in located]) for name in ("latitude", "longitude")]
     found = {}
     for n, city in enumerate(ids):
-        half = np.sin((north - north[n]) / 2) ** 2 + np.cos(north) * np.cos(north[n]) * np.sin((east - east[n]) / 2) ** 2
+        across = np.cos(north) * np.cos(north[n]) * np.sin((east - east[n]) / 2) ** 2
+        half = np.sin((north - north[n]) / 2) ** 2 + across
         metres = np.floor(2 * 6_371_000 * np.arcsin(np.sqrt(half.clip(0, 1))) + 0.5).astype(int).tolist()
         found[city] = sorted((m, other) for m, other in zip(metres, ids) if other != city)
     return found

@@ -84,6 +84,6 @@ def test_due_and_overdue_readings_match_a_direct_calculation(spark, band):
             days_ago[key] = ((as_of + timedelta(hours=hours)).date() - day).days
 
     cities = cities_at(spark, offsets)
-    due, overdue = [bag(find(history, cities, as_of, [band]), "weather_id") for find in (due_readings, overdue_readings)]
-    assert due == Counter((key,) for key, days in days_ago.items() if days == 1)
-    assert overdue == Counter((key,) for key, days in days_ago.items() if days >= 1)
+    due, overdue = [find(history, cities, as_of, [band]) for find in (due_readings, overdue_readings)]
+    assert bag(due, "weather_id") == Counter((key,) for key, days in days_ago.items() if days == 1)
+    assert bag(overdue, "weather_id") == Counter((key,) for key, days in days_ago.items() if days >= 1)

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
@@ -47,7 +47,7 @@ def test_the_census_matches_a_walk_over_every_document(spark):
         payload(),
         '{"a":[1,"x",null,[true,{"b":[]}],{"b":-1.5e3},{"b":2}],"A":{}}',
         '{"a":{"gone":1},"a":{"kept":"1"},"a.kept":"again"}',
-        r'{"":{"":0},"Ж \"k\" 12" : "v\\", "text":"{\"no\":1}", "7":"a\":"}',
+        r'{"":{"":0},"\u0416 \"k\" 12" : "v\\", "text":"{\"no\":1}", "7":"a\":"}',
         '{"deep":' + '[{"k":' * 12 + "false" + "}]" * 12 + "}",
         "{}",
         '[{"a":1}]',
@@ -145,8 +145,9 @@ def test_further_conditions_count_once_per_first_answer(spark):
     def with_further(dt, *elements):
         return payload(dt=dt, weather=[*ANSWER["weather"], *elements])
 
+    ignored = [{"id": 500}, {"id": Raw("8.0")}, {"id": None}, 9, [{"id": 9}]]
     rows = [
-        answer(5, with_further(1, {"id": 7}, {"id": "7"}, {"id": 500}, {"id": Raw("8.0")}, {"id": None}, 9, [{"id": 9}])),
+        answer(5, with_further(1, {"id": 7}, {"id": "7"}, *ignored)),
         answer(1, with_further(1, {"id": 6}), hour(1)),
         answer(2, with_further(2, None, {"id": "8"}, {"id": 7}).replace(",", " ,\n")),
         answer(3, with_further(3)),

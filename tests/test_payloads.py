@@ -1,4 +1,4 @@
-"""Decoding and judging answers. Every payload here, broken or not, is made up for the test."""
+"""Decoding and checking answers. Every payload here, broken or not, is made up for the test."""
 
 from collections import Counter
 from datetime import datetime
@@ -30,11 +30,12 @@ ACCEPTED = {
     "largest epoch": (payload(dt=2**32 - 1), {"dt": 2**32 - 1}),
     "extreme ids": (payload({"weather.0.id": -(2**63)}, id=2**63 - 1), {"weather_id": -(2**63), "city_id": 2**63 - 1}),
     "length in code points": (payload(name="𠮷" * 100), {"city_name": "𠮷" * 100}),
-    "escapes": (payload(name=Raw(r'"Ж \"x\" "')), {"city_name": 'Ж "x" '}),
+    "escapes": (payload(name=Raw(r'"\u0416 \"x\" "')), {"city_name": 'Ж "x" '}),
     "name like a number": (payload(name="12"), {"city_name": "12"}),
     "name like null": (payload(name="null"), {"city_name": "null"}),
     "empty name": (payload(name=""), {"city_name": ""}),
     "unknown keys": (payload(notice="x" * 60_000, station={"age": None}), {"city_id": 1}),
+    "long unknown keys": (payload({"k" * 60_000: 1, 'wind."' + "ж" * 50_000: {}}), {"city_id": 1}),
     "odd later conditions": (payload().replace('"10d"}', '"10d"},7,{"id":"x"}'), {"weather_id": 500}),
     "repeated key": (payload()[:-1] + ',"id":9}', {"city_id": 9}),
     "repeated key after a bad one": ('{"id":"x",' + payload()[1:], {"city_id": 1}),
@@ -78,6 +79,7 @@ NOT_OBJECTS = [
     payload().replace('"id":1,', "'id':1,"),
     payload(extra=Raw("NaN")),
     payload(extra=Raw("01")),
+    payload({"k" * 60_000: 1}).replace("kkk", "k\nk", 1),
     payload(name=Raw('"a\nb"')),
     "\ufeff" + payload(),
 ]
@@ -139,7 +141,8 @@ def test_every_odd_token_at_every_path_follows_the_rules(spark, setting, ansi):
 
 def test_every_cut_and_every_lost_character_follows_the_rules(spark):
     text = payload()
-    assert_follows_the_rules(spark, [damaged for n in range(len(text)) for damaged in (text[:n], text[:n] + text[n + 1 :])])
+    cuts = [text[:n] for n in range(len(text))]
+    assert_follows_the_rules(spark, cuts + [cut + text[len(cut) + 1 :] for cut in cuts])
 
 
 @settings(max_examples=5, deadline=None, database=None)

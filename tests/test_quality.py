@@ -72,7 +72,11 @@ def test_working_day_by_day_equals_one_window_over_the_whole_series(spark, tmp_p
 
 def test_prevailing_wind_is_a_circular_mean(spark):
     directions = {1: [350, 10], 2: [90, 270], 3: [260, 280, None], 4: [None]}
-    rows = [{"city_id": c, "datetime_local": START, "wind_direction": d} for c, all_ in directions.items() for d in all_]
+    rows = [
+        {"city_id": city, "datetime_local": START, "wind_direction": direction}
+        for city, reported in directions.items()
+        for direction in reported
+    ]
     extremes = reports.daily_extremes(frame(spark, FACT, rows))
     assert dict(extremes.select("city_id", "prevailing_wind_direction").collect()) == {1: 0, 2: None, 3: 270, 4: None}
 
@@ -84,7 +88,7 @@ def test_a_baseline_goes_by_calendar_days_and_needs_enough_of_them(spark):
         for day, temperature in temperatures.items()
     ]
     anomalies = reports.temperature_anomalies(frame(spark, DAILY, rows), days=3, min_days=2).orderBy("date_local")
-    assert [(row.baseline_days, row.anomaly) for row in anomalies.collect()] == [(0, None), (1, None), (2, 30), (0, None)]
+    assert anomalies.select("baseline_days", "anomaly").collect() == [(0, None), (1, None), (2, 30), (0, None)]
 
 
 def test_only_a_summary_that_a_late_reading_changes_is_stale(spark):

@@ -27,7 +27,8 @@ def skewed_rows(spark):
 
 
 def test_upsert_overwrites_inserts_and_keeps(spark):
-    merged = upsert(cities(spark, (1, "A"), (2, "B"), (4, "D")), cities(spark, (2, "B2"), (3, "C"), (4, None)), "city_id")
+    target, source = cities(spark, (1, "A"), (2, "B"), (4, "D")), cities(spark, (2, "B2"), (3, "C"), (4, None))
+    merged = upsert(target, source, "city_id")
     assert bag(merged, "city_id", "city_name", "action") == Counter(
         [(1, "A", "kept"), (2, "B2", "updated"), (3, "C", "inserted"), (4, None, "updated")]
     )

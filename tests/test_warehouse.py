@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from obsmart.model import CITIES, DAILY, FACT, HISTORY, WAREHOUSE_TABLES
+from obsmart.model import CITIES, DAILY, DIM_CITY, FACT, HISTORY, WAREHOUSE_TABLES
 from obsmart.operators.integrity import IntegrityError
 from obsmart.operators.keys import BLOCK_SIZE
 from obsmart.plans.transfer import import_tables
@@ -56,6 +56,13 @@ def test_a_failed_replace_loses_no_row(spark, warehouse):
     assert bag(warehouse.read(CITIES), "city_id", "city_name") == Counter([(1, None), (2, None)])
 
 
+def test_tables_that_are_replaced_together_all_stay_if_one_fails(spark, warehouse):
+    failing = cities(spark, 1).withColumn("utc_offset", F.lit("east"))
+    with pytest.raises(Exception, match="does not fit"):
+        warehouse.replace_all({CITIES: cities(spark, 1), DIM_CITY: failing})
+    assert warehouse.read(CITIES).isEmpty()
+
+
 def test_a_half_written_version_is_passed_over(spark, warehouse):
     warehouse.replace(CITIES, cities(spark, 1))
     export(Path(warehouse.root, CITIES.name, "v000002"), CITIES, [{"city_id": 99}])
