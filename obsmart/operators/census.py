@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsmart.functions import json_values as J
+from obsmart.operators.sizing import on_all_cores
 
 # From where the last match ended: keys and punctuation, then one string or number. So the text is
 # read token by token, and after a token that is not JSON nothing more matches.
@@ -38,7 +39,8 @@ def field_census(responses: DataFrame) -> DataFrame:
     spark = responses.sparkSession
     J.allow_repeated_keys(spark)
     shapes = (
-        responses.groupBy(_shape(F.col("payload")).alias("shape"))
+        on_all_cores(responses)
+        .groupBy(_shape(F.col("payload")).alias("shape"))
         .agg(
             F.count_distinct("response_id").alias("responses"),
             F.min("polled_at").alias("first_seen"),

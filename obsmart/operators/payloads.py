@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from obsmart.functions.json_values import allow_repeated_keys
 from obsmart.functions.payload_values import exact_values, is_trusted, quick_parse, quick_values
 from obsmart.model import FIELDS, QUARANTINE, STAGING
+from obsmart.operators.sizing import on_all_cores
 
 _DECODED_COLUMNS = (
     *[f"cast(_answer.{f.column} as {f.type.simpleString()}) as {f.column}" for f in FIELDS],
@@ -31,12 +32,13 @@ def decode_payloads(responses: DataFrame) -> DataFrame:
 
     A staging column is null where its value is missing or unfit. The verdict is `well_formed`;
     for the other rows a `reason` (`no_body`, `not_object` or `bad_fields`); and for bad fields the
-    comma-separated `bad_columns`. Nothing is shuffled, and the rows may be a stream.
+    comma-separated `bad_columns`. The rows may be a stream.
     """
     allow_repeated_keys(responses.sparkSession)
     parsed, values = _tiers()
     return (
-        responses.withColumn("_parsed", parsed)
+        on_all_cores(responses)
+        .withColumn("_parsed", parsed)
         .withColumn("_values", F.array(values))
         # Filters stop at a generator. Pushed further down, each would parse the payload again.
         .withColumn("_answer", F.explode_outer("_values"))

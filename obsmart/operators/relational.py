@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from obsmart.operators.sizing import fits_broadcast
+
 # A key with more rows than this is spread over several join tasks.
 ROWS_PER_SHARD = 1_000_000
 # Bounds the broadcast list of such keys. Any further key holds under a 100,000th of the rows.
@@ -72,9 +74,3 @@ def sharded_join(
     every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
     repeated = lookup.join(busy, key, "left").withColumn("_shard", every_shard).drop("_shards")
     return dealt.join(repeated, [key, "_shard"], how).drop("_shard")
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold

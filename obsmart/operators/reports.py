@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from obsmart.functions.measures import exact_mean
 from obsmart.model import DAILY, DECIMAL
 from obsmart.operators.marts import group_city_day
-from obsmart.operators.relational import join_dimension
+from obsmart.operators.relational import join_dimension, sharded_join
+from obsmart.sources.scratch import materialize
 
 # Wind directions are added up as whole millionths of unit vectors, so row order cannot matter.
 _UNIT = 1_000_000
+# Each pair of neighbours meets every stored day of one of them.
+_PAIRS_PER_SHARD = 5_000
 
 
 def daily_extremes(fact: DataFrame) -> DataFrame:
@@ -74,7 +77,10 @@ def neighbour_deviations(daily: DataFrame, neighbours: DataFrame) -> DataFrame:
     A lasting deviation points to a badly placed or badly calibrated thermometer.
     """
     own = daily_temperatures(daily)
-    theirs = own.withColumnRenamed("city_id", "neighbour_id").join(neighbours, "neighbour_id")
+    # Where many cities share their coordinates, the same few are everyone's neighbours.
+    pairs = materialize(neighbours.select("city_id", "neighbour_id"), "neighbour-pairs")
+    days = own.withColumnRenamed("city_id", "neighbour_id")
+    theirs = sharded_join(pairs, days, "neighbour_id", spread_by="city_id", rows_per_shard=_PAIRS_PER_SHARD)
     around = theirs.groupBy(*DAILY.natural_key).agg(
         F.count("*").alias("neighbours"), exact_mean("temperature_daily").alias("neighbour_temperature")
     )

@@ -9,8 +9,9 @@ from obsmart.operators import archive, sketches
 from obsmart.operators.census import field_census
 from obsmart.queries import fragments as sql
 from obsmart.queries.answers import decoded_answers
+from obsmart.sources import files
 from obsmart.sources.exports import scan_table
-from obsmart.sources.scratch import materialize
+from obsmart.sources.scratch import new_folder
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,13 +29,16 @@ PAYLOAD_FIELD_CENSUS_SQL = rf"""
 """
 
 
-def approx_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_readings(spark: SparkSession, data_dir: str, sketch_table: str | None = None) -> DataFrame:
     """About how many different readings and cities each date's polls brought, and readings so far.
 
-    One pass stores a sketch per date; the estimates come from the stored sketches alone.
+    One pass adds a sketch per date to `sketch_table`, a new folder by default. The estimates come
+    from that table alone, so they take in earlier exports without reading their answers again.
     """
-    stored = materialize(sketches.daily_sketches(decoded_answers(spark, data_dir)), "daily-sketches")
-    return sketches.distinct_estimates(stored)
+    sketch_table = sketch_table or new_folder(spark, "daily-sketches")
+    daily = sketches.daily_sketches(decoded_answers(spark, data_dir))
+    files.appender(daily).parquet(sketch_table)
+    return sketches.distinct_estimates(spark.read.schema(daily.schema).parquet(sketch_table))
 
 
 def approx_busiest_locations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ def land_lines(responses: DataFrame, folder: str) -> None:
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line as a `payload`, with its `poll_date` and the `file` that it stands in."""
-    lines = spark.read.text(folder)
+    lines = spark.read.schema("value string").text(folder)
+    # The date comes from the folder names, so it is missing until the first line has landed.
     poll_date = "poll_date" if "poll_date" in lines.columns else "null"
     return lines.selectExpr(f"date({poll_date}) as poll_date", "_metadata.file_path as file", "value as payload")

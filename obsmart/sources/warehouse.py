@@ -160,6 +160,7 @@ class Warehouse:
         return reader.parquet(*paths).drop("day") if paths else None
 
     def _no_rows(self, table: Table) -> DataFrame:
+        """Unlike `createDataFrame([])`, this is known to be empty, so joins with it are planned away."""
         nulls = [f"cast(null as {kind.simpleString()}) as {name}" for name, kind in table.types.items()]
         return self.spark.range(0).selectExpr(*nulls).limit(0)
 

@@ -21,7 +21,7 @@ def parse(text):
 
     try:
         document = json.loads(text or "", parse_int=Number, parse_float=Number, parse_constant=refuse)
-    except ValueError:
+    except (ValueError, RecursionError):
         return None
     return document if isinstance(document, dict) else None
 
@@ -55,7 +55,7 @@ def _fitted(value, field):
     if field.type == TEXT:
         return value if not isinstance(value, Number) and len(value) <= field.limits[1] else None
     if field.type != DECIMAL:
-        fits = re.fullmatch(r"-?(0|[1-9][0-9]*)", value) and field.limits[0] <= int(value) <= field.limits[1]
+        fits = re.fullmatch(r"-?(0|[1-9][0-9]{0,18})", value) and field.limits[0] <= int(value) <= field.limits[1]
         return int(value) if fits else None
     if not re.fullmatch(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?", value) or abs(float(value)) > 1e7:
         return None
