@@ -98,7 +98,7 @@ def deliver(spark: SparkSession, args: Namespace) -> None:
     """Copy the marts into a database."""
     warehouse, url = _warehouse(spark, args), _secret(JDBC_URL_VARIABLE)
     for table in MART_TABLES:
-        write_jdbc(warehouse.read(table), url, table, args.mode)
+        write_jdbc(warehouse.read(table), url, table, "overwrite" if args.overwrite else "error")
 
 
 def build_parser() -> ArgumentParser:
@@ -155,7 +155,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--rows", type=int, default=50, help="how many rows to show")
 
     options = command(deliver, warehouse)
-    options.add_argument("--mode", choices=["error", "append", "overwrite"], default="error", help="if a table exists")
+    options.add_argument("--overwrite", action="store_true", help="replace the rows of tables that exist")
     return parser
 
 

@@ -57,6 +57,13 @@ def chord(a: Column, b: Column) -> Column:
     return length(*[a[axis] - b[axis] for axis in AXES])
 
 
+def may_touch_surface(cube: Column, side: Column | float) -> Column:
+    """False for the grid cubes, given as a struct of indices, that lie too high or deep to hold a place."""
+    centre_height = length(*[cube[axis] + 0.5 for axis in AXES]) * side - EARTH_RADIUS_M
+    # Half a cube's diagonal is just under 0.87 of its side.
+    return F.abs(centre_height) <= 0.87 * side
+
+
 def surface_metres(chord_length: Column) -> Column:
     """The distance along the surface that a chord spans, rounded to whole metres."""
     half_angle = F.asin(F.least(chord_length / (2 * EARTH_RADIUS_M), F.lit(1.0)))

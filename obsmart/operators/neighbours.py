@@ -115,7 +115,5 @@ def _cubes_to_search(sites: DataFrame, widest: float, finest_level: int) -> Data
     for axis in AXES:
         first, last = F.floor((origin[axis] - radius) / side), F.floor((origin[axis] + radius) / side)
         cubes = cubes.withColumn(axis, F.explode(F.sequence(first, last)))
-    height = sphere.length(*[F.col(axis) + 0.5 for axis in AXES]) * side - sphere.EARTH_RADIUS_M
-    # Half a cube's diagonal is just under 0.87 of its side.
-    on_surface = cubes.where(F.abs(height) <= 0.87 * side)
-    return on_surface.select(F.struct("level", *AXES).alias("cube"), "site", "origin", "radius")
+    cube = F.struct("level", *AXES)
+    return cubes.where(sphere.may_touch_surface(cube, side)).select(cube.alias("cube"), "site", "origin", "radius")

@@ -36,9 +36,9 @@ def city_regions(cities: DataFrame, link_m: int = 30_000) -> DataFrame:
     Cities are linked if at most `link_m` whole metres apart. One without valid coordinates is a
     region of its own.
     """
-    if link_m < 1:
-        raise ValueError("link_m must be positive")
-    side = sphere.chord_of(link_m) / math.sqrt(3)
+    if link_m < 0:
+        raise ValueError("link_m must not be negative")
+    side = _cube_side(link_m)
     bits = _BITS_PER_SPLIT * math.ceil(math.log2(side / _SMALLEST_CUBE_M) / _BITS_PER_SPLIT)
     finest = F.struct(*[F.floor(F.col("point")[axis] / (side / 2**bits)).alias(axis) for axis in AXES])
     located = materialize(locate(cities).withColumn("finest", finest), "region-cities")
@@ -63,7 +63,7 @@ def city_regions(cities: DataFrame, link_m: int = 30_000) -> DataFrame:
 def _links(located: DataFrame, bits: int, link_m: int) -> DataFrame:
     """The linked pairs `(a, b)` of whole cubes, each cube named by its lowest city id."""
     sites = located.groupBy("finest", "point").agg(F.min("city_id").alias("city_id"))
-    pairs = _nearby_pairs(materialize(_outlines(sites, bits), "region-outlines"))
+    pairs = _nearby_pairs(materialize(_outlines(sites, bits), "region-outlines"), _cube_side(link_m))
     links = []
     while True:
         verdicts = materialize(_test_pairs(pairs, link_m), "region-verdicts")
@@ -75,6 +75,11 @@ def _links(located: DataFrame, bits: int, link_m: int) -> DataFrame:
         pairs = _split_pairs(unsettled, materialize(_outlines(sites, bits), "region-outlines"))
 
 
+def _cube_side(link_m: int) -> float:
+    """The side of a cube whose diagonal still rounds to `link_m`."""
+    return sphere.chord_of(link_m + 0.49) / math.sqrt(3)
+
+
 def _coarser(cube: Column, bits: int) -> Column:
     return F.struct(*[F.shiftright(cube[axis], bits).alias(axis) for axis in AXES])
 
@@ -93,12 +98,13 @@ def _outlines(sites: DataFrame, bits: int) -> DataFrame:
     return boxes.join(drawn.groupBy("cube").agg(F.collect_list("point").alias("witnesses")), "cube")
 
 
-def _nearby_pairs(outlines: DataFrame) -> DataFrame:
+def _nearby_pairs(outlines: DataFrame, side: float) -> DataFrame:
     """Each pair of cubes at most two steps apart on every axis, once. A link spans under two sides."""
     steps = ", ".join(f"array{step}" for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0))
     stepping = outlines.select(F.struct("*").alias("first"), F.explode(F.expr(f"array({steps})")).alias("step"))
     target = F.struct(*[(F.col("first.cube")[axis] + F.col("step")[i]).alias(axis) for i, axis in enumerate(AXES)])
-    pairs = stepping.withColumn("cube", target).join(outlines.select("cube", F.struct("*").alias("second")), "cube")
+    reaching = stepping.withColumn("cube", target).where(sphere.may_touch_surface(F.col("cube"), side))
+    pairs = reaching.join(outlines.select("cube", F.struct("*").alias("second")), "cube")
     return pairs.select(F.col("first.node").alias("a"), F.col("second.node").alias("b"), "first", "second")
 
 

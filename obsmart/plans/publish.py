@@ -7,6 +7,7 @@ job again with the same `as_of` completes it.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
@@ -25,6 +26,8 @@ from obsmart.sources.warehouse import Warehouse
 _UTC_SLACK_DAYS = 1
 _OFFSET_CHANGE_SLACK_DAYS = 2
 
+_log = logging.getLogger(__name__)
+
 
 def refresh_dimensions(warehouse: Warehouse) -> None:
     """Merge the core's cities and conditions into the marts."""
@@ -47,6 +50,7 @@ def publish_marts(warehouse: Warehouse, as_of: datetime, bands: Sequence[Band] =
     refresh_dimensions(warehouse)
     dates = served_dates(as_of, bands)
     if not dates:
+        _log.warning("no band is served at %s UTC, so only the dimensions were refreshed", naive_utc(as_of))
         return
 
     history = warehouse.read(HISTORY, _days(dates[0], dates[-1], _UTC_SLACK_DAYS))

@@ -13,6 +13,8 @@ DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every column doubles the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates more classes than the default cache holds, and a stream repeats it.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Stream state holds every reading of the open days, which is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -22,7 +22,6 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("OFF")
-    session._jvm.System.setProperty("derby.stream.error.file", str(folder / "derby.log"))
     return session
 
 

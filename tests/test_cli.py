@@ -1,12 +1,10 @@
 """A day in the life of a warehouse, through the commands."""
 
-import uuid
-
 import pytest
 
 from obsmart import cli
 from obsmart.model import DAILY, HISTORY
-from obsmart.sources.jdbc import read_jdbc
+from obsmart.sources.jdbc import embedded_database, read_jdbc
 from tests.support import frame, payload, values
 
 
@@ -18,7 +16,7 @@ def test_poll_ingest_publish_query_and_deliver(spark, tmp_path, monkeypatch, cap
     answers = {"Tel'mar": (200, payload()), "Nowhere": (404, '{"cod":"404"}')}
     monkeypatch.setattr(cli, "http_service", lambda url: lambda q, units, access_key: answers[q])
     monkeypatch.setenv(cli.ACCESS_KEY_VARIABLE, "made-up-key")
-    database = f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
+    database = embedded_database(spark)
     monkeypatch.setenv(cli.JDBC_URL_VARIABLE, database)
     names = tmp_path / "locations.txt"
     names.write_text("Tel'mar\n\nNowhere\n")

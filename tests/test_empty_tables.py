@@ -39,5 +39,6 @@ def empty_tables(tmp_path_factory):
         streams.streamed_history,
     ],
 )
-def test_empty_tables_give_an_empty_result(spark, empty_tables, query):
+def test_empty_tables_give_an_empty_result(spark, setting, empty_tables, query):
+    setting("spark.sql.shuffle.partitions", "2")
     assert query(spark, empty_tables).collect() == []

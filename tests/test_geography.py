@@ -87,7 +87,9 @@ def test_nearest_cities_match_all_pairs(spark, count, within_m):
     assert bag(nearest_cities(frame(spark, CITIES, cities), count, within_m)) == expected
 
 
-@pytest.mark.parametrize("places, link_m", [(odd_places, 30_000), (odd_places, 15), (crowded_lines, 30_000)])
+@pytest.mark.parametrize(
+    "places, link_m", [(odd_places, 30_000), (odd_places, 15), (odd_places, 1), (crowded_lines, 30_000)]
+)
 def test_regions_match_a_search_over_all_pairs(spark, places, link_m):
     rng = random.Random(link_m)
     cities = cities_of(places(rng), rng)

@@ -13,7 +13,7 @@ from pyspark import TaskContext
 
 from obsmart.model import DIM_CITY, FACT, LOCATIONS, RESPONSES
 from obsmart.plans.ingest import audit_landed_lines
-from obsmart.sources.jdbc import read_jdbc, write_jdbc
+from obsmart.sources.jdbc import embedded_database, read_jdbc, write_jdbc
 from obsmart.sources.json_lines import land_lines, read_lines
 from obsmart.sources.service import fetch_payloads, http_service
 from tests.support import POLL, answer, bag, frame, payload, responses, values
@@ -117,7 +117,7 @@ def test_a_byte_order_mark_is_corrupt_even_at_the_start_of_a_file(spark, tmp_pat
     ],
 )
 def test_tables_survive_a_round_trip_through_a_database(spark, table, rows):
-    url = f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
+    url = embedded_database(spark)
     original = frame(spark, table, rows)
     write_jdbc(original, url, table, max_connections=2)
     write_jdbc(original, url, table, mode="overwrite", max_connections=2)
