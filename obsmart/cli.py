@@ -7,11 +7,13 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 from functools import partial
+from typing import get_args
 
 from pyspark.sql import SparkSession
 
 from obsmart.model import CORE_TABLES, MART_TABLES, WAREHOUSE_TABLES
 from obsmart.operators.integrity import audit_keys, audit_parents
+from obsmart.plans.ingest import OnError
 from obsmart.plans.publish import catch_up_marts, publish_marts
 from obsmart.plans.transfer import import_tables, inventory
 from obsmart.session import get_session
@@ -136,7 +138,12 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--max-concurrent", type=int, default=8, help="the most requests at a time")
 
     options = command(ingest, warehouse, stream)
-    options.add_argument("--on-error", choices=["quarantine", "fail"], default="quarantine")
+    options.add_argument(
+        "--on-error",
+        choices=get_args(OnError),
+        default="quarantine",
+        help="leave out only a malformed answer (the default), leave out its whole poll, or stop",
+    )
 
     options = command(publish, warehouse, clock)
     options.add_argument("--strict", action="store_true", help="refuse readings with an unknown condition")

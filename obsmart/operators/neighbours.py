@@ -24,6 +24,8 @@ _FINEST_CUBE_M = 10.0
 _TIE_M = 1.001
 # Every city in a cube meets up to a few hundred searching sites.
 _CITIES_PER_SHARD = 20_000
+# The Z-order is worked through in stretches of 4,096 cities.
+_STRETCH_BITS = 12
 
 
 def locate(cities: DataFrame) -> DataFrame:
@@ -88,7 +90,8 @@ def _with_radius(candidates: DataFrame, count: int, widest: float) -> DataFrame:
 
     Any `count` cities give a valid radius, so the result does not depend on where stretches end.
     """
-    stretches = candidates.repartitionByRange("site").withColumn("stretch", F.spark_partition_id())
+    in_order = candidates.orderBy("site", "city_id")
+    stretches = in_order.withColumn("stretch", F.shiftright(F.monotonically_increasing_id(), _STRETCH_BITS))
     alongside = Window.partitionBy("stretch").orderBy("site", "city_id").rowsBetween(-count, count)
     chords = F.sort_array(F.transform("alongside", lambda other: sphere.chord(other, F.col("point"))))
     radius = F.least(F.get(chords, count) + _TIE_M, F.lit(widest))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from obsmart.functions.json_values import allow_repeated_keys
 from obsmart.functions.payload_values import exact_values, is_trusted, quick_parse, quick_values
 from obsmart.model import FIELDS, QUARANTINE, STAGING
+from obsmart.operators.relational import join_dimension
 from obsmart.operators.sizing import on_all_cores
 
 _DECODED_COLUMNS = (
@@ -56,6 +57,12 @@ def rejected_answers(decoded: DataFrame) -> DataFrame:
     return decoded.where("not well_formed").select(QUARANTINE.columns).distinct()
 
 
+def clean_polls(decoded: DataFrame) -> DataFrame:
+    """The answers of those polls in which every answer is well-formed."""
+    polls = decoded.groupBy("polled_at").agg(F.bool_and("well_formed").alias("clean"))
+    return join_dimension(decoded, polls.where("clean").select("polled_at"), "polled_at", spread_by="response_id")
+
+
 def poll_verdicts(decoded: DataFrame) -> DataFrame:
     """Accept or refuse each poll as a whole, and show which poll staging holds after it.
 

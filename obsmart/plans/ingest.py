@@ -6,7 +6,7 @@ Each job can be run again after a failure at any point, and then changes nothing
 from __future__ import annotations
 
 import logging
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +16,22 @@ from obsmart.model import ARRIVAL, CITIES, CONDITIONS, HISTORY, QUARANTINE, RESP
 from obsmart.operators import core
 from obsmart.operators.coercion import coerce_types
 from obsmart.operators.integrity import check_primary_key, require_none
-from obsmart.operators.payloads import decode_payloads, flatten_observations, poll_verdicts, rejected_answers
+from obsmart.operators.payloads import (
+    clean_polls,
+    decode_payloads,
+    flatten_observations,
+    poll_verdicts,
+    rejected_answers,
+)
 from obsmart.operators.relational import without_stored
 from obsmart.sources.json_lines import read_lines
 from obsmart.sources.scratch import cached, materialize
 from obsmart.sources.warehouse import Warehouse
 
-OnError = Literal["fail", "quarantine"]
+OnError = Literal["quarantine", "skip_poll", "fail"]
+
+# Late readings spread even one poll over several days. A batch with more days than this is a backlog.
+_USUAL_DAYS = 8
 
 _log = logging.getLogger(__name__)
 
@@ -46,17 +55,19 @@ def stage_overwrite(warehouse: Warehouse, batch: DataFrame) -> None:
 def ingest_batch(warehouse: Warehouse, responses: DataFrame, on_error: OnError = "fail") -> None:
     """Make a batch of raw answers the whole of staging.
 
-    With `fail`, one malformed answer raises `MalformedBatch`. With `quarantine`, the malformed
-    answers go to the quarantine table and the others are staged.
+    With `fail`, one malformed answer raises `MalformedBatch`. Otherwise the malformed answers go
+    to the quarantine table; `quarantine` then stages all others, and `skip_poll` only the polls
+    that had no malformed answer.
     """
-    if on_error not in ("fail", "quarantine"):
-        raise ValueError(f"on_error must be 'fail' or 'quarantine', not {on_error!r}")
+    if on_error not in get_args(OnError):
+        raise ValueError(f"on_error must be one of {get_args(OnError)}, not {on_error!r}")
     with cached(_without_good_payloads(decode_payloads(responses.select(RESPONSES.columns)))) as decoded:
-        if on_error == "quarantine":
+        if on_error != "fail":
             _set_aside(warehouse, rejected_answers(decoded), decoded)
         elif fault := decoded.where("not well_formed").select("response_id", "q", "reason", "bad_columns").first():
             raise MalformedBatch(f"malformed answer: {fault.asDict()}")
-        warehouse.replace(STAGING, flatten_observations(decoded))
+        accepted = clean_polls(decoded) if on_error == "skip_poll" else decoded
+        warehouse.replace(STAGING, flatten_observations(accepted))
 
 
 def quarantine(warehouse: Warehouse, responses: DataFrame) -> None:
@@ -99,12 +110,14 @@ def load_core(warehouse: Warehouse, strict: bool = False) -> None:
         }
     )
 
+    # Only the history of the batch's own days can hold its readings. Epochs span under 50,000 days.
     day = F.when(core.is_identified(), epoch_date(F.col("dt")))
     rows_per_day = dict(staged.groupBy(day).count().collect())
     if unidentified := rows_per_day.pop(None, 0):
         _log.warning("%d staged rows lack a city or a time and were not loaded", unidentified)
     history = warehouse.read(HISTORY, days=rows_per_day.keys())
-    warehouse.append(HISTORY, core.load_observations(staged, history, warehouse.reserve_key_block(HISTORY)))
+    readings = core.load_observations(staged, history, warehouse.reserve_key_block(HISTORY))
+    warehouse.append(HISTORY, readings, many_days=len(rows_per_day) > _USUAL_DAYS)
 
 
 def audit_landed_lines(spark: SparkSession, landing: str, audit: str) -> DataFrame:

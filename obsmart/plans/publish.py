@@ -62,7 +62,8 @@ def publish_marts(warehouse: Warehouse, as_of: datetime, bands: Sequence[Band] =
     warehouse.append(FACT, readings)
 
     fact, daily = warehouse.read_since(FACT, dates[0]), warehouse.read_since(DAILY, dates[0])
-    _append_days(warehouse, marts.publish_daily(fact, warehouse.read(DIM_CITY), daily, as_of, bands))
+    summaries = marts.publish_daily(fact, warehouse.read(DIM_CITY), daily, as_of, bands)
+    warehouse.append(DAILY, marts.with_daily_keys(summaries, warehouse.reserve_key_block(DAILY)))
 
 
 def catch_up_marts(
@@ -83,14 +84,11 @@ def catch_up_marts(
     history = warehouse.read(HISTORY, days(_UTC_SLACK_DAYS))
     overdue = from_since(marts.overdue_readings(history, warehouse.read(CITIES), as_of, bands))
     published = warehouse.read(FACT, days(_OFFSET_CHANGE_SLACK_DAYS))
-    warehouse.append(FACT, marts.unpublished_observations(overdue, published))
+    warehouse.append(FACT, marts.unpublished_observations(overdue, published), many_days=True)
 
     fact, daily = from_since(warehouse.read(FACT, days(0))), warehouse.read(DAILY, days(0))
-    _append_days(warehouse, marts.overdue_days(fact, warehouse.read(DIM_CITY), daily, as_of, bands))
-
-
-def _append_days(warehouse: Warehouse, days: DataFrame) -> None:
-    warehouse.append(DAILY, marts.with_daily_keys(days, warehouse.reserve_key_block(DAILY)))
+    summaries = marts.overdue_days(fact, warehouse.read(DIM_CITY), daily, as_of, bands)
+    warehouse.append(DAILY, marts.with_daily_keys(summaries, warehouse.reserve_key_block(DAILY)), many_days=True)
 
 
 def _days(first: date, last: date, slack: int) -> list[date]:

@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, time, timedelta
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsmart.functions.localtime import epoch_date, epoch_seconds, local_date, wall_clock
@@ -79,22 +79,27 @@ class Warehouse:
     def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
         """Write several tables side by side, and switch to them, in order, only once all are written."""
         folders = {table: self._next_folder(table) for table in contents}
+
+        def write(table: Table) -> None:
+            rows = _as_stored(table, contents[table], many_days=True)
+            rows.write.parquet(folders[table], partitionBy="day" if table.dated_by else None)
+
         with ThreadPoolExecutor() as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.spark)(_bulk_writer(table, rows).parquet), folders[table])
-                for table, rows in contents.items()
-            ]
-        for write in writes:
-            write.result()
+            outcomes = [pool.submit(inheritable_thread_target(self.spark)(write), table) for table in contents]
+        for outcome in outcomes:
+            outcome.result()
         for folder in folders.values():
             files.create_marker(self.spark, f"{folder}/{_COMPLETE}")
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add `rows` to a dated table, each in the folder of its day."""
+    def append(self, table: Table, rows: DataFrame, many_days: bool = False) -> None:
+        """Add `rows` to a dated table, each in the folder of its day.
+
+        Every task writes a file for each day that it holds. Rows of `many_days` are first gathered
+        by day, which costs a shuffle and avoids a flood of small files.
+        """
         if not table.dated_by:
             raise ValueError(f"{table.name} is only ever replaced")
-        dated = coerce_types(rows, table, lengths={}).withColumn("day", day_of(table))
-        files.appender(dated).partitionBy("day").parquet(self.location(table))
+        files.appender(_as_stored(table, rows, many_days)).partitionBy("day").parquet(self.location(table))
 
     def reserve_key_block(self, table: Table) -> int:
         """Claim a block of surrogate keys that no stored row and no earlier load has.
@@ -171,12 +176,14 @@ def day_of(table: Table) -> Column:
     return epoch_date(column) if table.types[table.dated_by] == BIGINT else local_date(column)
 
 
-def _bulk_writer(table: Table, rows: DataFrame) -> DataFrameWriter:
+def _as_stored(table: Table, rows: DataFrame, many_days: bool) -> DataFrame:
+    # Text lengths are checked where text enters staging, not again on every move.
     rows = coerce_types(rows, table, lengths={})
     if not table.dated_by:
-        return rows.write
-    # Rebalancing gathers each day into few files, and still splits a large day over many tasks.
-    return rows.withColumn("day", day_of(table)).hint("rebalance", "day").write.partitionBy("day")
+        return rows
+    dated = rows.withColumn("day", day_of(table))
+    # Unlike `repartition`, rebalancing still splits a large day over many tasks.
+    return dated.hint("rebalance", "day") if many_days else dated
 
 
 def _from(table: Table, day: date) -> Column:

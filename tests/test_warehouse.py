@@ -98,6 +98,13 @@ def test_reading_some_days_gives_those_and_the_undated_rows(spark, tmp_path, tab
     assert values(warehouse.read(table, []), table.primary_key) == [9]
 
 
+def test_rows_of_many_days_are_gathered_into_few_files(spark, warehouse):
+    rows = [{"weather_id": n, "datetime_local": datetime(2025, 6, 1 + n % 10)} for n in range(200)]
+    warehouse.append(FACT, frame(spark, FACT, rows).repartition(8), many_days=True)
+    stored = warehouse.read(FACT)
+    assert (stored.count(), len(stored.inputFiles())) == (200, 10)
+
+
 def test_a_seed_is_built_on_but_never_changed(spark, tmp_path):
     seed = tmp_path / "seed"
     export(seed, CITIES, [{"city_id": 1}])
