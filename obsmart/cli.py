@@ -36,7 +36,7 @@ _WATCHES = {"daily-summaries": daily_summaries, "failure-rates": failure_rates}
 
 def init(spark: SparkSession, args: Namespace) -> None:
     """Create the warehouse's tables."""
-    _warehouse(spark, args).initialize(args.reset)
+    Warehouse(spark, args.warehouse).initialize(args.reset)
 
 
 def migrate(spark: SparkSession, args: Namespace) -> None:
@@ -45,7 +45,7 @@ def migrate(spark: SparkSession, args: Namespace) -> None:
         read = partial(scan_table, spark, args.export)
     else:
         read = partial(read_jdbc, spark, _secret(JDBC_URL_VARIABLE))
-    import_tables(_warehouse(spark, args), read)
+    import_tables(Warehouse(spark, args.warehouse), read)
 
 
 def poll(spark: SparkSession, args: Namespace) -> None:
@@ -57,18 +57,18 @@ def poll(spark: SparkSession, args: Namespace) -> None:
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load the polls that have landed since the last run into staging and the core."""
-    feed, warehouse = read_feed(spark, args.feed), _warehouse(spark, args)
+    feed, warehouse = read_feed(spark, args.feed), Warehouse(spark, args.warehouse)
     stream_into_core(feed, warehouse, args.checkpoint, args.on_error, args.every).awaitTermination()
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the previous local day of the cities that this UTC hour serves."""
-    publish_marts(_warehouse(spark, args), args.as_of, strict=args.strict)
+    publish_marts(Warehouse(spark, args.warehouse), args.as_of, strict=args.strict)
 
 
 def catch_up(spark: SparkSession, args: Namespace) -> None:
     """Publish whatever missed runs and late readings have left out."""
-    catch_up_marts(_warehouse(spark, args), args.as_of, args.since)
+    catch_up_marts(Warehouse(spark, args.warehouse), args.as_of, args.since)
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
@@ -79,7 +79,7 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 
 def audit(spark: SparkSession, args: Namespace) -> None:
     """Show the tables' sizes and broken keys; exit with an error if a key is broken."""
-    read, keyed_tables = _warehouse(spark, args).read, (*CORE_TABLES, *MART_TABLES)
+    read, keyed_tables = Warehouse(spark, args.warehouse).read, (*CORE_TABLES, *MART_TABLES)
     inventory(read, WAREHOUSE_TABLES).show(truncate=False)
     broken = audit_keys(read, keyed_tables).where("null_key_rows + repeated_keys > 0")
     with cached(broken), cached(audit_parents(read, keyed_tables)) as dangling:
@@ -92,13 +92,13 @@ def audit(spark: SparkSession, args: Namespace) -> None:
 
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run a Spark SQL query over the warehouse's tables."""
-    _warehouse(spark, args).register_views()
+    Warehouse(spark, args.warehouse).register_views()
     spark.sql(args.statement).show(args.rows, truncate=False)
 
 
 def deliver(spark: SparkSession, args: Namespace) -> None:
     """Copy the marts into a database."""
-    warehouse, url = _warehouse(spark, args), _secret(JDBC_URL_VARIABLE)
+    warehouse, url = Warehouse(spark, args.warehouse), _secret(JDBC_URL_VARIABLE)
     for table in MART_TABLES:
         write_jdbc(warehouse.read(table), url, table, "overwrite" if args.overwrite else "error")
 
@@ -106,7 +106,6 @@ def deliver(spark: SparkSession, args: Namespace) -> None:
 def build_parser() -> ArgumentParser:
     warehouse = ArgumentParser(add_help=False)
     warehouse.add_argument("--warehouse", required=True, help="the warehouse's root folder")
-    warehouse.add_argument("--seed", help="a folder of exported tables that the warehouse builds on")
     feed = ArgumentParser(add_help=False)
     feed.add_argument("--feed", required=True, help="the folder in which polls land")
     stream = ArgumentParser(add_help=False, parents=[feed])
@@ -171,10 +170,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     args.run(spark or get_session(), args)
 
 
-def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.seed)
-
-
 def _secret(variable: str) -> str:
     if not os.environ.get(variable):
         raise SystemExit(f"set the environment variable {variable}")

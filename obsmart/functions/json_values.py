@@ -23,7 +23,6 @@ STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 # Spark's parser refuses a document with a longer key. Such a key is parsed under a stand-in name.
 _LONGEST_KEY = 50_000
 _UP_TO_A_LONG_KEY = rf'\G((?:[^"]++|"(?:[^"\\]|\\.){{0,{_LONGEST_KEY}}}+"|{STRING}(?!{SPACE}:))*+){STRING}'
-LONG_KEY = "(long key)"
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -43,7 +42,7 @@ def parse_object(text: Column) -> Column:
     as the first element of an array, and the second element must come out as the text's own hash.
     """
     seal = F.xxhash64(text)
-    renamed = F.regexp_replace(text, _UP_TO_A_LONG_KEY, f'$1"{LONG_KEY}"')
+    renamed = F.regexp_replace(text, _UP_TO_A_LONG_KEY, '$1"(long key)"')
     parsable = F.when(F.octet_length(text) > _LONGEST_KEY, renamed).otherwise(text)
     sealed = F.concat(F.lit("["), parsable, F.lit(","), seal.cast("string"), F.lit("]"))
 

@@ -63,6 +63,6 @@ def field_census(responses: DataFrame) -> DataFrame:
 
 
 def _shape(payload: Column) -> Column:
-    """The payload with all strings alike and all numbers alike. It is JSON just if the payload is."""
+    """The payload with all strings alike and all numbers alike; valid JSON if and only if it was before."""
     # A string's captured quote encloses the 0. The spaces keep a 0 from joining what stands beside it.
     return F.regexp_replace(payload, _UP_TO_A_VALUE, "$1$2 0 $2")

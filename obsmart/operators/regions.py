@@ -126,7 +126,7 @@ def _test_pairs(pairs: DataFrame, link_m: int) -> DataFrame:
         for axis in AXES
     ]
     linked = F.exists(first["witnesses"], lambda p: F.exists(second["witnesses"], lambda q: sphere.chord(p, q) < reach))
-    judged = pairs.where(sphere.length(*gaps) < reach).select(
+    tested = pairs.where(sphere.length(*gaps) < reach).select(
         "a",
         "b",
         first["cube"].alias("first_cube"),
@@ -134,4 +134,4 @@ def _test_pairs(pairs: DataFrame, link_m: int) -> DataFrame:
         linked.alias("linked"),
         (F.greatest(first["sites"], second["sites"]) > _WITNESSES).alias("has_more_sites"),
     )
-    return judged.where("has_more_sites or linked").drop("has_more_sites")
+    return tested.where("has_more_sites or linked").drop("has_more_sites")

@@ -40,12 +40,20 @@ def refresh_dimensions(warehouse: Warehouse) -> None:
     )
 
 
-def publish_marts(warehouse: Warehouse, as_of: datetime, bands: Sequence[Band] = BANDS, strict: bool = False) -> None:
+def publish_marts(
+    warehouse: Warehouse,
+    as_of: datetime,
+    bands: Sequence[Band] = BANDS,
+    strict: bool = False,
+    check_all_days: bool = False,
+) -> None:
     """Do the run of the UTC time `as_of`: dimensions, then its band's readings and daily rows.
 
-    At an hour without a band only the dimensions change. Only the folders of the days around the
-    published one are read. With `strict`, a reading whose condition the marts lack raises
-    `IntegrityError` before any fact is written.
+    At an hour without a band only the dimensions change. With `strict`, a reading whose condition
+    the marts lack raises `IntegrityError` before any fact is written.
+
+    Only the days around the published one are read, since that is where a run puts a reading. If
+    facts from elsewhere may be misdated, `check_all_days` looks for their keys in the whole table.
     """
     refresh_dimensions(warehouse)
     dates = served_dates(as_of, bands)
@@ -54,7 +62,8 @@ def publish_marts(warehouse: Warehouse, as_of: datetime, bands: Sequence[Band] =
         return
 
     history = warehouse.read(HISTORY, _days(dates[0], dates[-1], _UTC_SLACK_DAYS))
-    published = warehouse.read(FACT, _days(dates[0], dates[-1], _OFFSET_CHANGE_SLACK_DAYS))
+    nearby_days = _days(dates[0], dates[-1], _OFFSET_CHANGE_SLACK_DAYS)
+    published = warehouse.read(FACT, None if check_all_days else nearby_days)
     readings = marts.publish_fact(history, warehouse.read(CITIES), published, as_of, bands)
     if strict:
         unknown = check_foreign_key(readings, warehouse.read(DIM_CONDITION), DIM_CONDITION.primary_key)

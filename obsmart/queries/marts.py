@@ -220,7 +220,7 @@ NEW_DAILY_ROWS_SQL = _new_daily_rows_sql("cdm_fact_weather", "cdm_dim_city", _DA
 def published_marts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Do the run at `as_of`, and show the whole daily table with each day's published `readings`."""
     warehouse = Warehouse.scratch(spark, seed=data_dir)
-    publish_marts(warehouse, as_of)
+    publish_marts(warehouse, as_of, check_all_days=True)
     return _days_with_readings(warehouse)
 
 

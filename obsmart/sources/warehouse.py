@@ -36,11 +36,13 @@ _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 class Warehouse:
     """The tables under `root`.
 
-    `seed` names a folder of exported tables to start from. They are read where they lie and never
-    changed, so a history of any size can be taken over, or a job rehearsed on it, without a copy.
+    With a `seed`, the warehouse starts as a copy of the exported tables in that folder. They are
+    read where they lie and never changed, so a job can be rehearsed on tables of any size at once.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
+        if seed is not None and not files.exists(spark, str(seed)):
+            raise FileNotFoundError(f"there is no seed folder {seed}")
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.seed = seed

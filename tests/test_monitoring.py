@@ -66,6 +66,12 @@ def test_the_census_matches_a_walk_over_every_document(spark):
     assert bag(field_census(frame(spark, RESPONSES, rows))) == census_by_hand(rows)
 
 
+def test_the_census_has_no_row_limit_when_every_answer_has_its_own_shape(spark, setting):
+    setting("spark.sql.cteRecursionRowLimit", "10")
+    rows = [answer(n, f'{{"a":{{"key{n}":[{n}]}}}}') for n in range(200)]
+    assert bag(field_census(frame(spark, RESPONSES, rows))) == census_by_hand(rows)
+
+
 def test_sketches_of_separate_batches_combine_into_close_estimates(spark):
     def batch(day, first, last):
         return spark.range(first, last).selectExpr(

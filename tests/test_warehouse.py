@@ -121,6 +121,11 @@ def test_a_seed_is_built_on_but_never_changed(spark, tmp_path):
     assert {path: path.read_bytes() for path in seed.iterdir()} == before
 
 
+def test_a_mistyped_seed_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Warehouse(spark, tmp_path / "warehouse", str(tmp_path / "missing"))
+
+
 def test_key_blocks_never_repeat_and_follow_an_import(spark, warehouse):
     assert [warehouse.reserve_key_block(HISTORY) for _ in range(11)] == list(range(11))
     warehouse.replace(HISTORY, frame(spark, HISTORY, [{"weather_id": 50 * BLOCK_SIZE}]))
