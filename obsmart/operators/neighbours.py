@@ -23,7 +23,7 @@ _FINEST_CUBE_M = 10.0
 # Distances that round to the same metre tie, so a search must reach that much further.
 _TIE_M = 1.001
 # Every city in a cube meets up to a few hundred searching sites.
-_CITIES_PER_SHARD = 20_000
+_CITIES_PER_SHARD = 2_000
 # The Z-order is worked through in stretches of 4,096 cities.
 _STRETCH_BITS = 12
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from obsmart.operators.sizing import fits_broadcast
 
-# A key with more rows than this is spread over several join tasks.
-ROWS_PER_SHARD = 1_000_000
+# A key with more rows than this is split. Shards far smaller than a task's share even out when hashed.
+ROWS_PER_SHARD = 20_000
 # Bounds the broadcast list of such keys. Any further key holds under a 100,000th of the rows.
 MOST_SHARDED_KEYS = 100_000
 

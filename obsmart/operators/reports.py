@@ -14,7 +14,7 @@ from obsmart.sources.scratch import materialize
 # Wind directions are added up as whole millionths of unit vectors, so row order cannot matter.
 _UNIT = 1_000_000
 # Each pair of neighbours meets every stored day of one of them.
-_PAIRS_PER_SHARD = 5_000
+_PAIRS_PER_SHARD = 2_000
 
 
 def daily_extremes(fact: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 # Input that is smaller than this for each core is done sooner where it lies than it is shuffled.
 _LEAST_BYTES_PER_CORE = 128 * 1024
+_BYTES_PER_STATE_PARTITION = 1024 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -30,3 +31,12 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     too_few_splits = _LEAST_BYTES_PER_CORE <= estimated_bytes(rows) // cores < spark._jconf.filesOpenCostInBytes() // 2
     return rows.repartition(cores) if too_few_splits else rows
+
+
+def state_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, or fewer if streaming `rows` cannot fill them.
+
+    Spark never merges partitions of state, and each costs several checkpoint files in every batch.
+    """
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(configured, max(4, estimated_bytes(rows) // _BYTES_PER_STATE_PARTITION))

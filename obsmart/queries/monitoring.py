@@ -41,11 +41,27 @@ def approx_distinct_readings(spark: SparkSession, data_dir: str, sketch_table: s
     return sketches.distinct_estimates(spark.read.schema(daily.schema).parquet(sketch_table))
 
 
+# The counts that `approx_distinct_readings` estimates.
+EXACT_DISTINCT_READINGS_SQL = f"""
+    {sql.WITH_ANSWERS},
+    good as (select polled_at::date as poll_date, city_id, dt from decoded where well_formed)
+    select poll_date, count(*) as landed_rows, count(distinct (city_id, dt)) as readings,
+           count(distinct city_id) as cities,
+           (select count(distinct (city_id, dt)) from good as earlier
+            where earlier.poll_date <= good.poll_date) as readings_so_far
+    from good group by poll_date
+"""
+
+
 def approx_busiest_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location names that each take up about 1% of all requests or more."""
     return sketches.busiest_locations(scan_table(spark, data_dir, RESPONSES))
 
 
+# The counts that `approx_busiest_locations` estimates.
+EXACT_ROWS_PER_LOCATION_SQL = "select q, count(*) as row_count from api_responses group by q"
+
+
 def city_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each city's name, country, coordinates and offset, which the core overwrites."""
     return archive.city_versions(decoded_answers(spark, data_dir))

@@ -55,8 +55,9 @@ def fetch_payloads(
 
     The result has the columns of `RESPONSES`, the `units` asked for, and whether the service
     `answered`. A failure is not retried and stops nothing. At most `max_concurrent` requests run
-    at once. A poll that has landed is never made again, but a task that is lost before that
-    repeats its own requests. The access key appears in no plan, row or log.
+    at once. A poll that has landed is never made again, but a task that is lost before that (or
+    run twice under `spark.speculation`) repeats its own requests. The access key appears in no
+    plan, row or log.
     """
     if max_concurrent < 1:
         raise ValueError("max_concurrent must be at least 1")

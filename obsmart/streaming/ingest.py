@@ -28,6 +28,9 @@ def stream_into_core(
 
     Repeats are found in the stored history, not in stream state. So a reading of any age is taken,
     and a batch that is delivered again after a crash adds nothing twice.
+
+    `skip_poll` goes by what a batch holds. To be sure of whole polls, run this after each poll has
+    landed rather than `every` so often.
     """
 
     def load(batch: DataFrame, _batch_id: int) -> None:

@@ -1,9 +1,10 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from obsmart.session import get_session
+from obsmart.session import get_session, overridden
 from obsmart.sources.warehouse import Warehouse
 
 
@@ -39,12 +40,5 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def setting(spark):
     """Changes session settings for the length of one test."""
-    earlier = {}
-
-    def change(name, value):
-        earlier.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in earlier.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(overridden(spark, {name: value}))

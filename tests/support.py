@@ -115,13 +115,18 @@ def values(rows, column) -> list:
     return sorted((row[0] for row in rows.select(column).collect()), key=lambda value: (value is not None, value))
 
 
-def assert_matches_sql(rows, statement: str, data_dir) -> None:
-    """Hold a result to what DuckDB makes of `statement` over the tables in `data_dir`."""
+def run_sql(statement: str, data_dir) -> tuple[list[str], list[tuple]]:
+    """The column names and rows that DuckDB gives for `statement` over the tables in `data_dir`."""
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
             database.read_parquet(str(path)).create_view(path.stem)
-        expected = database.sql(statement)
-        assert rows.columns == expected.columns
-        found, wanted = bag(rows), Counter(expected.fetchall())
+        result = database.sql(statement)
+        return result.columns, result.fetchall()
+
+
+def assert_matches_sql(rows, statement: str, data_dir) -> None:
+    columns, expected = run_sql(statement, data_dir)
+    assert rows.columns == columns
+    found, wanted = bag(rows), Counter(expected)
     assert not found - wanted, f"unexpected rows such as {next(iter(found - wanted))}"
     assert not wanted - found, f"missing rows such as {next(iter(wanted - found))}"
