@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import secrets
+from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -26,10 +27,17 @@ def create_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(target)
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file and its parent folders. Fails if the file is there already."""
+def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file and its parent folders. Fails if the file is there already."""
     system, target = _resolve(spark, path)
-    system.create(target, False).close()
+    with closing(system.create(target, False)) as stream:
+        stream.write(content)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as a full URI, with the scheme of the file system that Spark would use for it."""
+    system, target = _resolve(spark, path)
+    return system.makeQualified(target).toUri().toASCIIString()
 
 
 def appender(rows: DataFrame) -> DataFrameWriter:

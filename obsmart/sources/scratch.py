@@ -11,6 +11,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from obsmart.session import overridden
+
 SETTING = "spark.checkpoint.dir"
 
 
@@ -24,7 +26,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SETTING} to a folder that all executors share")
     own_folder = tempfile.mkdtemp(prefix="obsmart-")
     atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
@@ -41,10 +43,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once into a shared table and read on from there, without their lineage.
 
     Unlike `checkpoint()`, this runs the last stage only once, and later steps can prune columns.
+    Nothing needs the shuffle files of `rows` afterwards, so Spark is told to release them at once.
     """
-    path = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = new_folder(spark, purpose)
+    with overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

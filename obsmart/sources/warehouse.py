@@ -56,7 +56,7 @@ class Warehouse:
         """Create the tables that do not exist yet. With `reset`, every table starts over empty."""
         for table in WAREHOUSE_TABLES:
             if reset or not (self._versions(table) or self._is_seeded(table)):
-                files.create_marker(self.spark, f"{self._next_folder(table)}/{_COMPLETE}")
+                files.create_file(self.spark, f"{self._next_folder(table)}/{_COMPLETE}")
 
     def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
         """A table as it is now; later writes do not show in the result.
@@ -91,7 +91,7 @@ class Warehouse:
         for outcome in outcomes:
             outcome.result()
         for folder in folders.values():
-            files.create_marker(self.spark, f"{folder}/{_COMPLETE}")
+            files.create_file(self.spark, f"{folder}/{_COMPLETE}")
 
     def append(self, table: Table, rows: DataFrame, many_days: bool = False) -> None:
         """Add `rows` to a dated table, each in the folder of its day.
@@ -111,7 +111,7 @@ class Warehouse:
         claims = f"{self.location(table)}/{_KEY_BLOCKS}"
         claimed = [int(name) for name in files.children(self.spark, claims) if name.isdigit()]
         block = max(claimed) + 1 if claimed else first_free_block(self.read(table), table.primary_key)
-        files.create_marker(self.spark, f"{claims}/{block}")
+        files.create_file(self.spark, f"{claims}/{block}")
         return block
 
     def location(self, table: Table) -> str:
