@@ -19,6 +19,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """Enough partitions to shuffle all of `rows`: the session's number, or as many as a scan of their files has."""
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+    # Spark gives a source of unknown size the greatest possible one.
+    known = sum(size for size in sizes if size < spark._jconf.defaultSizeInBytes())
+    return max(configured, known // spark._jconf.filesMaxPartitionBytes())
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out a scan that is too small for Spark to split over all cores, ahead of costly work.
 
