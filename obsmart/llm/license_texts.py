@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording of a license. `keys` are the words that tell it from its relatives and must all be aligned.
+    """A wording of a license. `keys` are any words that tell it from its relatives and must all be aligned.
 
     The search starts from each occurrence of the first key, so that should be a rare word.
     """
@@ -78,12 +78,12 @@ _COMMONS_LICENSES = ["BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"]
 
 def _wordings() -> list[Template]:
     found = [
-        Template("MIT", "sublicense", _MIT),
+        Template("MIT", "", _MIT),
         Template("MIT", "mit license", "Released under the MIT License."),
-        Template("ISC", "fee appear", _ISC),
-        Template("BSD-2-Clause", "retain reproduce", _BSD_CONDITIONS),
+        Template("ISC", "", _ISC),
+        Template("BSD-2-Clause", "", _BSD_CONDITIONS),
         Template("BSD-2-Clause", "bsd 2", "Licensed under the BSD 2-Clause License."),
-        Template("BSD-3-Clause", "retain endorse", _BSD_CONDITIONS + _BSD_THIRD_CONDITION),
+        Template("BSD-3-Clause", "", _BSD_CONDITIONS + _BSD_THIRD_CONDITION),
         Template("BSD-3-Clause", "bsd 3", "Licensed under the BSD 3-Clause License."),
         Template("Apache-2.0", "apache 2.0", _APACHE),
         Template("Apache-2.0", "apache 2.0", "Licensed under the Apache License, Version 2.0."),

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -20,15 +22,19 @@ from obsmart.llm.tasks import ship_package
 
 # Runs of letters, and numbers with their dots.
 _WORD = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
-# A match may spread over twice the template's words and this many more, on each side of its first key.
+# A match may spread over twice the template's words and this many more, on each side of its seed.
 _SLACK_WORDS = 3
 _FINDINGS = "array<struct<license string, coverage double, start long, end long>>"
 
 
 class _Wording(NamedTuple):
+    """A template's words, how many of them must be aligned, and the positions of those that may start a match."""
+
     license: str
-    keys: list[str]
+    keys: set[str]
     words: list[str]
+    needed: int
+    seeds: list[int]
 
 
 class _Finding(NamedTuple):
@@ -52,31 +58,31 @@ def scan_licenses(
     no findings. Repeated rows get the same result. Other columns pass through unless they have a
     result's name, and an empty table gives an empty result.
     """
-    wordings = [_Wording(template.license, _words(template.keys), _words(template.text)) for template in templates]
-    for wording in wordings:
-        if not wording.keys or not set(wording.keys) <= set(wording.words):
-            raise ValueError(f"the keys of {wording.license} must be words of its text")
-    ship_package(documents.sparkSession)
+    wordings = [_wording(template, min_coverage) for template in templates]
+    seeds = "|".join(sorted({re.escape(wording.words[seed]) for wording in wordings for seed in wording.seeds}))
+    has_seed = rf"(^|[^a-z])({seeds.replace('license', 'licen[cs]e')})($|[^a-z])"
     result_type = to_arrow_type(DataType.fromDDL(_FINDINGS))
 
     @F.arrow_udf(_FINDINGS)
     def find(texts: pa.Array) -> pa.Array:
-        found = [_findings(text, wordings, min_coverage) if text else [] for text in texts.to_pylist()]
-        return pa.array(found, result_type)
+        candidates = pc.if_else(pc.match_substring_regex(texts, has_seed, ignore_case=True), texts, "")
+        return pa.array([_findings(text, wordings) if text else [] for text in candidates.to_pylist()], result_type)
 
-    rows = documents.select(columns.whole_row(), find(F.when(_may_match(wordings), columns.text())).alias("findings"))
+    ship_package(documents.sparkSession)
+    rows = documents.select(columns.whole_row(), find(columns.text()).alias("findings"))
     names = F.sort_array(F.array_distinct("findings.license"))
     return columns.unpack(rows, licenses=names, findings=F.col("findings"))
 
 
-def _may_match(wordings: Sequence[_Wording]) -> Column:
-    """Whether the first key of some template stands in the text. Other texts never leave the JVM."""
-    first_keys = "|".join(sorted({re.escape(wording.keys[0]) for wording in wordings})).replace("licens", "licen[cs]")
-    return F.col("text").rlike(f"(?<![a-zA-Z])(?iu:{first_keys})(?![a-zA-Z])")
-
-
-def _words(text: str) -> list[str]:
-    return [_normalized(word) for word in _WORD.findall(text)]
+def _wording(template: Template, min_coverage: float) -> _Wording:
+    """Every match has a seed aligned: the first key, or else one of more long words than may be missing."""
+    keys, words = ([_normalized(word) for word in _WORD.findall(text)] for text in (template.keys, template.text))
+    if not words or not set(keys) <= set(words) or keys and not keys[0].isalpha():
+        raise ValueError(f"the keys of {template.license} must be words of its text, the first not a number")
+    needed = max(math.ceil(round(min_coverage * len(words), 9)), 1)
+    longest_first = sorted(range(len(words)), key=lambda place: (not words[place].isalpha(), -len(words[place])))
+    seeds = [words.index(keys[0])] if keys else longest_first[: len(words) - needed + 1]
+    return _Wording(template.license, set(keys), words, needed, seeds)
 
 
 def _normalized(word: str) -> str:
@@ -84,19 +90,26 @@ def _normalized(word: str) -> str:
     return word.lower().replace("licence", "license").removesuffix(".0")
 
 
-def _findings(text: str, wordings: Sequence[_Wording], min_coverage: float) -> list[_Finding]:
+def _findings(text: str, wordings: Sequence[_Wording]) -> list[_Finding]:
+    normal_form = {word: _normalized(word) for word in set(_WORD.findall(text))}
+    present = set(normal_form.values())
+    possible = [
+        wording
+        for wording in wordings
+        if wording.keys <= present and sum(map(present.__contains__, wording.words)) >= wording.needed
+    ]
+    if not possible:
+        return []
     tokens = list(_WORD.finditer(text))
-    words = [_normalized(token[0]) for token in tokens]
+    words = [normal_form[token[0]] for token in tokens]
     places = defaultdict(list)
     for place, word in enumerate(words):
         places[word].append(place)
 
     matches = [
         (aligned, len(aligned) / len(wording.words), wording.license)
-        for wording in wordings
-        if all(key in places for key in wording.keys)
-        for aligned in _alignments(words, places[wording.keys[0]], wording)
-        if len(aligned) / len(wording.words) >= min_coverage
+        for wording in possible
+        for aligned in _matches(words, places, wording)
     ]
     claimed, findings = set(), []
     for aligned, coverage, name in sorted(matches, key=lambda match: (-len(match[0]), -match[1], match[2])):
@@ -107,14 +120,16 @@ def _findings(text: str, wordings: Sequence[_Wording], min_coverage: float) -> l
     return sorted(findings, key=lambda finding: finding.start)
 
 
-def _alignments(words: list[str], seeds: list[int], wording: _Wording) -> Iterator[list[int]]:
-    """The aligned positions of the text around each occurrence of the first key, if they include all keys."""
-    template = wording.words
-    pivot = template.index(wording.keys[0])
-    for seed in seeds:
-        before = (max(seed - 2 * pivot - _SLACK_WORDS, 0) - 1, -1)
-        after = (min(seed + 2 * (len(template) - pivot) + _SLACK_WORDS, len(words)), len(template))
-        anchor = (seed, pivot)
-        pairs = [*align(words, template, before, anchor), anchor, *align(words, template, anchor, after)]
-        if {words[place] for place, _ in pairs}.issuperset(wording.keys):
-            yield [place for place, _ in pairs]
+def _matches(words: list[str], places: dict[str, list[int]], wording: _Wording) -> Iterator[list[int]]:
+    """The aligned positions of the text around each occurrence of a seed, where they are enough and have all keys."""
+    template, matched = wording.words, set()
+    for seed in ((place, pivot) for pivot in wording.seeds for place in places[template[pivot]]):
+        if seed in matched:
+            continue
+        place, pivot = seed
+        before = (max(place - 2 * pivot - _SLACK_WORDS, 0) - 1, -1)
+        after = (min(place + 2 * (len(template) - pivot) + _SLACK_WORDS, len(words)), len(template))
+        pairs = [*align(words, template, before, seed, backward=True), seed, *align(words, template, seed, after)]
+        if len(pairs) >= wording.needed and wording.keys <= {template[position] for _, position in pairs}:
+            matched.update(pairs)
+            yield [position for position, _ in pairs]

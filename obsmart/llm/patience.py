@@ -9,12 +9,12 @@ from itertools import pairwise
 Pair = tuple[int, int]
 
 
-def align(text: Sequence[str], template: Sequence[str], before: Pair, after: Pair) -> list[Pair]:
+def align(text: Sequence[str], template: Sequence[str], before: Pair, after: Pair, backward: bool = False) -> list[Pair]:
     """Ascending pairs of positions with equal words, strictly between the pairs `before` and `after`.
 
     Words that occur once on each side are anchors, and their longest increasing subsequence is kept.
     The gaps between them are aligned in the same way, since words become unique in a smaller gap. A
-    gap without anchors is matched inward from its ends.
+    gap without anchors is matched inward from its ends, its start first unless `backward`.
     """
     aligned, gaps = [], [(before, after)]
     while gaps:
@@ -26,7 +26,7 @@ def align(text: Sequence[str], template: Sequence[str], before: Pair, after: Pai
         anchors = [(place, wanted[word]) for word, place in _unique_words(text, in_text).items() if word in wanted]
         if not anchors:
             ends = [(in_text[0], in_template[0]), (in_text[-1], in_template[-1])]
-            anchors = [(i, j) for i, j in ends if text[i] == template[j]][:1]
+            anchors = [(i, j) for i, j in sorted(ends, reverse=backward) if text[i] == template[j]][:1]
         if chain := longest_increasing(anchors):
             aligned += chain
             gaps += pairwise([start, *chain, end])
