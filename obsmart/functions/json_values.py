@@ -22,7 +22,13 @@ STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 
 # Spark's parser refuses a document with a longer key. Such a key is parsed under a stand-in name.
 _LONGEST_KEY = 50_000
-_UP_TO_A_LONG_KEY = rf'\G((?:[^"]++|"(?:[^"\\]|\\.){{0,{_LONGEST_KEY}}}+"|{STRING}(?!{SPACE}:))*+){STRING}'
+_UP_TO_A_LONG_KEY = rf'\G((?:[^"]++|"(?:[^"\\]|\\.){{0,{_LONGEST_KEY}}}+"|{STRING}(?!{SPACE}:))*+)({STRING})'
+
+# It may also read a number as a double, which keeps 15 digits. A longer one is parsed as its text,
+# in an object with this one key.
+_NUMBER_KEY = "(exact number 6f1d0c9a52b7)"
+_LONG_NUMBER = r"-?+(?=[0-9.]{16})(?=[0.]*+[1-9])"
+_UP_TO_A_LONG_NUMBER = rf'\G((?:[^"0-9-]++|{STRING}|{WHOLE_NUMBER}(?![.eE])|(?!{_LONG_NUMBER}){NUMBER})*+)({NUMBER})'
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -42,8 +48,8 @@ def parse_object(text: Column) -> Column:
     as the first element of an array, and the second element must come out as the text's own hash.
     """
     seal = F.xxhash64(text)
-    renamed = F.regexp_replace(text, _UP_TO_A_LONG_KEY, '$1"(long key)"')
-    parsable = F.when(F.octet_length(text) > _LONGEST_KEY, renamed).otherwise(text)
+    exact = F.regexp_replace(text, _UP_TO_A_LONG_NUMBER, f'$1{{"{_NUMBER_KEY}":"$2"}}')
+    parsable = once(F.when(text.rlike("[0-9.]{16}"), exact).otherwise(text), _with_stand_ins)
     sealed = F.concat(F.lit("["), parsable, F.lit(","), seal.cast("string"), F.lit("]"))
 
     def unseal(pair: Column) -> Column:
@@ -53,6 +59,13 @@ def parse_object(text: Column) -> Column:
     return F.when(opens_object, once(F.try_parse_json(sealed), unseal))
 
 
+def long_keys(text: Column) -> Column:
+    """A map from the names that `parse_object` gives a text's overlong keys to those keys; usually null."""
+    quoted = F.regexp_extract_all(text, F.lit(_UP_TO_A_LONG_KEY), 2)
+    keys = F.array_distinct(F.array_compact(F.transform(quoted, _unescaped)))
+    return F.when(_is_long(text), F.map_from_entries(F.transform(keys, lambda key: F.struct(_stand_in(key), key))))
+
+
 def json_field(value: Column, path: str) -> Column:
     """The variant at a path such as `main.temp`; null if a step is absent or wrongly shaped."""
     return F.try_variant_get(value, f"${path}" if path.startswith("[") else f"$.{path}", "variant")
@@ -66,9 +79,9 @@ def json_type(value: Column) -> Column:
     return F.when(value.isNotNull(), F.coalesce(name, F.lit("number")))
 
 
-def primary_condition(weather: Column) -> Column:
+def primary_condition(conditions: Column) -> Column:
     """The first of an answer's conditions, which is the one that the warehouse keeps."""
-    return json_field(weather, "[0]")
+    return json_field(conditions, "[0]")
 
 
 def gust_or_zero(wind: Column) -> Column:
@@ -89,11 +102,11 @@ def as_decimal(value: Column) -> Column:
         # Read as a decimal, an exponent like 1e-999999999 would be expanded digit by digit.
         return (
             F.when(~text.rlike(rf"\A{NUMBER}\z"), None)
-            .when(text.rlike("[eE]"), text.try_cast("double").try_cast(DECIMAL))
+            .when(text.rlike("[eE][+-]?0*+[0-9]{6}"), text.try_cast("double").try_cast(DECIMAL))
             .otherwise(text.try_cast(DECIMAL))
         )
 
-    return once(value.try_cast("string"), convert)
+    return once(F.coalesce(F.try_variant_get(value, f'$["{_NUMBER_KEY}"]', "string"), value.try_cast("string")), convert)
 
 
 def as_bigint(value: Column) -> Column:
@@ -107,5 +120,26 @@ def as_text(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
+def _with_stand_ins(text: Column) -> Column:
+    def renamed(before: Column, key: Column) -> Column:
+        return F.concat(before, F.lit('"'), _stand_in(_unescaped(key)), F.lit('"'))
+
+    parts = [F.regexp_extract_all(text, F.lit(_UP_TO_A_LONG_KEY), group) for group in (1, 2)]
+    rest = F.regexp_replace(text, _UP_TO_A_LONG_KEY, "")
+    return F.when(_is_long(text), F.concat(F.array_join(F.zip_with(*parts, renamed), ""), rest)).otherwise(text)
+
+
+def _is_long(text: Column) -> Column:
+    return F.octet_length(text) > _LONGEST_KEY
+
+
+def _stand_in(key: Column) -> Column:
+    return F.sha2(key, 256)
+
+
+def _unescaped(quoted: Column) -> Column:
+    return F.try_parse_json(quoted).cast("string")
+
+
 def _zero() -> Column:
     return F.lit(0).cast("variant")

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsmart.functions import json_values as J
-from obsmart.operators.sizing import on_all_cores
 
 # From where the last match ended: keys and punctuation, then one string or number. So the text is
 # read token by token, and after a token that is not JSON nothing more matches.
@@ -17,15 +16,16 @@ _UP_TO_A_VALUE = (
 
 # The parser refuses documents nested deeper than 1,000 levels.
 _EVERY_VALUE = """
-    with recursive walk(shape_id, responses, first_seen, last_seen, json_path, value) max recursion level 1002 as (
-        select shape_id, responses, first_seen, last_seen, cast(null as string), document from {shapes}
+    with recursive walk(shape, long_keys, json_path, value) max recursion level 1002 as (
+        select shape, long_keys, cast(null as string), document from {shapes}
         union all
-        select shape_id, responses, first_seen, last_seen,
-               if(child.key is null, concat(json_path, '[]'), concat_ws('.', json_path, child.key)),
+        select shape, long_keys,
+               if(child.key is null, concat(json_path, '[]'),
+                  concat_ws('.', json_path, coalesce(try_element_at(long_keys, child.key), child.key))),
                child.value
         from walk, lateral variant_explode(walk.value) as child
     )
-    select * from walk limit all
+    select shape.*, json_path, value from walk limit all
 """
 
 
@@ -38,15 +38,10 @@ def field_census(responses: DataFrame) -> DataFrame:
     """
     spark = responses.sparkSession
     J.allow_repeated_keys(spark)
-    shapes = (
-        on_all_cores(responses)
-        .groupBy(_shape(F.col("payload")).alias("shape"))
-        .agg(
-            F.count_distinct("response_id").alias("responses"),
-            F.min("polled_at").alias("first_seen"),
-            F.max("polled_at").alias("last_seen"),
-        )
-        .withColumns({"shape_id": F.sha2("shape", 256), "document": J.parse_object(F.col("shape"))})
+    shapes = _shapes(responses).select(
+        F.struct("shape_id", "responses", "first_seen", "last_seen").alias("shape"),
+        J.long_keys(F.col("text")).alias("long_keys"),
+        J.parse_object(F.col("text")).alias("document"),
     )
     values = spark.sql(_EVERY_VALUE, shapes=shapes).where(F.isnotnull("json_path"))
     return (
@@ -62,6 +57,20 @@ def field_census(responses: DataFrame) -> DataFrame:
     )
 
 
+def _shapes(responses: DataFrame) -> DataFrame:
+    """Each shape's `text` and its distinct answers. An answer shuffles only a hash, and a task each text once."""
+    shaped = responses.select("response_id", "polled_at", _shape(F.col("payload")).alias("text"))
+    shaped = shaped.withColumn("shape_id", F.unhex(F.md5("text")))
+    answers_and_texts = [["shape_id", "response_id", "polled_at"], ["shape_id", "text"]]
+    distinct = shaped.groupingSets(answers_and_texts, *shaped.columns).count()
+    return distinct.groupBy("shape_id").agg(
+        F.count("response_id").alias("responses"),
+        F.min("polled_at").alias("first_seen"),
+        F.max("polled_at").alias("last_seen"),
+        F.max("text").alias("text"),
+    )
+
+
 def _shape(payload: Column) -> Column:
     """The payload with all strings alike and all numbers alike; valid JSON if and only if it was before."""
     # A string's captured quote encloses the 0. The spaces keep a 0 from joining what stands beside it.

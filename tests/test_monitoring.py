@@ -66,6 +66,13 @@ def test_the_census_matches_a_walk_over_every_document(spark):
     assert bag(field_census(frame(spark, RESPONSES, rows))) == census_by_hand(rows)
 
 
+def test_the_census_keeps_overlong_keys_apart_and_whole(spark):
+    one, other = "a" * 60_000, "a" * 59_999 + "\\u0416"
+    documents = [f'{{"{one}":1,"{other}":"x"}}', f'{{"{one}":null,"b":{{"{other}":[true]}},"{one}":{{"c":2}}}}']
+    rows = [answer(n, text, hour(n)) for n, text in enumerate(documents)]
+    assert bag(field_census(frame(spark, RESPONSES, rows))) == census_by_hand(rows)
+
+
 def test_the_census_has_no_row_limit_when_every_answer_has_its_own_shape(spark, setting):
     setting("spark.sql.cteRecursionRowLimit", "10")
     rows = [answer(n, f'{{"a":{{"key{n}":[{n}]}}}}') for n in range(200)]
