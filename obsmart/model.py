@@ -134,12 +134,12 @@ class Table:
         return T.StructType([T.StructField(name, kind) for name, kind in self.types.items()])
 
 
-# The most characters that each text column holds, in whichever table it stands.
-TEXT_LENGTHS = {
-    **{f.column: f.limits[1] for f in FIELDS if f.type == TEXT},
-    "country_code": 5,
-    "weather_condition_name": 500,
-    "main_weather_condition_name": 100,
+# The least and greatest length of each text column, in whichever table it stands, and value of each staged epoch.
+LIMITS = {
+    **{f.column: f.limits for f in FIELDS if f.type == TEXT or f.limits == EPOCH_RANGE},
+    "country_code": (0, 5),
+    "weather_condition_name": (0, 500),
+    "main_weather_condition_name": (0, 100),
 }
 
 _CITY = {
@@ -175,6 +175,11 @@ STAGING = Table(
     {**{f.column: f.type for f in FIELDS}, "polled_at": WALL_CLOCK, "response_id": BIGINT},
 )
 
+# Staged rows that the core load could not take, and why.
+UNLOADED = Table("stg_rejects", {**STAGING.types, "reason": TEXT}, dated_by="polled_at")
+# The first answer for each reading, for consumers that want it flat.
+FIRST_ANSWERS = Table("stg_first_answers", STAGING.types, natural_key=("city_id", "dt"), dated_by="dt")
+
 CITIES = Table("dds_cities", {**_CITY, "timezone": INT}, primary_key="city_id")
 CONDITIONS = Table("dds_weather_conditions", _CONDITION, primary_key="weather_condition_id")
 HISTORY = Table(
@@ -227,4 +232,4 @@ DAILY = Table(
 # Parents stand before their children.
 CORE_TABLES = (CITIES, CONDITIONS, HISTORY)
 MART_TABLES = (DIM_CITY, DIM_CONDITION, FACT, DAILY)
-WAREHOUSE_TABLES = (STAGING, QUARANTINE, *CORE_TABLES, *MART_TABLES)
+WAREHOUSE_TABLES = (STAGING, QUARANTINE, UNLOADED, *CORE_TABLES, *MART_TABLES)

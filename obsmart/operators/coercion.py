@@ -7,15 +7,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsmart.model import TEXT_LENGTHS, Table
+from obsmart.model import LIMITS, TEXT, Table
 
 
-def coerce_types(rows: DataFrame, table: Table, lengths: Mapping[str, int] = TEXT_LENGTHS) -> DataFrame:
+def coerce_types(rows: DataFrame, table: Table, limits: Mapping[str, tuple[int, int]] = LIMITS) -> DataFrame:
     """The table's columns, matched by name and cast to its types.
 
-    Decimals round half away from zero. A value that cannot be cast, overflows or has more
-    characters than `lengths` allows makes the job fail with the column's name, whether or not the
-    session is in ANSI mode.
+    Decimals round half away from zero. A value that cannot be cast or overflows, and a text or an
+    epoch outside its `limits`, makes the job fail with the column's name, whether or not the session
+    is in ANSI mode.
     """
     given = {field.name: field.dataType for field in rows.schema}
     if missing := [name for name in table.columns if name not in given]:
@@ -23,9 +23,10 @@ def coerce_types(rows: DataFrame, table: Table, lengths: Mapping[str, int] = TEX
 
     def checked(name: str) -> Column:
         value = F.col(name).try_cast(table.types[name])
-        fits = F.length(value) <= lengths[name] if name in lengths else value.isNotNull()
+        size = F.length(value) if table.types[name] == TEXT else value
+        fits = size.between(*limits[name]) if name in limits else value.isNotNull()
         refusal = F.raise_error(F.lit(f"a value does not fit {table.name}.{name}"))
         return F.when(F.isnull(name) | fits, value).otherwise(refusal)
 
-    in_doubt = [name for name, declared in table.types.items() if given[name] != declared or name in lengths]
+    in_doubt = [name for name, declared in table.types.items() if given[name] != declared or name in limits]
     return rows.selectExpr(*table.columns).withColumns({name: checked(name) for name in in_doubt})

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from obsmart.functions.localtime import epoch_to_utc
 from obsmart.model import ARRIVAL, CITIES, CONDITIONS, FIELDS, HISTORY, Table
 from obsmart.operators.keys import assign_surrogate_keys
-from obsmart.operators.relational import first_per_key, upsert, without_stored
+from obsmart.operators.relational import first_per_key, upsert, within_range_of, without_stored
 
 _STAGED_AS = {f.core_column: f.column for f in FIELDS if f.core_column}
 _UTC_TWINS = {name: name.replace("_utc", "_unix") for name in HISTORY.columns if name.endswith("_utc")}
@@ -63,12 +63,21 @@ def is_identified() -> Column:
     return F.isnotnull("city_id") & F.isnotnull("dt")
 
 
+def unidentified_rows(staged: DataFrame) -> DataFrame:
+    """The staged rows that are no reading of anything, with the `reason`: `no_city`, or else `no_time`."""
+    return staged.where(~is_identified()).withColumn("reason", F.when(F.isnull("city_id"), "no_city").otherwise("no_time"))
+
+
 def new_observations(staged: DataFrame, history: DataFrame) -> DataFrame:
-    """One row for each identified reading that the history lacks. Stored ones are never corrected."""
+    """One row for each reading that the history lacks. Stored ones are never corrected.
+
+    Every other staged row is a repeat or one of the `unidentified_rows`.
+    """
     readings = with_core_names(staged.where(is_identified()), _READING, *ARRIVAL)
     values = [F.desc(name) for name in _READING if name not in HISTORY.natural_key]
     first_copies = first_per_key(readings, HISTORY.natural_key, [*ARRIVAL, *values])
-    return _with_utc_times(without_stored(first_copies, history, HISTORY.natural_key))
+    of_the_same_times = within_range_of(history, readings, "datetime_unix")
+    return _with_utc_times(without_stored(first_copies, of_the_same_times, HISTORY.natural_key))
 
 
 def load_observations(staged: DataFrame, history: DataFrame, key_block: int) -> DataFrame:

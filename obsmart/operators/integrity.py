@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsmart.model import Table
+from obsmart.operators.relational import within_range_of
 
 
 class IntegrityError(Exception):
@@ -32,6 +33,18 @@ def require_none(violations: DataFrame, rule: str) -> None:
         raise IntegrityError(f"{rule}: {example.asDict()}")
 
 
+def require_keys(new_rows: DataFrame, table: Table, read: Callable[[Table], DataFrame]) -> None:
+    """Raise `IntegrityError` if adding `new_rows` to a table would break its primary or a foreign key."""
+    key = table.primary_key
+    new_keys = new_rows.select(key)
+    taken = within_range_of(read(table), new_keys, key).select(key).join(new_keys, key, "left_semi")
+    violations = {f"a {key} of its own": check_primary_key(new_keys.union(taken), [key])}
+    for parent in table.parents:
+        violations[f"a parent in {parent.name}"] = check_foreign_key(new_rows, read(parent), parent.primary_key)
+    described = [rows.toDF("key", "row_count").withColumn("needs", F.lit(rule)) for rule, rows in violations.items()]
+    require_none(reduce(DataFrame.unionByName, described), f"each row must keep the keys of {table.name}")
+
+
 def audit_keys(read: Callable[[Table], DataFrame], tables: Iterable[Table]) -> DataFrame:
     """One row for each primary and natural key: how many rows lack it, and how often it repeats."""
 

@@ -26,6 +26,15 @@ def without_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> D
     return rows.join(stored.select(*keys).distinct(), list(keys), "left_anti").select(rows.columns)
 
 
+def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The stored rows whose whole number `column` lies between the least and the greatest of a batch.
+
+    The bounds are read at once and become literals, so a scan skips all files and row groups outside them.
+    """
+    least, greatest = batch.agg(F.min(column), F.max(column)).first()
+    return stored.where(F.col(column).between(F.lit(least), F.lit(greatest)))
+
+
 def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """`target` after a merge with `source`, and the `action` taken on each row.
 

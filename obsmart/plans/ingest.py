@@ -6,13 +6,14 @@ Each job can be run again after a failure at any point, and then changes nothing
 from __future__ import annotations
 
 import logging
+from datetime import date
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsmart.functions.localtime import epoch_date, local_date, wall_clock
-from obsmart.model import ARRIVAL, CITIES, CONDITIONS, HISTORY, QUARANTINE, RESPONSES, STAGING
+from obsmart.model import ARRIVAL, CITIES, CONDITIONS, HISTORY, QUARANTINE, RESPONSES, STAGING, UNLOADED
 from obsmart.operators import core
 from obsmart.operators.coercion import coerce_types
 from obsmart.operators.integrity import check_primary_key, require_none
@@ -40,10 +41,10 @@ class MalformedBatch(Exception):
     """A batch was refused because of a malformed answer. Staging is as it was."""
 
 
-def load_answers(warehouse: Warehouse, responses: DataFrame, on_error: OnError = "fail") -> None:
+def load_answers(warehouse: Warehouse, responses: DataFrame, on_error: OnError = "fail", strict: bool = False) -> None:
     """The whole hourly load: a batch of raw answers through staging into the core."""
-    ingest_batch(warehouse, responses, on_error)
-    load_core(warehouse)
+    if ingest_batch(warehouse, responses, on_error):
+        load_core(warehouse, strict)
 
 
 def stage_overwrite(warehouse: Warehouse, batch: DataFrame) -> None:
@@ -52,12 +53,12 @@ def stage_overwrite(warehouse: Warehouse, batch: DataFrame) -> None:
     warehouse.replace(STAGING, coerce_types(batch.withColumns(unrecorded), STAGING))
 
 
-def ingest_batch(warehouse: Warehouse, responses: DataFrame, on_error: OnError = "fail") -> None:
-    """Make a batch of raw answers the whole of staging.
+def ingest_batch(warehouse: Warehouse, responses: DataFrame, on_error: OnError = "fail") -> bool:
+    """Make a batch of raw answers the whole of staging, and say whether staging was replaced.
 
     With `fail`, one malformed answer raises `MalformedBatch`. Otherwise the malformed answers go
     to the quarantine table; `quarantine` then stages all others, and `skip_poll` only the polls
-    that had no malformed answer.
+    that had no malformed answer. If there is no such poll, staging stays as it was.
     """
     if on_error not in get_args(OnError):
         raise ValueError(f"on_error must be one of {get_args(OnError)}, not {on_error!r}")
@@ -67,7 +68,10 @@ def ingest_batch(warehouse: Warehouse, responses: DataFrame, on_error: OnError =
         elif fault := decoded.where("not well_formed").select("response_id", "q", "reason", "bad_columns").first():
             raise MalformedBatch(f"malformed answer: {fault.asDict()}")
         accepted = clean_polls(decoded) if on_error == "skip_poll" else decoded
+        if on_error == "skip_poll" and accepted.isEmpty():
+            return False
         warehouse.replace(STAGING, flatten_observations(accepted))
+        return True
 
 
 def quarantine(warehouse: Warehouse, responses: DataFrame) -> None:
@@ -92,15 +96,18 @@ def stage_polls(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
 def load_core(warehouse: Warehouse, strict: bool = False) -> None:
     """Merge the staged cities and conditions into the core, then append the new readings.
 
-    Rows without a city or a time stay behind in staging, with a warning. With `strict` they raise
-    `IntegrityError` before anything is written, as do a repeated city and a condition with two
-    wordings, none of which a single clean poll has.
+    Rows without a city or a time go to the rejects table. With `strict` they raise `IntegrityError`
+    before anything is written, as do a city that one poll repeats and a condition that it words in two
+    ways; and the new readings' primary and foreign keys are checked before they are appended.
     """
     staged = warehouse.read(STAGING)
     if strict:
-        require_none(check_primary_key(staged, ["city_id"]), "each staged row must have a city of its own")
-        conditions = check_primary_key(core.distinct_conditions(staged), [CONDITIONS.primary_key])
-        require_none(conditions, "each staged condition must have an id and one wording")
+        # A flat batch, whose poll is unknown, counts as one poll.
+        polled = staged.withColumn("poll", F.struct("polled_at"))
+        require_none(check_primary_key(polled, ["poll", "city_id"]), "each row of a poll must have a city of its own")
+        wordings = core.with_core_names(polled, CONDITIONS.columns, "poll").distinct()
+        conditions = check_primary_key(wordings, ["poll", CONDITIONS.primary_key])
+        require_none(conditions, "each condition of a poll must have an id and one wording")
         require_none(staged.where("dt is null").select("city_id"), "each staged row must have a time")
 
     warehouse.replace_all(
@@ -114,10 +121,11 @@ def load_core(warehouse: Warehouse, strict: bool = False) -> None:
     day = F.when(core.is_identified(), epoch_date(F.col("dt")))
     rows_per_day = dict(staged.groupBy(day).count().collect())
     if unidentified := rows_per_day.pop(None, 0):
-        _log.warning("%d staged rows lack a city or a time and were not loaded", unidentified)
+        _log.warning("%d staged rows lack a city or a time and go to %s", unidentified, UNLOADED.name)
+        _reject(warehouse, core.unidentified_rows(staged))
     history = warehouse.read(HISTORY, days=rows_per_day.keys())
     readings = core.load_observations(staged, history, warehouse.reserve_key_block(HISTORY))
-    warehouse.append(HISTORY, readings, many_days=len(rows_per_day) > _USUAL_DAYS)
+    warehouse.append(HISTORY, readings, many_days=len(rows_per_day) > _USUAL_DAYS, check_keys=strict)
 
 
 def audit_landed_lines(spark: SparkSession, landing: str, audit: str) -> DataFrame:
@@ -155,6 +163,14 @@ def _without_good_payloads(decoded: DataFrame) -> DataFrame:
 
 
 def _set_aside(warehouse: Warehouse, rejected: DataFrame, batch: DataFrame) -> None:
-    poll_dates = batch.agg(F.collect_set(local_date(F.col("polled_at")))).first()[0]
-    stored = warehouse.read(QUARANTINE, days=poll_dates)
-    warehouse.append(QUARANTINE, without_stored(rejected, stored, [QUARANTINE.primary_key]))
+    poll_dates = _poll_dates(batch)
+    new = without_stored(rejected, warehouse.read(QUARANTINE, days=poll_dates), [QUARANTINE.primary_key])
+    warehouse.append(QUARANTINE, new, many_days=len(poll_dates) > 1)
+
+
+def _reject(warehouse: Warehouse, rows: DataFrame) -> None:
+    warehouse.append(UNLOADED, rows.exceptAll(warehouse.read(UNLOADED, days=_poll_dates(rows))), many_days=True)
+
+
+def _poll_dates(rows: DataFrame) -> list[date]:
+    return rows.agg(F.collect_set(local_date(F.col("polled_at")))).first()[0]

@@ -14,8 +14,8 @@ from obsmart.sources.warehouse import Warehouse
 
 
 def stage_flat_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging after the waiting flat batch has replaced what it held."""
-    warehouse = Warehouse.scratch(spark, seed=data_dir)
+    """The staging table of a new warehouse, once the waiting flat batch has been checked and written to it."""
+    warehouse = Warehouse.scratch(spark)
     ingest.stage_overwrite(warehouse, scan_table(spark, data_dir, STAGING))
     return warehouse.read(STAGING).select(*STAGING_COLUMNS)
 

@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from obsmart.functions.localtime import epoch_date, epoch_seconds, local_date, wall_clock
 from obsmart.model import BIGINT, DATE, WAREHOUSE_TABLES, Table
 from obsmart.operators.coercion import coerce_types
+from obsmart.operators.integrity import require_keys
 from obsmart.operators.keys import first_free_block
 from obsmart.sources import files
 from obsmart.sources.exports import export_path, scan_table
-from obsmart.sources.scratch import new_folder
+from obsmart.sources.scratch import materialize, new_folder
 
 _COMPLETE = "_COMPLETE"
 _KEY_BLOCKS = "_key_blocks"
@@ -93,14 +94,20 @@ class Warehouse:
         for folder in folders.values():
             files.create_file(self.spark, f"{folder}/{_COMPLETE}")
 
-    def append(self, table: Table, rows: DataFrame, many_days: bool = False) -> None:
+    def append(self, table: Table, rows: DataFrame, many_days: bool = False, check_keys: bool = False) -> None:
         """Add `rows` to a dated table, each in the folder of its day.
 
         Every task writes a file for each day that it holds. Rows of `many_days` are first gathered
         by day, which costs a shuffle and avoids a flood of small files.
+
+        With `check_keys`, rows that would break the primary or a foreign key raise `IntegrityError`,
+        and none is added.
         """
         if not table.dated_by:
             raise ValueError(f"{table.name} is only ever replaced")
+        if check_keys:
+            rows = materialize(rows, f"new-{table.name}")
+            require_keys(rows, table, self.read)
         files.appender(_as_stored(table, rows, many_days)).partitionBy("day").parquet(self.location(table))
 
     def reserve_key_block(self, table: Table) -> int:
@@ -179,8 +186,8 @@ def day_of(table: Table) -> Column:
 
 
 def _as_stored(table: Table, rows: DataFrame, many_days: bool) -> DataFrame:
-    # Text lengths are checked where text enters staging, not again on every move.
-    rows = coerce_types(rows, table, lengths={})
+    # Limits are checked where values enter staging, not again on every move.
+    rows = coerce_types(rows, table, limits={})
     if not table.dated_by:
         return rows
     dated = rows.withColumn("day", day_of(table))
