@@ -18,7 +18,7 @@ from obsmart.functions.bands import BANDS, Band, closing_epoch, publish_hour, se
 from obsmart.functions.measures import daily_means, daily_sun_times
 from obsmart.model import DAILY, DIM_CITY, DIM_CONDITION, FACT
 from obsmart.operators.keys import assign_surrogate_keys
-from obsmart.operators.relational import join_dimension, upsert, without_stored
+from obsmart.operators.relational import join_dimension, upsert, within_range_of, without_stored
 
 _LOCAL_TWINS = {name: name.replace("_local", "_unix") for name in FACT.columns if name.endswith("_local")}
 
@@ -46,7 +46,7 @@ def upsert_dim_condition(dim_condition: DataFrame, conditions: DataFrame) -> Dat
 def publish_windows(cities: DataFrame, as_of: datetime, bands: Sequence[Band] = BANDS) -> DataFrame:
     """Each city's zone, the run that serves it, and its clock and previous local day at `as_of`."""
     hours = F.col("utc_offset")
-    start, end = _previous_local_day(as_of)
+    start, end = _previous_local_day(as_of, hours)
     return with_offset_hours(cities).select(
         "city_id",
         "utc_offset",
@@ -66,13 +66,13 @@ def filter_offset_band(rows: DataFrame, as_of: datetime, bands: Sequence[Band] =
 
 def filter_previous_local_day(rows: DataFrame, as_of: datetime) -> DataFrame:
     """The rows whose `datetime_local` lies in the day before `as_of`, at their own `utc_offset`."""
-    start, end = _previous_local_day(as_of)
+    start, end = _previous_local_day(as_of, F.col("utc_offset"))
     return rows.where((F.col("datetime_local") >= start) & (F.col("datetime_local") < end))
 
 
 def filter_since_previous_local_day(rows: DataFrame, as_of: datetime, column: str = "datetime_local") -> DataFrame:
     """The rows whose local time or date is in the day before `as_of` or later."""
-    start, _ = _previous_local_day(as_of)
+    start, _ = _previous_local_day(as_of, F.col("utc_offset"))
     return rows.where(F.col(column).cast("timestamp_ntz") >= start)
 
 
@@ -82,9 +82,9 @@ def join_city_timezone(readings: DataFrame, cities: DataFrame) -> DataFrame:
     return with_offset_hours(join_dimension(readings, zones, "city_id", spread_by="weather_id"))
 
 
-def join_city_offset(rows: DataFrame, dim_city: DataFrame, spread_by: str = "weather_id") -> DataFrame:
-    """The mart rows of known cities, with the city's `utc_offset`."""
-    return join_dimension(rows, dim_city.select("city_id", "utc_offset"), "city_id", spread_by)
+def join_city_offset(fact: DataFrame, dim_city: DataFrame) -> DataFrame:
+    """The published readings of known cities, with the city's `utc_offset`."""
+    return join_dimension(fact, dim_city.select("city_id", "utc_offset"), "city_id", spread_by=FACT.primary_key)
 
 
 def localize_observations(readings: DataFrame) -> DataFrame:
@@ -93,19 +93,31 @@ def localize_observations(readings: DataFrame) -> DataFrame:
     return readings.withColumns({name: L.epoch_to_local(F.col(unix), offset) for name, unix in _LOCAL_TWINS.items()})
 
 
+def previous_day_readings(history: DataFrame, cities: DataFrame, as_of: datetime) -> DataFrame:
+    """The localized readings of the day before `as_of` in every city, whatever its offset."""
+    now = _epoch(as_of)
+    # The exact test needs each city's offset, so only these outer bounds can reach the scan.
+    candidates = history.where(F.col("datetime_unix").between(now - 2 * L.DAY - L.HOUR, now + L.HOUR))
+    return filter_previous_local_day(localize_observations(join_city_timezone(candidates, cities)), as_of)
+
+
+def facts_since_previous_day(fact: DataFrame, dim_city: DataFrame, as_of: datetime) -> DataFrame:
+    """The published readings from the start of each city's day before `as_of` on, with its `utc_offset`."""
+    westernmost = dim_city.agg(F.zeroifnull(F.min("utc_offset"))).first()[0]
+    earliest, _ = _previous_local_day(as_of, F.lit(westernmost))
+    recent = fact.where(F.col("datetime_local") >= earliest)
+    return filter_since_previous_local_day(join_city_offset(recent, dim_city), as_of)
+
+
 def due_readings(history: DataFrame, cities: DataFrame, as_of: datetime, bands: Sequence[Band] = BANDS) -> DataFrame:
     """The previous local day of every city that the run at `as_of` serves, as fact rows."""
     served = filter_offset_band(with_offset_hours(cities), as_of, bands)
-    # The exact test needs each city's offset, so only these outer bounds can reach the scan.
-    first, last = due_epochs(as_of, bands)
-    candidates = history.where(F.col("datetime_unix").between(first, last))
-    localized = localize_observations(join_city_timezone(candidates, served))
-    return filter_previous_local_day(localized, as_of).select(FACT.columns)
+    return previous_day_readings(_maybe_due(history, as_of, bands), served, as_of).select(FACT.columns)
 
 
 def due_epochs(as_of: datetime, bands: Sequence[Band] = BANDS) -> tuple[int, int]:
     """Inclusive bounds on the epochs that a run can publish; an empty range if it serves no band."""
-    now = (L.naive_utc(as_of) - L.EPOCH) // timedelta(seconds=1)
+    now = _epoch(as_of)
     day_ends = [now - (now + hours * L.HOUR) % L.DAY for hours in served_offsets(as_of, bands)]
     if not day_ends:
         return now, now - 1
@@ -129,8 +141,13 @@ def unpublished_observations(readings: DataFrame, fact: DataFrame) -> DataFrame:
 def publish_fact(
     history: DataFrame, cities: DataFrame, fact: DataFrame, as_of: datetime, bands: Sequence[Band] = BANDS
 ) -> DataFrame:
-    """The rows that the run at `as_of` appends to the fact table."""
-    return unpublished_observations(due_readings(history, cities, as_of, bands), fact)
+    """The rows that the run at `as_of` appends to the fact table.
+
+    A key counts as published under whatever date it stands. Each load has its own block of keys, so
+    the range of one day's keys lets the scan skip the files of the other days.
+    """
+    published = within_range_of(fact, _maybe_due(history, as_of, bands), FACT.primary_key)
+    return unpublished_observations(due_readings(history, cities, as_of, bands), published)
 
 
 def group_city_day(fact: DataFrame, *aggregates: Column) -> DataFrame:
@@ -165,7 +182,7 @@ def publish_daily(
     earliest = min(served_dates(as_of, bands), default=L.naive_utc(as_of).date())
     recent = fact.where(F.col("datetime_local") >= L.wall_clock(datetime.combine(earliest, time())))
     served = filter_offset_band(dim_city, as_of, bands)
-    days = join_city_offset(summarize_days(recent), served, spread_by="date_local")
+    days = summarize_days(recent).join(served, "city_id")
     due = filter_since_previous_local_day(days, as_of, "date_local").select(DAILY.attributes)
     return unsummarized_days(due, daily.where(F.col("date_local") >= earliest))
 
@@ -174,7 +191,7 @@ def overdue_days(
     fact: DataFrame, dim_city: DataFrame, daily: DataFrame, as_of: datetime, bands: Sequence[Band] = BANDS
 ) -> DataFrame:
     """Every unsummarized day that had its run at or before `as_of`, still without keys."""
-    days = join_city_offset(summarize_days(fact), dim_city, spread_by="date_local")
+    days = summarize_days(fact).join(dim_city, "city_id")
     closed = days.where(_has_closed(F.col("date_local"), as_of, bands))
     return unsummarized_days(closed.select(DAILY.attributes), daily)
 
@@ -183,6 +200,14 @@ def _has_closed(day: Column, as_of: datetime, bands: Sequence[Band]) -> Column:
     return closing_epoch(day, F.col("utc_offset"), bands) <= L.epoch_seconds(L.wall_clock(as_of))
 
 
-def _previous_local_day(as_of: datetime) -> tuple[Column, Column]:
-    end = L.local_midnight(L.local_now(as_of, F.col("utc_offset")))
+def _maybe_due(history: DataFrame, as_of: datetime, bands: Sequence[Band]) -> DataFrame:
+    return history.where(F.col("datetime_unix").between(*due_epochs(as_of, bands)))
+
+
+def _epoch(moment: datetime) -> int:
+    return (L.naive_utc(moment) - L.EPOCH) // timedelta(seconds=1)
+
+
+def _previous_local_day(as_of: datetime, hours: Column) -> tuple[Column, Column]:
+    end = L.local_midnight(L.local_now(as_of, hours))
     return L.previous_day(end), end

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from obsmart.functions.measures import exact_mean
 from obsmart.model import DAILY, DECIMAL
 from obsmart.operators.marts import group_city_day
-from obsmart.operators.relational import join_dimension, sharded_join
+from obsmart.operators.relational import sharded_join
 from obsmart.sources.scratch import materialize
 
 # Wind directions are added up as whole millionths of unit vectors, so row order cannot matter.
@@ -46,8 +46,7 @@ def daily_temperatures(daily: DataFrame) -> DataFrame:
 
 def country_days(daily: DataFrame, dim_city: DataFrame) -> DataFrame:
     """Each country's mean, coldest and warmest city temperature per date. Unknown cities have no country."""
-    countries = dim_city.select("city_id", "country_code")
-    days = join_dimension(daily_temperatures(daily), countries, "city_id", spread_by="date_local", how="left")
+    days = daily_temperatures(daily).join(dim_city, "city_id", "left")
     return days.groupBy("country_code", "date_local").agg(
         F.count("*").alias("cities"),
         exact_mean("temperature_daily").alias("mean_temperature"),

@@ -18,13 +18,11 @@ from obsmart.functions.bands import BANDS, Band, served_dates
 from obsmart.functions.localtime import local_date, naive_utc
 from obsmart.model import CITIES, CONDITIONS, DAILY, DIM_CITY, DIM_CONDITION, FACT, HISTORY
 from obsmart.operators import marts
-from obsmart.operators.integrity import check_foreign_key, require_none
+from obsmart.operators.relational import within_range_of
 from obsmart.sources.warehouse import Warehouse
 
-# A reading's UTC date is at most a day from its local date. After a change of offset, a reading
-# may already be published under a local date up to two days from its present one.
+# A reading's UTC date is at most a day from its local date.
 _UTC_SLACK_DAYS = 1
-_OFFSET_CHANGE_SLACK_DAYS = 2
 
 _log = logging.getLogger(__name__)
 
@@ -40,20 +38,12 @@ def refresh_dimensions(warehouse: Warehouse) -> None:
     )
 
 
-def publish_marts(
-    warehouse: Warehouse,
-    as_of: datetime,
-    bands: Sequence[Band] = BANDS,
-    strict: bool = False,
-    check_all_days: bool = False,
-) -> None:
+def publish_marts(warehouse: Warehouse, as_of: datetime, bands: Sequence[Band] = BANDS, strict: bool = False) -> None:
     """Do the run of the UTC time `as_of`: dimensions, then its band's readings and daily rows.
 
-    At an hour without a band only the dimensions change. With `strict`, a reading whose condition
-    the marts lack raises `IntegrityError` before any fact is written.
-
-    Only the days around the published one are read, since that is where a run puts a reading. If
-    facts from elsewhere may be misdated, `check_all_days` looks for their keys in the whole table.
+    At an hour without a band only the dimensions change. With `strict`, rows that would break a
+    primary or foreign key, such as a reading whose condition the marts lack, raise `IntegrityError`
+    before their table changes.
     """
     refresh_dimensions(warehouse)
     dates = served_dates(as_of, bands)
@@ -62,17 +52,12 @@ def publish_marts(
         return
 
     history = warehouse.read(HISTORY, _days(dates[0], dates[-1], _UTC_SLACK_DAYS))
-    nearby_days = _days(dates[0], dates[-1], _OFFSET_CHANGE_SLACK_DAYS)
-    published = warehouse.read(FACT, None if check_all_days else nearby_days)
-    readings = marts.publish_fact(history, warehouse.read(CITIES), published, as_of, bands)
-    if strict:
-        unknown = check_foreign_key(readings, warehouse.read(DIM_CONDITION), DIM_CONDITION.primary_key)
-        require_none(unknown, "each published reading must have a known condition")
-    warehouse.append(FACT, readings)
+    readings = marts.publish_fact(history, warehouse.read(CITIES), warehouse.read(FACT), as_of, bands)
+    warehouse.append(FACT, readings, check_keys=strict)
 
     fact, daily = warehouse.read_since(FACT, dates[0]), warehouse.read_since(DAILY, dates[0])
     summaries = marts.publish_daily(fact, warehouse.read(DIM_CITY), daily, as_of, bands)
-    warehouse.append(DAILY, marts.with_daily_keys(summaries, warehouse.reserve_key_block(DAILY)))
+    warehouse.append(DAILY, marts.with_daily_keys(summaries, warehouse.reserve_key_block(DAILY)), check_keys=strict)
 
 
 def catch_up_marts(
@@ -92,7 +77,7 @@ def catch_up_marts(
 
     history = warehouse.read(HISTORY, days(_UTC_SLACK_DAYS))
     overdue = from_since(marts.overdue_readings(history, warehouse.read(CITIES), as_of, bands))
-    published = warehouse.read(FACT, days(_OFFSET_CHANGE_SLACK_DAYS))
+    published = within_range_of(warehouse.read(FACT), history, FACT.primary_key)
     warehouse.append(FACT, marts.unpublished_observations(overdue, published), many_days=True)
 
     fact, daily = from_since(warehouse.read(FACT, days(0))), warehouse.read(DAILY, days(0))

@@ -11,12 +11,12 @@ from obsmart.functions import measures
 from obsmart.model import CITIES, CONDITIONS, DAILY, DIM_CITY, DIM_CONDITION, FACT, HISTORY, Table
 from obsmart.operators import marts
 from obsmart.operators.keys import assign_surrogate_keys, first_free_block
-from obsmart.operators.relational import join_dimension
 from obsmart.plans.publish import catch_up_marts, publish_marts
 from obsmart.queries import AS_OF
 from obsmart.queries import fragments as sql
 from obsmart.queries.core import MERGED_CONDITIONS_SQL, merged_conditions
 from obsmart.sources.exports import scan_table
+from obsmart.sources.scratch import materialize
 from obsmart.sources.warehouse import Warehouse
 
 _YESTERDAY_SQL = f"({sql.local_today('utc_offset')} - 1)"
@@ -30,8 +30,7 @@ def yesterday_conditions(spark: SparkSession, data_dir: str, as_of: datetime = A
     cities = scan_table(spark, data_dir, CITIES)
     readings = marts.due_readings(scan_table(spark, data_dir, HISTORY), cities, as_of)
     days = marts.summarize_days(readings, F.count("*").alias("readings"))
-    named = join_dimension(days, cities.select("city_id", "city_name"), "city_id", spread_by="date_local")
-    return named.select("city_id", "city_name", *days.columns[1:])
+    return days.join(cities, "city_id").select("city_id", "city_name", *days.columns[1:])
 
 
 YESTERDAY_CONDITIONS_SQL = f"""
@@ -102,7 +101,8 @@ SERVED_READINGS_SQL = f"{LOCAL_READINGS_SQL} where utc_offset {sql.SERVED_OFFSET
 
 def yesterday_readings(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The readings of each city's previous local day, in every time zone."""
-    return marts.filter_previous_local_day(local_readings(spark, data_dir), as_of)
+    history, cities = scan_table(spark, data_dir, HISTORY), scan_table(spark, data_dir, CITIES)
+    return marts.previous_day_readings(history, cities, as_of).select(*FACT.columns, "utc_offset")
 
 
 YESTERDAY_READINGS_SQL = f"{LOCAL_READINGS_SQL} where datetime_local::date = {_YESTERDAY_SQL}"
@@ -140,7 +140,8 @@ FACTS_WITH_OFFSETS_SQL = """
 
 def facts_since_yesterday(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The published readings from the start of each city's previous local day on."""
-    return marts.filter_since_previous_local_day(facts_with_offsets(spark, data_dir), as_of)
+    fact, dim_city = scan_table(spark, data_dir, FACT), scan_table(spark, data_dir, DIM_CITY)
+    return marts.facts_since_previous_day(fact, dim_city, as_of)
 
 
 FACTS_SINCE_YESTERDAY_SQL = f"{FACTS_WITH_OFFSETS_SQL} where datetime_local::date >= {_YESTERDAY_SQL}"
@@ -220,7 +221,7 @@ NEW_DAILY_ROWS_SQL = _new_daily_rows_sql("cdm_fact_weather", "cdm_dim_city", _DA
 def published_marts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Do the run at `as_of`, and show the whole daily table with each day's published `readings`."""
     warehouse = Warehouse.scratch(spark, seed=data_dir)
-    publish_marts(warehouse, as_of, check_all_days=True)
+    publish_marts(warehouse, as_of)
     return _days_with_readings(warehouse)
 
 
@@ -257,6 +258,7 @@ CAUGHT_UP_MARTS_SQL = _marts_after_sql(
 
 
 def _store_merge(warehouse: Warehouse, table: Table, merged: DataFrame) -> DataFrame:
+    merged = materialize(merged, "merge")
     warehouse.replace(table, merged)
     return warehouse.read(table).join(merged.select(table.primary_key, "action"), table.primary_key)
 
