@@ -10,6 +10,7 @@ from obsmart.operators.census import field_census
 from obsmart.queries import fragments as sql
 from obsmart.queries.answers import decoded_answers
 from obsmart.sources import files
+from obsmart.sources.batches import add_batch
 from obsmart.sources.exports import scan_table
 from obsmart.sources.scratch import new_folder
 
@@ -29,16 +30,18 @@ PAYLOAD_FIELD_CENSUS_SQL = rf"""
 """
 
 
-def approx_distinct_readings(spark: SparkSession, data_dir: str, sketch_table: str | None = None) -> DataFrame:
+def approx_distinct_readings(
+    spark: SparkSession, data_dir: str, sketch_table: str | None = None, batch_id: str | None = None
+) -> DataFrame:
     """About how many different readings and cities each date's polls brought, and readings so far.
 
     One pass adds a sketch per date to `sketch_table`, a new folder by default. The estimates come
-    from that table alone, so they take in earlier exports without reading their answers again.
+    from that table alone, so they take in earlier exports without reading their answers again. An
+    export is added only once under its `batch_id`, which defaults to its location.
     """
     sketch_table = sketch_table or new_folder(spark, "daily-sketches")
     daily = sketches.daily_sketches(decoded_answers(spark, data_dir))
-    files.appender(daily).parquet(sketch_table)
-    return sketches.distinct_estimates(spark.read.schema(daily.schema).parquet(sketch_table))
+    return sketches.distinct_estimates(add_batch(daily, sketch_table, batch_id or files.qualified(spark, data_dir)))
 
 
 # The counts that `approx_distinct_readings` estimates.

@@ -12,13 +12,17 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def land_lines(responses: DataFrame, folder: str) -> None:
-    """Add each distinct answer that has a body. Line breaks inside a payload become spaces."""
-    bodies = responses.where("payload != ''").select("response_id", "polled_at", "payload").distinct()
+    """Add each distinct answer that has a body. Line breaks inside a payload become spaces.
+
+    The one shuffle both brings copies together and gives each task a range of one date's answers, so
+    there are about as many files as tasks and dates added up.
+    """
+    dated = responses.select(local_date(F.col("polled_at")).alias("poll_date"), "response_id", "payload")
+    bodies = dated.where("payload != ''").repartitionByRange("poll_date", "response_id").distinct()
     line = F.replace(F.replace("payload", F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
     # Readers drop a byte order mark that opens a file. A space keeps it, wherever the line lands.
     line = F.when(F.col("payload").startswith(_BYTE_ORDER_MARK), F.concat(F.lit(" "), line)).otherwise(line)
-    lines = bodies.select(local_date(F.col("polled_at")).alias("poll_date"), line.alias("value"))
-    files.appender(lines).partitionBy("poll_date").text(folder)
+    files.appender(bodies.select("poll_date", line.alias("value"))).partitionBy("poll_date").text(folder)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -119,11 +119,11 @@ def test_busy_names_stand_out_from_a_long_tail(spark):
         assert abs(row.rows_estimate - true_counts[q]) <= 3000
 
 
-def test_estimates_pass_over_malformed_answers_and_build_on_stored_sketches(spark, tmp_path):
+def test_estimates_pass_over_malformed_answers_and_take_each_export_once(spark, tmp_path):
     first = [answer(1, payload(id=1, dt=11)), answer(2, payload(id=11, dt=1)), answer(3, payload(id=5, name=None))] * 2
     second = [answer(4, payload(id=1, dt=11), hour(24)), answer(5, payload(id=1, dt=2), hour(24))]
     second.append(answer(6, None, hour(48)))
-    for number, rows in enumerate([first, second]):
+    for number, rows in [(0, first), (1, second), (0, first)]:
         data_dir = export(tmp_path / f"export-{number}", RESPONSES, rows)
         estimates = monitoring.approx_distinct_readings(spark, data_dir, str(tmp_path / "sketches"))
     assert bag(estimates) == Counter([(date(2025, 6, 1), 4, 2, 2, 2), (date(2025, 6, 2), 2, 2, 1, 3)])

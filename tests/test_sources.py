@@ -88,6 +88,14 @@ def test_each_distinct_body_lands_as_one_line(spark, tmp_path):
     )
 
 
+def test_the_number_of_landed_files_is_not_tasks_times_dates(spark, tmp_path, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = [answer(n, "{}", f"2025-06-0{1 + n % 7} 12:30") for n in range(700)]
+    land_lines(frame(spark, RESPONSES, rows * 2).repartition(16), str(tmp_path))
+    assert read_lines(spark, str(tmp_path)).count() == 700
+    assert len(list(tmp_path.glob("*/part-*"))) < 7 + 8
+
+
 def test_the_audit_counts_every_line_and_keeps_the_corrupt_ones(spark, tmp_path):
     # The corrupt lines are made up for the test.
     corrupt = ["<html>", payload(dt="soon")]
