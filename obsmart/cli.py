@@ -3,29 +3,31 @@
 from __future__ import annotations
 
 import os
+import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 from functools import partial
 from typing import get_args
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from obsmart.model import CORE_TABLES, MART_TABLES, WAREHOUSE_TABLES
 from obsmart.operators.integrity import audit_keys, audit_parents
 from obsmart.plans.ingest import OnError
 from obsmart.plans.publish import catch_up_marts, publish_marts
-from obsmart.plans.transfer import import_tables, inventory
+from obsmart.plans.transfer import deliver_marts, import_tables, inventory
 from obsmart.session import get_session
 from obsmart.sources.exports import scan_table
-from obsmart.sources.jdbc import read_jdbc, write_jdbc
+from obsmart.sources.jdbc import read_jdbc
 from obsmart.sources.scratch import cached
 from obsmart.sources.service import fetch_payloads, http_service
 from obsmart.sources.warehouse import Warehouse
+from obsmart.streaming import feed as feeds
 from obsmart.streaming.daily import daily_summaries
-from obsmart.streaming.feed import append_to_table, read_feed
 from obsmart.streaming.health import failure_rates
-from obsmart.streaming.ingest import stream_into_core
+from obsmart.streaming.ingest import into_core
 
 # Secrets come from the environment, because command lines show in process lists.
 ACCESS_KEY_VARIABLE = "OBSMART_ACCESS_KEY"
@@ -57,8 +59,8 @@ def poll(spark: SparkSession, args: Namespace) -> None:
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load the polls that have landed since the last run into staging and the core."""
-    feed, warehouse = read_feed(spark, args.feed), Warehouse(spark, args.warehouse)
-    stream_into_core(feed, warehouse, args.checkpoint, args.on_error, args.every).awaitTermination()
+    warehouse = Warehouse(spark, args.warehouse)
+    _follow(spark, args, partial(into_core, warehouse=warehouse, on_error=args.on_error, strict=args.strict))
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -73,8 +75,11 @@ def catch_up(spark: SparkSession, args: Namespace) -> None:
 
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Append daily summaries or failure rates, computed from the feed, to a Parquet folder."""
-    results = _WATCHES[args.what](read_feed(spark, args.feed))
-    append_to_table(results, args.output, args.checkpoint, args.every).awaitTermination()
+
+    def job(responses: DataFrame) -> DataStreamWriter:
+        return feeds.into_table(_WATCHES[args.what](responses, lateness=args.lateness), args.output)
+
+    _follow(spark, args, job)
 
 
 def audit(spark: SparkSession, args: Namespace) -> None:
@@ -97,10 +102,8 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 
 
 def deliver(spark: SparkSession, args: Namespace) -> None:
-    """Copy the marts into a database."""
-    warehouse, url = Warehouse(spark, args.warehouse), _secret(JDBC_URL_VARIABLE)
-    for table in MART_TABLES:
-        write_jdbc(warehouse.read(table), url, table, "overwrite" if args.overwrite else "error")
+    """Copy the marts into a database, or add some local dates to an earlier delivery."""
+    deliver_marts(Warehouse(spark, args.warehouse), _secret(JDBC_URL_VARIABLE), args.dates, args.overwrite)
 
 
 def build_parser() -> ArgumentParser:
@@ -110,13 +113,14 @@ def build_parser() -> ArgumentParser:
     feed.add_argument("--feed", required=True, help="the folder in which polls land")
     stream = ArgumentParser(add_help=False, parents=[feed])
     stream.add_argument("--checkpoint", required=True, help="where this stream keeps its progress")
-    stream.add_argument("--every", help="keep running and look for polls this often, such as '1 minute'")
+    stream.add_argument("--every", type=float, metavar="SECONDS", help="keep running and look for polls this often")
+    stream.add_argument("--batch-bytes", type=int, default=feeds.BATCH_BYTES, help="the most to take at a time")
     clock = ArgumentParser(add_help=False)
     clock.add_argument(
         "--as-of", type=datetime.fromisoformat, default=datetime.now(timezone.utc), help="UTC time (default: now)"
     )
 
-    parser = ArgumentParser(prog="obsmart", description="Poll, load and publish weather observations.")
+    parser = ArgumentParser(prog="obsmart", description="Poll, load and publish hourly observations.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable[[SparkSession, Namespace], None], *shared: ArgumentParser) -> ArgumentParser:
@@ -143,9 +147,10 @@ def build_parser() -> ArgumentParser:
         default="quarantine",
         help="leave out only a malformed answer (the default), leave out its whole poll, or stop",
     )
+    options.add_argument("--strict", action="store_true", help="refuse a poll that repeats a city or breaks a key")
 
     options = command(publish, warehouse, clock)
-    options.add_argument("--strict", action="store_true", help="refuse readings with an unknown condition")
+    options.add_argument("--strict", action="store_true", help="refuse rows that would break a key")
 
     options = command(catch_up, warehouse, clock)
     options.add_argument("--since", type=date.fromisoformat, help="the first local date (default: all)")
@@ -153,6 +158,7 @@ def build_parser() -> ArgumentParser:
     options = command(watch, stream)
     options.add_argument("what", choices=list(_WATCHES))
     options.add_argument("--output", required=True, help="the Parquet folder to append to")
+    options.add_argument("--lateness", default=feeds.LATENESS, help="how far a poll may trail the newest one")
 
     command(audit, warehouse)
 
@@ -161,7 +167,9 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--rows", type=int, default=50, help="how many rows to show")
 
     options = command(deliver, warehouse)
-    options.add_argument("--overwrite", action="store_true", help="replace the rows of tables that exist")
+    how = options.add_mutually_exclusive_group()
+    how.add_argument("--overwrite", action="store_true", help="replace the rows of tables that exist")
+    how.add_argument("--dates", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="add only these")
     return parser
 
 
@@ -170,6 +178,14 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     args.run(spark or get_session(), args)
 
 
+def _follow(spark: SparkSession, args: Namespace, job: feeds.Job) -> None:
+    while True:
+        feeds.catch_up(spark, args.feed, job, args.checkpoint, args.batch_bytes)
+        if args.every is None:
+            return
+        time.sleep(args.every)
+
+
 def _secret(variable: str) -> str:
     if not os.environ.get(variable):
         raise SystemExit(f"set the environment variable {variable}")

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from obsmart.functions.json_values import allow_repeated_keys
 from obsmart.functions.payload_values import exact_values, is_trusted, quick_parse, quick_values
-from obsmart.model import FIELDS, QUARANTINE, STAGING
-from obsmart.operators.relational import join_dimension
-from obsmart.operators.sizing import on_all_cores
+from obsmart.model import ARRIVAL, FIELDS, FIRST_ANSWERS, QUARANTINE, STAGING
+from obsmart.operators.relational import first_per_key, join_dimension
 
 _DECODED_COLUMNS = (
     *[f"cast(_answer.{f.column} as {f.type.simpleString()}) as {f.column}" for f in FIELDS],
@@ -38,8 +37,7 @@ def decode_payloads(responses: DataFrame) -> DataFrame:
     allow_repeated_keys(responses.sparkSession)
     parsed, values = _tiers()
     return (
-        on_all_cores(responses)
-        .withColumn("_parsed", parsed)
+        responses.withColumn("_parsed", parsed)
         .withColumn("_values", F.array(values))
         # Filters stop at a generator. Pushed further down, each would parse the payload again.
         .withColumn("_answer", F.explode_outer("_values"))
@@ -52,6 +50,11 @@ def flatten_observations(decoded: DataFrame) -> DataFrame:
     return decoded.where("well_formed").select(STAGING.columns).distinct()
 
 
+def first_answers(decoded: DataFrame) -> DataFrame:
+    """One staging row for each reading: that of the first well-formed answer for its city and time."""
+    return first_per_key(decoded.where("well_formed").select(STAGING.columns), FIRST_ANSWERS.natural_key, ARRIVAL)
+
+
 def rejected_answers(decoded: DataFrame) -> DataFrame:
     """Each distinct answer that cannot be staged, with its raw payload and what is wrong with it."""
     return decoded.where("not well_formed").select(QUARANTINE.columns).distinct()

@@ -4,10 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Input that is smaller than this for each core is done sooner where it lies than it is shuffled.
-_LEAST_BYTES_PER_CORE = 128 * 1024
-_BYTES_PER_STATE_PARTITION = 1024 * 1024
-
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of `rows`, which for stored tables comes from their files."""
@@ -28,26 +24,3 @@ def partitions_for(rows: DataFrame) -> int:
     # Spark gives a source of unknown size the greatest possible one.
     known = sum(size for size in sizes if size < spark._jconf.defaultSizeInBytes())
     return max(configured, known // spark._jconf.filesMaxPartitionBytes())
-
-
-def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out a scan that is too small for Spark to split over all cores, ahead of costly work.
-
-    Answers compress about twelvefold, so a file that Spark gives to one task can take seconds to
-    parse. Larger inputs and streams pass through untouched.
-    """
-    if rows.isStreaming:
-        return rows
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    too_few_splits = _LEAST_BYTES_PER_CORE <= estimated_bytes(rows) // cores < spark._jconf.filesOpenCostInBytes() // 2
-    return rows.repartition(cores) if too_few_splits else rows
-
-
-def state_partitions(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions, or fewer if streaming `rows` cannot fill them.
-
-    Spark never merges partitions of state, and each costs several checkpoint files in every batch.
-    """
-    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(configured, max(4, estimated_bytes(rows) // _BYTES_PER_STATE_PARTITION))

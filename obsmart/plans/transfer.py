@@ -1,8 +1,9 @@
-"""Moving whole tables into a warehouse, and taking stock of what it holds."""
+"""Moving whole tables into and out of a warehouse, and taking stock of what it holds."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 
 from obsmart.model import CORE_TABLES, MART_TABLES, Table
 from obsmart.operators.integrity import check_primary_key, require_none
+from obsmart.operators.relational import within_range_of, without_stored
+from obsmart.sources.jdbc import read_jdbc, write_jdbc
+from obsmart.sources.scratch import materialize
 from obsmart.sources.warehouse import Warehouse, day_of
 
 
@@ -33,6 +37,21 @@ def import_tables(
     warehouse.replace_all(sources)
 
 
+def deliver_marts(warehouse: Warehouse, url: str, dates: Sequence[date] | None = None, overwrite: bool = False) -> None:
+    """Copy the marts into a database, whose tables must be new unless they are to be overwritten.
+
+    With a first and a last local date in `dates`, an earlier delivery is brought up to date instead: the
+    dimensions are replaced, and the facts of those dates are added as far as the database lacks them.
+    """
+    for table in MART_TABLES:
+        if dates and table.dated_by:
+            rows = warehouse.read_since(table, dates[0]).where(day_of(table).between(*dates))
+            delivered = within_range_of(read_jdbc(warehouse.spark, url, table), rows, table.primary_key)
+            write_jdbc(materialize(without_stored(rows, delivered, [table.primary_key]), "delivery"), url, table)
+        else:
+            write_jdbc(warehouse.read(table), url, table, "overwrite" if dates or overwrite else "error")
+
+
 def inventory(read: Callable[[Table], DataFrame], tables: Iterable[Table]) -> DataFrame:
     """One row for each table: its `row_count` and, if it is dated, its `first_day` and `last_day`."""
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from obsmart.functions import json_values as J
 from obsmart.model import FIELDS, RESPONSES, STAGING_COLUMNS
 from obsmart.operators.payloads import decode_payloads, flatten_observations
-from obsmart.operators.sizing import on_all_cores
 from obsmart.queries import fragments as sql
 from obsmart.sources.exports import scan_table
 
@@ -129,7 +128,7 @@ PRECIPITATION_SQL = f"""
 def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
     J.allow_repeated_keys(spark)
     if_an_object = F.array_compact(F.array(J.parse_object(F.col("payload"))))
-    responses = on_all_cores(scan_table(spark, data_dir, RESPONSES))
+    responses = scan_table(spark, data_dir, RESPONSES)
     return responses.select("response_id", F.explode(if_an_object).alias("document"))
 
 

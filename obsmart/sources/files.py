@@ -21,6 +21,18 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(target))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under a path."""
+    system, target = _resolve(spark, path)
+    return system.getContentSummary(target).getLength()
+
+
+def move(spark: SparkSession, path: str, destination: str) -> None:
+    system, source = _resolve(spark, path)
+    if not system.rename(source, _resolve(spark, destination)[1]):
+        raise OSError(f"could not move {path} to {destination}")
+
+
 def create_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, target = _resolve(spark, path)

@@ -1,55 +1,41 @@
-"""Continuous ingestion from the feed."""
+"""Continuous ingestion from the feed.
+
+Repeats are found in the stored table, not in stream state. So a reading of any age is taken, and a
+batch that is delivered again after a crash adds nothing twice.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
-from obsmart.functions.localtime import wall_clock
-from obsmart.model import STAGING
-from obsmart.operators.payloads import decode_payloads
+from obsmart.model import FIRST_ANSWERS
+from obsmart.operators.payloads import decode_payloads, first_answers
+from obsmart.operators.relational import without_stored
 from obsmart.plans.ingest import OnError, load_answers
-from obsmart.sources.warehouse import Warehouse
-from obsmart.streaming.feed import END_OF_FEED, start, with_poll_clock
-
-# The copies of a reading are thinned out in this many tasks before the survivors meet in one.
-_SHARDS_PER_READING = 256
-
+from obsmart.sources.scratch import cached
+from obsmart.sources.warehouse import Warehouse, day_of
+from obsmart.streaming.feed import is_answer
 
-def stream_into_core(
-    responses: DataFrame,
-    warehouse: Warehouse,
-    checkpoint: str,
-    on_error: OnError = "quarantine",
-    every: str | None = None,
-) -> StreamingQuery:
-    """Start or resume passing each arriving batch through staging into the core.
 
-    Repeats are found in the stored history, not in stream state. So a reading of any age is taken,
-    and a batch that is delivered again after a crash adds nothing twice.
-
-    `skip_poll` goes by what a batch holds. To be sure of whole polls, run this after each poll has
-    landed rather than `every` so often.
-    """
+def into_core(
+    responses: DataFrame, warehouse: Warehouse, on_error: OnError = "quarantine", strict: bool = False
+) -> DataStreamWriter:
+    """Pass each arriving batch through staging into the core, as `load_answers` does."""
 
     def load(batch: DataFrame, _batch_id: int) -> None:
-        load_answers(warehouse, batch.where(F.col("polled_at") < wall_clock(END_OF_FEED)), on_error)
+        load_answers(warehouse, batch.where(is_answer()), on_error, strict)
+
+    return responses.writeStream.foreachBatch(load)
 
-    return start(responses.writeStream.foreachBatch(load), checkpoint, every)
 
+def into_first_answers(responses: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Append the first answer for each reading, with all its staging columns, and drop later repeats."""
 
-def distinct_readings(responses: DataFrame, memory: str = "7 days") -> DataFrame:
-    """Staging rows without the readings that later polls repeat, for consumers that keep no history.
+    def add(batch: DataFrame, _batch_id: int) -> None:
+        with cached(first_answers(decode_payloads(batch.where(is_answer())))) as firsts:
+            stored = warehouse.read(FIRST_ANSWERS, days=firsts.agg(F.collect_set(day_of(FIRST_ANSWERS))).first()[0])
+            warehouse.append(FIRST_ANSWERS, without_stored(firsts, stored, FIRST_ANSWERS.natural_key), many_days=True)
 
-    A reading is remembered for at least `memory` after the poll that first brought it, however old
-    it was then. Of copies within one micro-batch, any one may be passed on.
-    """
-    decoded = decode_payloads(with_poll_clock(responses, memory)).where("well_formed")
-    shard = F.pmod(F.xxhash64("response_id"), F.lit(_SHARDS_PER_READING))
-    return (
-        decoded.select(*STAGING.columns, "poll_time", shard.alias("shard"))
-        .dropDuplicatesWithinWatermark(["city_id", "dt", "shard"])
-        .dropDuplicatesWithinWatermark(["city_id", "dt"])
-        .select(STAGING.columns)
-    )
+    return responses.writeStream.foreachBatch(add)

@@ -24,11 +24,13 @@ def test_poll_ingest_publish_query_and_deliver(spark, tmp_path, monkeypatch, cap
 
     run("init", *warehouse)
     run("poll", *feed, "--url", "https://weather.invalid", "--locations", names, "--as-of", "2025-06-01T12:30")
-    run("ingest", *warehouse, *feed, "--checkpoint", tmp_path / "checkpoint")
+    run("ingest", *warehouse, *feed, "--checkpoint", tmp_path / "checkpoint", "--strict")
+    run("deliver", *warehouse)
     run("publish", *warehouse, "--as-of", "2025-06-02T01:15+03:00", "--strict")
     run("audit", *warehouse)
     run("sql", *warehouse, "select city_name, temperature_daily from cdm_fact_weather_daily natural join cdm_dim_city")
-    run("deliver", *warehouse)
+    for _ in range(2):
+        run("deliver", *warehouse, "--dates", "2025-06-01", "2025-06-01")
 
     shown = capsys.readouterr().out.replace(" ", "")
     assert "|stg_quarantine|1|" in shown
