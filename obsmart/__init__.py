@@ -1 +1 @@
-"""Weather observations from many time zones: from raw JSON answers to a star schema in local time."""
+"""Hourly observations from many time zones: from raw JSON answers to a star schema in local time."""

@@ -1,4 +1,4 @@
-"""Polling the weather service from the executors, and landing what it answers.
+"""Polling the service from the executors, and landing what it answers.
 
 A service is any picklable callable `(q, units, access_key) -> (http_status, payload)` that raises
 when it gets no answer. The functions that run in tasks are closures, so executors need not have

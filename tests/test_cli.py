@@ -23,7 +23,7 @@ def test_poll_ingest_publish_query_and_deliver(spark, tmp_path, monkeypatch, cap
     warehouse, feed = ("--warehouse", tmp_path / "warehouse"), ("--feed", tmp_path / "feed")
 
     run("init", *warehouse)
-    run("poll", *feed, "--url", "https://weather.invalid", "--locations", names, "--as-of", "2025-06-01T12:30")
+    run("poll", *feed, "--url", "https://service.invalid", "--locations", names, "--as-of", "2025-06-01T12:30")
     run("ingest", *warehouse, *feed, "--checkpoint", tmp_path / "checkpoint", "--strict")
     run("deliver", *warehouse)
     run("publish", *warehouse, "--as-of", "2025-06-02T01:15+03:00", "--strict")
@@ -47,4 +47,4 @@ def test_the_audit_fails_on_a_dangling_key(spark, warehouse):
 def test_a_missing_secret_is_named(spark, monkeypatch):
     monkeypatch.delenv(cli.ACCESS_KEY_VARIABLE, raising=False)
     with pytest.raises(SystemExit, match=cli.ACCESS_KEY_VARIABLE):
-        cli.main(["poll", "--feed", "feed", "--url", "https://weather.invalid", "--locations", "names.txt"], spark)
+        cli.main(["poll", "--feed", "feed", "--url", "https://service.invalid", "--locations", "names.txt"], spark)

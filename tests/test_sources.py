@@ -20,7 +20,7 @@ from tests.support import POLL, answer, bag, frame, payload, responses, values
 
 # This key and this address are made up for the test.
 KEY = "made-up-key-123"
-URL = "https://weather.invalid/current"
+URL = "https://service.invalid/current"
 
 
 def locations(spark, names):
@@ -35,15 +35,15 @@ def test_every_row_is_asked_exactly_once_and_failures_stop_nothing(spark, tmp_pa
         (calls / uuid.uuid4().hex).write_text(f"{q} {units} {access_key}")
         if q == "down":
             raise TimeoutError(f"no answer for key {access_key}")
-        return {"lost": (404, "not found"), "mute": (None, None)}.get(q, (200, f"weather in {q}"))
+        return {"lost": (404, "not found"), "mute": (None, None)}.get(q, (200, f"news of {q}"))
 
     names = ["Ж", "Ж", "down", "lost", "mute"]
     for _ in range(2):
         landed = fetch_payloads(locations(spark, names), service, KEY, feed, POLL, max_concurrent=2)
         assert bag(landed, "q", "answered", "http_status", "payload") == Counter(
             [
-                ("Ж", True, 200, "weather in Ж"),
-                ("Ж", True, 200, "weather in Ж"),
+                ("Ж", True, 200, "news of Ж"),
+                ("Ж", True, 200, "news of Ж"),
                 ("down", False, None, None),
                 ("lost", True, 404, "not found"),
                 ("mute", True, None, None),
