@@ -99,10 +99,10 @@ def as_decimal(value: Column) -> Column:
     """A bare or quoted number, rounded half away from zero to the warehouse's four places."""
 
     def convert(text: Column) -> Column:
-        # Read as a decimal, an exponent like 1e-999999999 would be expanded digit by digit.
+        # Read as a decimal, an exponent like 1e-999999999 would be expanded digit by digit, and 0e99 overflow.
         return (
             F.when(~text.rlike(rf"\A{NUMBER}\z"), None)
-            .when(text.rlike("[eE][+-]?0*+[0-9]{6}"), text.try_cast("double").try_cast(DECIMAL))
+            .when(text.rlike(r"[eE][+-]?0*+[0-9]{6}|\A[-0.]++[eE]"), text.try_cast("double").try_cast(DECIMAL))
             .otherwise(text.try_cast(DECIMAL))
         )
 
