@@ -229,7 +229,31 @@ DAILY = Table(
     dated_by="date_local",
 )
 
+# A reading mart for plain inserts. Unlike the fact table, it keeps the epoch that identifies a reading.
+KEYED_READINGS = Table(
+    "cdm_readings",
+    {**FACT.types, "datetime_unix": BIGINT},
+    primary_key=FACT.primary_key,
+    natural_key=HISTORY.natural_key,
+    parents=FACT.parents,
+    dated_by="datetime_unix",
+)
+# Rows that an insert refused, as JSON, and why.
+REFUSED = Table(
+    "log_refused_rows",
+    {"table_name": TEXT, "row_id": BIGINT, "polled_at": WALL_CLOCK, "outcome": TEXT, "row": TEXT},
+    natural_key=("table_name", "row_id", "outcome"),
+    dated_by="polled_at",
+)
+# Every row that a repair deleted, and the new values of every day that it restated.
+REPAIRS = Table(
+    "log_repairs",
+    {"target": TEXT, "row_id": BIGINT, "action": TEXT, **{name: DAILY.types[name] for name in DAILY.attributes}},
+    dated_by="date_local",
+)
+
 # Parents stand before their children.
 CORE_TABLES = (CITIES, CONDITIONS, HISTORY)
 MART_TABLES = (DIM_CITY, DIM_CONDITION, FACT, DAILY)
-WAREHOUSE_TABLES = (STAGING, QUARANTINE, UNLOADED, *CORE_TABLES, *MART_TABLES)
+SIDE_TABLES = (QUARANTINE, UNLOADED, FIRST_ANSWERS, KEYED_READINGS, REFUSED, REPAIRS)
+WAREHOUSE_TABLES = (STAGING, *CORE_TABLES, *MART_TABLES, *SIDE_TABLES)

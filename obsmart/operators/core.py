@@ -38,9 +38,9 @@ def project_conditions(staged: DataFrame) -> DataFrame:
     return with_core_names(staged, CONDITIONS.columns)
 
 
-def project_observations(staged: DataFrame) -> DataFrame:
-    """Each staged row in the history's shape, with the UTC time beside each epoch."""
-    return _with_utc_times(with_core_names(staged, _READING))
+def project_observations(staged: DataFrame, *kept: str) -> DataFrame:
+    """Each staged row in the history's shape, with the UTC time beside each epoch, and its `kept` columns."""
+    return _with_utc_times(with_core_names(staged, _READING, *kept), *kept)
 
 
 def distinct_conditions(staged: DataFrame) -> DataFrame:
@@ -68,16 +68,20 @@ def unidentified_rows(staged: DataFrame) -> DataFrame:
     return staged.where(~is_identified()).withColumn("reason", F.when(F.isnull("city_id"), "no_city").otherwise("no_time"))
 
 
+def first_copies(staged: DataFrame) -> DataFrame:
+    """The first copy of each staged reading in the history's shape, and when it arrived."""
+    readings = with_core_names(staged.where(is_identified()), _READING, *ARRIVAL)
+    values = [F.desc(name) for name in _READING if name not in HISTORY.natural_key]
+    return _with_utc_times(first_per_key(readings, HISTORY.natural_key, [*ARRIVAL, *values]), *ARRIVAL)
+
+
 def new_observations(staged: DataFrame, history: DataFrame) -> DataFrame:
     """One row for each reading that the history lacks. Stored ones are never corrected.
 
     Every other staged row is a repeat or one of the `unidentified_rows`.
     """
-    readings = with_core_names(staged.where(is_identified()), _READING, *ARRIVAL)
-    values = [F.desc(name) for name in _READING if name not in HISTORY.natural_key]
-    first_copies = first_per_key(readings, HISTORY.natural_key, [*ARRIVAL, *values])
-    of_the_same_times = within_range_of(history, readings, "datetime_unix")
-    return _with_utc_times(without_stored(first_copies, of_the_same_times, HISTORY.natural_key))
+    of_the_same_times = within_range_of(history, with_core_names(staged, ["datetime_unix"]), "datetime_unix")
+    return without_stored(first_copies(staged), of_the_same_times, HISTORY.natural_key).select(HISTORY.attributes)
 
 
 def load_observations(staged: DataFrame, history: DataFrame, key_block: int) -> DataFrame:
@@ -92,6 +96,6 @@ def _last_word(staged: DataFrame, table: Table) -> DataFrame:
     return first_per_key(described, [table.primary_key], latest_first).select(table.columns)
 
 
-def _with_utc_times(readings: DataFrame) -> DataFrame:
+def _with_utc_times(readings: DataFrame, *kept: str) -> DataFrame:
     twins = {utc: epoch_to_utc(F.col(unix)) for utc, unix in _UTC_TWINS.items()}
-    return readings.withColumns(twins).select(HISTORY.attributes)
+    return readings.withColumns(twins).select(*HISTORY.attributes, *kept)

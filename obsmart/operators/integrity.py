@@ -18,7 +18,7 @@ class IntegrityError(Exception):
 
 def check_primary_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The key values that repeat or have a null in them, each with its `row_count`."""
-    return _rows_per_key(rows, keys).where((F.col("row_count") > 1) | _has_null(keys))
+    return _rows_per_key(rows, keys).where((F.col("row_count") > 1) | has_null(keys))
 
 
 def check_foreign_key(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
@@ -33,12 +33,15 @@ def require_none(violations: DataFrame, rule: str) -> None:
         raise IntegrityError(f"{rule}: {example.asDict()}")
 
 
-def require_keys(new_rows: DataFrame, table: Table, read: Callable[[Table], DataFrame]) -> None:
-    """Raise `IntegrityError` if adding `new_rows` to a table would break its primary or a foreign key."""
+def require_keys(
+    new_rows: DataFrame, table: Table, read: Callable[[Table], DataFrame], stored: DataFrame | None = None
+) -> None:
+    """Raise `IntegrityError` if `new_rows`, beside any `stored` ones, break a table's primary or a foreign key."""
     key = table.primary_key
-    new_keys = new_rows.select(key)
-    taken = within_range_of(read(table), new_keys, key).select(key).join(new_keys, key, "left_semi")
-    violations = {f"a {key} of its own": check_primary_key(new_keys.union(taken), [key])}
+    keys = new_rows.select(key)
+    if stored is not None:
+        keys = keys.union(within_range_of(stored, keys, key).select(key).join(keys, key, "left_semi"))
+    violations = {f"a {key} of its own": check_primary_key(keys, [key])}
     for parent in table.parents:
         violations[f"a parent in {parent.name}"] = check_foreign_key(new_rows, read(parent), parent.primary_key)
     described = [rows.toDF("key", "row_count").withColumn("needs", F.lit(rule)) for rule, rows in violations.items()]
@@ -49,8 +52,8 @@ def audit_keys(read: Callable[[Table], DataFrame], tables: Iterable[Table]) -> D
     """One row for each primary and natural key: how many rows lack it, and how often it repeats."""
 
     def audit(table: Table, kind: str, keys: Sequence[str]) -> DataFrame:
-        null_rows = F.when(_has_null(keys), F.col("row_count"))
-        surplus = F.when(~_has_null(keys), F.col("row_count") - 1)
+        null_rows = F.when(has_null(keys), F.col("row_count"))
+        surplus = F.when(~has_null(keys), F.col("row_count") - 1)
         return check_primary_key(read(table), keys).select(
             F.lit(table.name).alias("table_name"),
             F.lit(kind).alias("key_kind"),
@@ -87,5 +90,5 @@ def _rows_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
 
 
-def _has_null(keys: Sequence[str]) -> Column:
+def has_null(keys: Sequence[str]) -> Column:
     return reduce(lambda a, b: a | b, map(F.isnull, keys))

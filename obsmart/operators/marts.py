@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from obsmart.functions import localtime as L
 from obsmart.functions.bands import BANDS, Band, closing_epoch, publish_hour, served_dates, served_offsets
 from obsmart.functions.measures import daily_means, daily_sun_times
-from obsmart.model import DAILY, DIM_CITY, DIM_CONDITION, FACT
+from obsmart.model import ARRIVAL, DAILY, DIM_CITY, DIM_CONDITION, FACT
+from obsmart.operators.core import project_observations
 from obsmart.operators.keys import assign_surrogate_keys
 from obsmart.operators.relational import join_dimension, upsert, within_range_of, without_stored
 
@@ -93,6 +94,12 @@ def localize_observations(readings: DataFrame) -> DataFrame:
     return readings.withColumns({name: L.epoch_to_local(F.col(unix), offset) for name, unix in _LOCAL_TWINS.items()})
 
 
+def answers_as_readings(staged: DataFrame) -> DataFrame:
+    """Each staged answer with the columns of both reading tables, keyed by its id and local by its own offset."""
+    readings = project_observations(staged, "timezone", *ARRIVAL)
+    return localize_observations(readings).withColumn(FACT.primary_key, F.col("response_id"))
+
+
 def previous_day_readings(history: DataFrame, cities: DataFrame, as_of: datetime) -> DataFrame:
     """The localized readings of the day before `as_of` in every city, whatever its offset."""
     now = _epoch(as_of)

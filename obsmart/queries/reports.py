@@ -1,16 +1,26 @@
-"""Reports over the marts."""
+"""Reports over the marts and over the archived readings."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from obsmart.model import CITIES, DAILY, DIM_CITY, FACT
 from obsmart.operators import reports
+from obsmart.operators.forecast import forecast_temperatures
 from obsmart.operators.neighbours import nearest_cities
+from obsmart.operators.payloads import first_answers
+from obsmart.operators.resampling import LINEAR_MEASURES, hourly_values
+from obsmart.operators.subtotals import condition_cube
 from obsmart.queries import fragments as sql
+from obsmart.queries.answers import decoded_answers
 from obsmart.queries.geography import NEAREST_CITIES_SQL
 from obsmart.sources.exports import scan_table
 
+# The forecast learns from the local days before this and is tested on the others.
+FORECAST_SPLIT = datetime(2026, 4, 2)
+
 _DAILY_TEMPERATURES_SQL = """(
     select city_id, date_local, arg_min(temperature_daily, weather_daily_id) as temperature_daily
     from cdm_fact_weather_daily
@@ -77,3 +87,69 @@ NEIGHBOUR_DEVIATIONS_SQL = f"""
     join {_DAILY_TEMPERATURES_SQL} as theirs on theirs.city_id = neighbour_id and theirs.date_local = own.date_local
     group by 1, 2, 3
 """
+
+
+def condition_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All readings by country, condition group and local date, with every subtotal."""
+    return condition_cube(first_answers(decoded_answers(spark, data_dir)), scan_table(spark, data_dir, DIM_CITY))
+
+
+CONDITION_REPORT_SQL = f"""
+    {sql.WITH_ANSWERS},
+    readings as (
+        select country_code, weather_main as condition_group, {sql.clock("dt + timezone")}::date as date_local,
+               city_id, main_temp
+        from {sql.FIRST_ANSWERS} left join cdm_dim_city using (city_id)
+    )
+    select country_code, condition_group, date_local, grouping(country_code) = 1 as all_countries,
+           grouping(condition_group) = 1 as all_groups, grouping(date_local) = 1 as all_dates,
+           count(*) as readings, count(distinct city_id) as cities, {sql.mean("main_temp")} as mean_temperature,
+           list(main_temp order by main_temp)[(count(*) + 1) // 2] as median_temperature
+    from readings group by cube (country_code, condition_group, date_local) having count(*) > 0
+"""
+
+
+def hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every city's measures at each whole UTC hour, interpolated across gaps of up to six hours."""
+    return hourly_values(decoded_answers(spark, data_dir))
+
+
+def _interpolated_sql(measure: str) -> str:
+    weighted = f"(a.{measure}::decimal(20, 4) * (b.dt - time)::int + b.{measure}::decimal(20, 4) * (time - a.dt)::int)"
+    on_the_line = sql.rounded_mean(weighted, "(b.dt - a.dt)")
+    return f"case when a.dt = b.dt then a.{measure} when b.dt - a.dt <= 21600 then {on_the_line} end as {measure}"
+
+
+HOURLY_SERIES_SQL = f"""
+    {sql.WITH_ANSWERS},
+    readings as (select city_id, dt, {sql.STAGED_MEASURES} from {sql.FIRST_ANSWERS}),
+    grid as (
+        select city_id, 3600 * unnest(generate_series((min(dt) + 3599) // 3600, max(dt) // 3600)) as time
+        from readings group by city_id
+    )
+    select grid.city_id, {sql.clock("time")} as hour_utc, {", ".join(map(_interpolated_sql, LINEAR_MEASURES))}
+    from grid
+    asof join readings as a on a.city_id = grid.city_id and time >= a.dt
+    asof join readings as b on b.city_id = grid.city_id and time <= b.dt
+"""
+
+
+def forecast_temperature(spark: SparkSession, data_dir: str, split: datetime = FORECAST_SPLIT) -> DataFrame:
+    """Each city's forecast and actual mean temperature in every local six-hour period from `split` on."""
+    return forecast_temperatures(first_answers(decoded_answers(spark, data_dir)), split)
+
+
+# The rows of `forecast_temperature`, without the forecast.
+FORECAST_PERIODS_SQL = f"""
+    {sql.WITH_ANSWERS},
+    periods as (
+        select city_id, time_bucket(interval 6 hours, {sql.clock("dt + timezone")}) as period_local,
+               {sql.mean("main_temp")} as temperature
+        from {sql.FIRST_ANSWERS} group by 1, 2
+    )
+    select own.city_id, own.period_local, own.temperature as actual_temperature,
+           previous.temperature as previous_temperature
+    from periods as own join periods as previous
+      on previous.city_id = own.city_id and previous.period_local = own.period_local - interval 6 hours
+    where own.period_local >= timestamp '{FORECAST_SPLIT}'
+"""

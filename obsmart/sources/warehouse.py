@@ -79,8 +79,11 @@ class Warehouse:
         """Make `rows` the whole table, all or nothing. They may be computed from the table itself."""
         self.replace_all({table: rows})
 
-    def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
-        """Write several tables side by side, and switch to them, in order, only once all are written."""
+    def replace_all(self, contents: Mapping[Table, DataFrame], check_keys: bool = False) -> None:
+        """Write several tables side by side, and switch to them, in order, only once all are written.
+
+        With `check_keys`, a broken primary or foreign key raises `IntegrityError` before any switch.
+        """
         folders = {table: self._next_folder(table) for table in contents}
 
         def write(table: Table) -> None:
@@ -91,6 +94,8 @@ class Warehouse:
             outcomes = [pool.submit(inheritable_thread_target(self.spark)(write), table) for table in contents]
         for outcome in outcomes:
             outcome.result()
+        if check_keys:
+            self._require_keys(folders)
         for folder in folders.values():
             files.create_file(self.spark, f"{folder}/{_COMPLETE}")
 
@@ -107,7 +112,7 @@ class Warehouse:
             raise ValueError(f"{table.name} is only ever replaced")
         if check_keys:
             rows = materialize(rows, f"new-{table.name}")
-            require_keys(rows, table, self.read)
+            require_keys(rows, table, self.read, stored=self.read(table))
         files.appender(_as_stored(table, rows, many_days)).partitionBy("day").parquet(self.location(table))
 
     def reserve_key_block(self, table: Table) -> int:
@@ -135,6 +140,13 @@ class Warehouse:
         for table in WAREHOUSE_TABLES:
             self.read(table).createOrReplaceTempView(table.name)
 
+    def _require_keys(self, folders: Mapping[Table, str]) -> None:
+        def after_switch(table: Table) -> DataFrame:
+            return self.spark.read.schema(table.schema).parquet(folders[table]) if table in folders else self.read(table)
+
+        for table in folders:
+            require_keys(after_switch(table), table, after_switch)
+
     def _is_seeded(self, table: Table) -> bool:
         return self.seed is not None and files.exists(self.spark, export_path(self.seed, table))
 

@@ -3,7 +3,7 @@
 import pytest
 
 from obsmart.model import LOCATIONS, RESPONSES, WAREHOUSE_TABLES
-from obsmart.queries import core, geography, marts, monitoring, staging, storage, streams
+from obsmart.queries import core, geography, maintenance, marts, monitoring, reports, staging, storage, streams
 from tests.support import export
 
 
@@ -21,6 +21,8 @@ def empty_tables(tmp_path_factory):
         core.loaded_core,
         geography.city_regions,
         geography.nearest_cities,
+        maintenance.enforce_keys,
+        maintenance.rebuild_warehouse,
         marts.caught_up_marts,
         marts.published_marts,
         marts.upsert_dim_city,
@@ -28,6 +30,9 @@ def empty_tables(tmp_path_factory):
         monitoring.approx_distinct_readings,
         monitoring.location_resolution,
         monitoring.payload_field_census,
+        reports.condition_report,
+        reports.forecast_temperature,
+        reports.hourly_series,
         staging.quarantine_responses,
         staging.read_landed_files,
         staging.stage_answers,
