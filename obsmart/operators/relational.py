@@ -13,6 +13,8 @@ from obsmart.operators.sizing import fits_broadcast
 ROWS_PER_SHARD = 20_000
 # Bounds the broadcast list of such keys. Any further key holds under a 100,000th of the rows.
 MOST_SHARDED_KEYS = 100_000
+# Bounds the broadcast Bloom filter, whose words of 64 bits are meant for four keys each.
+MOST_FILTER_WORDS = 1 << 21
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -56,6 +58,33 @@ def join_dimension(rows: DataFrame, dimension: DataFrame, key: str, spread_by: s
     return sharded_join(rows, dimension, key, spread_by, how)
 
 
+def join_sparse(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", spread_by: str | None = None
+) -> DataFrame:
+    """Join a stored `lookup` that few of the rows match, so that the others need no shuffle.
+
+    `how` is `inner`, `left`, `left_semi` or `left_anti`. Give `spread_by` if a key may be busy. The rows
+    first pass a Bloom filter of bounded size. A lookup that would fill it up is joined without one.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+
+    def exact(some: DataFrame) -> DataFrame:
+        return sharded_join(some, lookup, key, spread_by, how) if spread_by else some.join(lookup, key, how)
+
+    wanted_words = lookup.count() // 4 + 1
+    if wanted_words > 8 * MOST_FILTER_WORDS:
+        return exact(rows)
+    word = F.shiftrightunsigned(F.xxhash64(key), 24) % min(wanted_words, MOST_FILTER_WORDS)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {6 * n}) & 63))" for n in range(4)))
+    bloom = F.broadcast(lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    joined = exact(rows.join(bloom, passes, "left_semi"))
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(rows.join(bloom, passes, "left_anti"), allowMissingColumns=True)
+
+
 def sharded_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from obsmart.functions.measures import exact_mean
 from obsmart.model import CITIES, DAILY, HISTORY
+from obsmart.operators import relational
 from obsmart.operators.coercion import coerce_types
 from obsmart.operators.integrity import check_foreign_key, check_primary_key
 from obsmart.operators.keys import BLOCK_SIZE, assign_surrogate_keys, first_free_block
@@ -51,6 +52,16 @@ def test_sharded_join_equals_a_plain_join(spark, setting, how):
     assert bag(sharded_join(rows, lookup, "key", "id", how, rows_per_shard=100)) == bag(rows.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("filter_words", [1, 4, 1000])
+def test_a_sparse_join_equals_a_plain_join_however_full_its_filter_is(spark, setting, monkeypatch, how, filter_words):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(relational, "MOST_FILTER_WORDS", filter_words)
+    rows = spark.range(2000).selectExpr("nullif(id div 2, 7) as key", "id")
+    lookup = spark.range(100).selectExpr("nullif(id * 13, 26) as key", "id as value")
+    assert bag(relational.join_sparse(rows, lookup, "key", how)) == bag(rows.join(lookup, "key", how))
+
+
 def test_sharded_join_spreads_a_busy_key_and_the_null_key(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.enabled", "false")
