@@ -33,7 +33,7 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     The first document with a template keeps its lines, so a text that is often copied with small
     changes survives once. `n_chars` follows a changed text. Null, empty and unchanged texts stay.
     """
-    rows = docs.select("doc_id", "text", F.struct("*").alias("original"))
+    rows = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("original"))
     cleaned, changed = drop_recurring_lines(rows, keep_first=True), F.size("dropped_lines") > 0
     row = F.col("original").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
