@@ -19,7 +19,7 @@ from obsmart.functions.measures import daily_means, daily_sun_times
 from obsmart.model import ARRIVAL, DAILY, DIM_CITY, DIM_CONDITION, FACT
 from obsmart.operators.core import project_observations
 from obsmart.operators.keys import assign_surrogate_keys
-from obsmart.operators.relational import join_dimension, upsert, within_range_of, without_stored
+from obsmart.operators.relational import bloom_split, join_dimension, upsert, within_range_of, without_stored
 
 _LOCAL_TWINS = {name: name.replace("_local", "_unix") for name in FACT.columns if name.endswith("_local")}
 
@@ -151,9 +151,11 @@ def publish_fact(
     """The rows that the run at `as_of` appends to the fact table.
 
     A key counts as published under whatever date it stands. Each load has its own block of keys, so
-    the range of one day's keys lets the scan skip the files of the other days.
+    the range of one day's keys lets the scan skip the files of the other days. Imported keys may be
+    scattered, and a Bloom filter keeps those out of the shuffle.
     """
-    published = within_range_of(fact, _maybe_due(history, as_of, bands), FACT.primary_key)
+    candidates = _maybe_due(history, as_of, bands)
+    published, _ = bloom_split(within_range_of(fact, candidates, FACT.primary_key), candidates, FACT.primary_key)
     return unpublished_observations(due_readings(history, cities, as_of, bands), published)
 
 

@@ -63,26 +63,28 @@ def join_sparse(
 ) -> DataFrame:
     """Join a stored `lookup` that few of the rows match, so that the others need no shuffle.
 
-    `how` is `inner`, `left`, `left_semi` or `left_anti`. Give `spread_by` if a key may be busy. The rows
-    first pass a Bloom filter of bounded size. A lookup that would fill it up is joined without one.
+    `how` is `inner`, `left`, `left_semi` or `left_anti`. Give `spread_by` if a key may be busy.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
+    likely, unmatched = bloom_split(rows, lookup, key)
+    joined = sharded_join(likely, lookup, key, spread_by, how) if spread_by else likely.join(lookup, key, how)
+    return joined if how in ("inner", "left_semi") else joined.unionByName(unmatched, allowMissingColumns=True)
 
-    def exact(some: DataFrame) -> DataFrame:
-        return sharded_join(some, lookup, key, spread_by, how) if spread_by else some.join(lookup, key, how)
 
+def bloom_split(rows: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in `lookup`, and those whose key is not, without shuffling either.
+
+    The filter's size is bounded. A lookup that would fill it up lets all rows pass at no cost.
+    """
     wanted_words = lookup.count() // 4 + 1
     if wanted_words > 8 * MOST_FILTER_WORDS:
-        return exact(rows)
+        return rows, rows.limit(0)
     word = F.shiftrightunsigned(F.xxhash64(key), 24) % min(wanted_words, MOST_FILTER_WORDS)
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {6 * n}) & 63))" for n in range(4)))
     bloom = F.broadcast(lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
     passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    joined = exact(rows.join(bloom, passes, "left_semi"))
-    if how in ("inner", "left_semi"):
-        return joined
-    return joined.unionByName(rows.join(bloom, passes, "left_anti"), allowMissingColumns=True)
+    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
 
 
 def sharded_join(
