@@ -106,7 +106,8 @@ def as_decimal(value: Column) -> Column:
             .otherwise(text.try_cast(DECIMAL))
         )
 
-    return once(F.coalesce(F.try_variant_get(value, f'$["{_NUMBER_KEY}"]', "string"), value.try_cast("string")), convert)
+    long_number = F.try_variant_get(value, f'$["{_NUMBER_KEY}"]', "string")
+    return once(F.coalesce(long_number, value.try_cast("string")), convert)
 
 
 def as_bigint(value: Column) -> Column:

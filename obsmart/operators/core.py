@@ -65,7 +65,8 @@ def is_identified() -> Column:
 
 def unidentified_rows(staged: DataFrame) -> DataFrame:
     """The staged rows that are no reading of anything, with the `reason`: `no_city`, or else `no_time`."""
-    return staged.where(~is_identified()).withColumn("reason", F.when(F.isnull("city_id"), "no_city").otherwise("no_time"))
+    reason = F.when(F.isnull("city_id"), "no_city").otherwise("no_time")
+    return staged.where(~is_identified()).withColumn("reason", reason)
 
 
 def first_copies(staged: DataFrame) -> DataFrame:

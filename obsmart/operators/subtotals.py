@@ -38,7 +38,8 @@ def condition_cube(readings: DataFrame, dim_city: DataFrame) -> DataFrame:
         F.min(F.when(F.col("reaches_middle"), F.col("main_temp"))).alias("median_temperature"),
     )
     cities = _counts_by(rows, "city_id").groupBy("cell").agg(F.count("*").alias("cities"))
-    return temperatures.join(cities, "cell").select("cell.*", "readings", "cities", "mean_temperature", "median_temperature")
+    cells = temperatures.join(cities, "cell")
+    return cells.select("cell.*", "readings", "cities", "mean_temperature", "median_temperature")
 
 
 def _counts_by(rows: DataFrame, column: str) -> DataFrame:

@@ -78,9 +78,8 @@ def _judged(
         rows = rows.withColumn("fault", F.coalesce("fault", F.when(dangles, _PARENT_FAULTS[parent.primary_key])))
         rows = rows.drop("known")
     polled_at = F.col("polled_at") if "polled_at" in offered.columns else F.lit(None).cast("timestamp_ntz")
-    rows = rows.select(
-        key, F.struct(*order).alias("turn"), "row_id", polled_at.alias("polled_at"), "fault", F.struct(*table.columns).alias("row")
-    )
+    turn, row = F.struct(*order).alias("turn"), F.struct(*table.columns).alias("row")
+    rows = rows.select(key, turn, "row_id", polled_at.alias("polled_at"), "fault", row)
 
     # The first row of a key whose parents exist takes it, unless it is stored. A busy key is never sorted.
     claims = rows.where("fault is null").select("key", "turn").unionByName(stored.select(key), allowMissingColumns=True)

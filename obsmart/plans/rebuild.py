@@ -89,12 +89,15 @@ def _first_run_after_poll(bands: Sequence[Band]) -> Column:
     return F.array_min(F.array(*(polled - F.pmod(polled - band.time, F.lit(L.DAY)) + L.DAY for band in bands)))
 
 
-def _published(readings: DataFrame, answers: DataFrame, first_run: int, last_run: int, bands: Sequence[Band]) -> DataFrame:
+def _published(
+    readings: DataFrame, answers: DataFrame, first_run: int, last_run: int, bands: Sequence[Band]
+) -> DataFrame:
     """Each reading that some run publishes, in the local time that the first such run gives it."""
     dated = readings.withColumn("date_local", F.explode(possible_dates(F.col("datetime_unix"), bands)))
     city_day = F.struct("city_id", "date_local").alias("city_day")
     runs = _serving_runs(dated.select("city_id", "date_local").distinct(), answers, bands)
-    runs = materialize(runs.where(F.col("run").between(first_run, last_run)).select(city_day, "run", "timezone"), "runs")
+    held = runs.where(F.col("run").between(first_run, last_run))
+    runs = materialize(held.select(city_day, "run", "timezone"), "runs")
 
     offered = join_dimension(dated.select("*", city_day), runs, "city_day", spread_by=HISTORY.primary_key)
     is_due = L.epoch_date(F.col("datetime_unix") + F.col("timezone")) == F.col("date_local")

@@ -142,7 +142,8 @@ class Warehouse:
 
     def _require_keys(self, folders: Mapping[Table, str]) -> None:
         def after_switch(table: Table) -> DataFrame:
-            return self.spark.read.schema(table.schema).parquet(folders[table]) if table in folders else self.read(table)
+            reader = self.spark.read.schema(table.schema)
+            return reader.parquet(folders[table]) if table in folders else self.read(table)
 
         for table in folders:
             require_keys(after_switch(table), table, after_switch)

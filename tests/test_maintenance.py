@@ -68,7 +68,8 @@ def test_offering_everything_again_writes_nothing(spark, warehouse):
 
 def test_a_rebuild_leaves_what_the_loads_and_runs_would_have(spark, tmp_path, warehouse):
     def reading(number, city, offset, taken, polled):
-        text = payload({"main.temp": number}, id=city, name=str(number), timezone=offset, dt=epoch(f"2026-03-29 {taken}"))
+        dt = epoch(f"2026-03-29 {taken}")
+        text = payload({"main.temp": number}, id=city, name=str(number), timezone=offset, dt=dt)
         return answer(number, text, f"2026-03-29 {polled}")
 
     early = [reading(1, 1, EAST, "10:00", "10:30"), reading(2, 1, EAST, "17:10", "17:14"), answer(3, "", "2026-03-29")]
@@ -84,7 +85,8 @@ def test_a_rebuild_leaves_what_the_loads_and_runs_would_have(spark, tmp_path, wa
     archive = frame(spark, RESPONSES, [*early, *between, *late] * 2)
     facts, _ = rebuild(warehouse, archive)
 
-    assert bag(facts.selectExpr("int(temperature)", "hour(published_at)")) == Counter([(1, 17), (2, 22), (4, 22), (5, 22)])
+    run_hours = bag(facts.selectExpr("int(temperature)", "hour(published_at)"))
+    assert run_hours == Counter([(1, 17), (2, 22), (4, 22), (5, 22)])
     for table in (QUARANTINE, CITIES, HISTORY, DIM_CITY, DIM_CONDITION, FACT, DAILY):
         assert bag(warehouse.read(table), *table.attributes) == bag(live.read(table), *table.attributes), table.name
     assert not bag(warehouse.read(FACT), KEY, "temperature") - bag(warehouse.read(HISTORY), KEY, "temperature")
@@ -111,8 +113,10 @@ def test_a_repair_is_finished_by_a_rerun_and_then_changes_nothing(spark, warehou
     # Key, epoch and temperature. The first two are one reading, and those without a time are no doubles.
     stored = [(1, 100, 99), (2, 100, 10), (3, 200, 20), (4, None, 30), (5, None, 40)]
     rows = [{KEY: key, "city_id": 1, "temperature": temperature} for key, _, temperature in stored]
-    days = [{DAILY.primary_key: day, "city_id": 1, "date_local": date(2025, 6, day), "temperature_daily": 7} for day in (1, 2)]
-    warehouse.append(HISTORY, frame(spark, HISTORY, [{**row, "datetime_unix": dt} for row, (_, dt, _) in zip(rows, stored)]))
+    summary = {"city_id": 1, "temperature_daily": 7}
+    days = [{**summary, DAILY.primary_key: day, "date_local": date(2025, 6, day)} for day in (1, 2)]
+    timed = [{**row, "datetime_unix": dt} for row, (_, dt, _) in zip(rows, stored)]
+    warehouse.append(HISTORY, frame(spark, HISTORY, timed))
     warehouse.append(FACT, frame(spark, FACT, [{**row, "datetime_local": datetime(2025, 6, 1)} for row in rows]))
     warehouse.append(DAILY, frame(spark, DAILY, days))
     arrivals = frame(spark, RESPONSES, [answer(1, "", "2025-06-01 02:30"), answer(2, "", "2025-06-01 01:30")])

@@ -32,7 +32,8 @@ def temperatures(spark, *rows):
 def test_the_cube_has_every_subtotal_and_tells_a_null_country_from_all_countries(spark):
     columns = ("city_id", "main_temp", "timezone", "dt", "weather_main")
     noon = (epoch("2025-06-01 12:00"), "Rain")
-    readings = rows_of(spark, STAGING, columns, (1, 1, 0, *noon), (1, 2, 0, *noon), (1, 9, 43200, *noon), (2, -0.0002, 0, *noon))
+    rows = [(1, 1, 0), (1, 2, 0), (1, 9, 43200), (2, -0.0002, 0)]
+    readings = rows_of(spark, STAGING, columns, *((*row, *noon) for row in rows))
     dim_city = rows_of(spark, DIM_CITY, ("city_id", "country_code"), (1, "XA"))
     cells = {tuple(row[:6]): tuple(row[6:]) for row in condition_cube(readings, dim_city).collect()}
 
@@ -52,7 +53,8 @@ def test_hourly_values_bridge_short_gaps_only(spark):
     expected = {23: "-0.0001", 24: "2", 25: "6", 38: "5"} | {hour: f"{hour - 19}.75" for hour in range(26, 32)}
     found = bag(hourly_values(decode_payloads(frame(spark, RESPONSES, rows))), "hour_utc", "temperature")
     assert found == Counter(
-        (midnight + timedelta(hours=hour), Decimal(expected[hour]) if hour in expected else None) for hour in range(23, 39)
+        (midnight + timedelta(hours=hour), Decimal(expected[hour]) if hour in expected else None)
+        for hour in range(23, 39)
     )
 
 
@@ -76,16 +78,18 @@ def test_the_forecast_beats_the_previous_temperature_on_later_days(spark, sample
     data_dir = str(sample_tables / "sf0.01")
     forecast = report_queries.forecast_temperature(spark, data_dir)
     assert_matches_sql(forecast.drop("forecast_temperature"), report_queries.FORECAST_PERIODS_SQL, data_dir)
-    errors = [F.avg(F.abs(F.col(f"{name}_temperature") - F.col("actual_temperature"))) for name in ("forecast", "previous")]
+    errors = [F.expr(f"avg(abs({name}_temperature - actual_temperature))") for name in ("forecast", "previous")]
     ours, naive = forecast.agg(*errors).first()
     assert ours < 0.7 * float(naive)
 
 
 def test_daily_extremes_come_from_their_own_measures(spark):
-    columns = ("city_id", "datetime_local", "temperature", "temperature_min", "temperature_max", "wind_speed", "wind_gust")
+    measures = ("temperature", "temperature_min", "temperature_max", "wind_speed", "wind_gust")
+    columns = ("city_id", "datetime_local", *measures)
     noon = datetime(2025, 6, 1, 12)
     fact = rows_of(spark, FACT, columns, (1, noon, 10, 8, 15, 30, 4), (1, noon, 12, 9, 13, 2, 7))
-    assert bag(reports.daily_extremes(fact), "lowest_temperature", "highest_temperature", "peak_gust") == {(8, 15, 7): 1}
+    found = bag(reports.daily_extremes(fact), "lowest_temperature", "highest_temperature", "peak_gust")
+    assert found == Counter([(8, 15, 7)])
 
 
 def test_country_temperatures_take_each_city_day_once(spark):
@@ -107,7 +111,8 @@ def test_dimension_drift_and_the_merge_that_ends_it(spark):
     drift = [(2, "outdated", "main_weather_condition_name"), (3, "only_in_core", None), (4, "only_in_mart", None)]
     assert bag(reconcile.dimension_differences(core, mart, CONDITIONS.primary_key)) == Counter(drift)
     assert bag(marts.upsert_dim_condition(mart, core)) == Counter(
-        [(1, "mist", "Fog", "updated"), (2, "hail", None, "updated"), (3, "dust", "Air", "inserted"), (4, "ash", "Air", "kept")]
+        [(1, "mist", "Fog", "updated"), (2, "hail", None, "updated")]
+        + [(3, "dust", "Air", "inserted"), (4, "ash", "Air", "kept")]
     )
 
 
@@ -115,7 +120,8 @@ def test_the_backlog_has_only_closed_days_with_unpublished_readings(spark):
     times = ["05-31 12:00", "06-01 08:00", "06-01 09:00", "06-01 19:59", "06-01 20:00"]
     readings = [(key, 1, epoch(f"2025-{time}")) for key, time in enumerate(times)]
     history = rows_of(spark, HISTORY, (HISTORY.primary_key, *HISTORY.natural_key), *readings)
-    cities, fact = rows_of(spark, CITIES, ("city_id", "timezone"), (1, 14400)), rows_of(spark, FACT, FACT.columns, (0,), (1,))
+    cities = rows_of(spark, CITIES, ("city_id", "timezone"), (1, 14400))
+    fact = rows_of(spark, FACT, FACT.columns, (0,), (1,))
     assert bag(reconcile.publish_backlog(history, cities, fact, datetime(2025, 6, 1, 22, 15))) == {(1, DAY, 3, 2): 1}
 
 
