@@ -9,7 +9,9 @@ from itertools import pairwise
 Pair = tuple[int, int]
 
 
-def align(text: Sequence[str], template: Sequence[str], before: Pair, after: Pair, backward: bool = False) -> list[Pair]:
+def align(
+    text: Sequence[str], template: Sequence[str], before: Pair, after: Pair, backward: bool = False
+) -> list[Pair]:
     """Ascending pairs of positions with equal words, strictly between the pairs `before` and `after`.
 
     Words that occur once on each side are anchors, and their longest increasing subsequence is kept.

@@ -106,7 +106,8 @@ def _buckets(sizes: DataFrame, first_depth: int, last_depth: int, limit: int) ->
     buckets = above.groupBy("depth", F.expr(f"shiftright(slot, {last_depth} - depth)").alias("prefix")).agg(*totals)
 
     halves = Window.partitionBy("depth", F.shiftright("prefix", 1))
-    parent_splits = (F.sum("bytes").over(halves) > limit) & (F.min("lowest").over(halves) < F.max("highest").over(halves))
+    parent_is_mixed = F.min("lowest").over(halves) < F.max("highest").over(halves)
+    parent_splits = (F.sum("bytes").over(halves) > limit) & parent_is_mixed
     splits = (F.col("bytes") > limit) & (F.col("lowest") < F.col("highest"))
     marked = buckets.withColumns({"splits": splits, "exists": parent_splits | (F.col("depth") == first_depth)})
     return marked.where(F.col("exists")).select("depth", "prefix", "bytes", "rows", "splits")

@@ -113,7 +113,8 @@ def embedding_duplicates(embeddings: DataFrame, settings: JoinSettings = JoinSet
     rows = join_dimension(vectors.select("vec_id", "content"), linked, "content", spread_by="vec_id", how="left")
     component_id = F.coalesce("component_id", "vec_id")
     n_links = F.coalesce("n_links", F.lit(0)).alias("n_links")
-    return rows.select("vec_id", n_links, component_id.alias("component_id"), (component_id == rows.vec_id).alias("kept"))
+    kept = (component_id == F.col("vec_id")).alias("kept")
+    return rows.select("vec_id", n_links, component_id.alias("component_id"), kept)
 
 
 def _join(vectors: DataFrame, count: int, space: _Space) -> DataFrame:
@@ -128,7 +129,8 @@ def _join(vectors: DataFrame, count: int, space: _Space) -> DataFrame:
     cells = [Cells.fit(points, depth) for points in space.blocked(sample.combine_chunks())]
 
     def placed(rows: DataFrame, schema: str) -> DataFrame:
-        rows = map_batches(rows, partial(_place, space, cells), f"{schema}, places array<struct<cell long, lives boolean>>")
+        with_places = f"{schema}, places array<struct<cell long, lives boolean>>"
+        rows = map_batches(rows, partial(_place, space, cells), with_places)
         return rows.select("*", F.inline("places")).drop("places")
 
     sizes = placed(rotated.select("rotated"), "rotated binary").groupBy("cell")

@@ -37,7 +37,7 @@ def quantized(embeddings: DataFrame, scale: float = 1024) -> DataFrame:
     def scaled(component: Column) -> Column:
         return component.cast("double") * scale
 
-    square = F.aggregate("embedding", F.lit(0.0), lambda total, component: total + scaled(component) * scaled(component))
+    square = F.aggregate("embedding", F.lit(0.0), lambda total, value: total + scaled(value) * scaled(value))
     usable = one_vector_per_id(embeddings).where(is_finite("embedding") & (square < 9e18))
     return usable.select("vec_id", F.transform("embedding", lambda value: F.floor(scaled(value))).alias("vector"))
 

@@ -12,7 +12,10 @@ def byline(n: int) -> str:
 
 
 def pages(count: int) -> list[tuple]:
-    return [(n, "\n".join([byline(n), prose(n, 30), "", f"{n}  of 90 pages\r", prose(-n - 1, 12), PASSAGE])) for n in range(count)]
+    def lines(n):
+        return [byline(n), prose(n, 30), "", f"{n}  of 90 pages\r", prose(-n - 1, 12), PASSAGE]
+
+    return [(n, "\n".join(lines(n))) for n in range(count)]
 
 
 def test_lines_that_differ_only_in_their_fields_are_dropped_and_prose_stays(spark):
@@ -53,7 +56,8 @@ def test_odd_rows_and_keeping_the_first(spark):
     cleaned = drop_recurring_lines(cluttered, keep_first=True)
 
     assert cleaned.columns == cluttered.columns
-    expected = [rows[0], rows[0], *((n, prose(n, 5)) for n in (11, 11, 12, 13, 14)), (None, ""), *rows[8:12], (20, long)]
+    shortened = [(n, prose(n, 5)) for n in (11, 11, 12, 13, 14)]
+    expected = [rows[0], rows[0], *shortened, (None, ""), *rows[8:12], (20, long)]
     assert bag(cleaned, "doc_id", "text", "row") == Counter((*row, "row") for row in expected)
 
 

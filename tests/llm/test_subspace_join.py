@@ -17,7 +17,8 @@ def clustered(dimensions: int) -> np.ndarray:
     centres = generator.standard_normal((12, dimensions))
     loose = np.repeat(centres, 25, axis=0) + 0.33 * generator.standard_normal((300, dimensions))
     crowd = centres[0] + 0.01 * generator.standard_normal((120, dimensions))
-    vectors = np.vstack([loose, crowd, generator.standard_normal((100, dimensions))]) * generator.uniform(0.1, 9, (520, 1))
+    loners = generator.standard_normal((100, dimensions))
+    vectors = np.vstack([loose, crowd, loners]) * generator.uniform(0.1, 9, (520, 1))
     return generator.permutation(np.vstack([vectors, np.repeat(vectors[:2], 40, axis=0)])).astype(np.float32)
 
 
