@@ -29,7 +29,7 @@ from obsmart.llm.arrays import as_lists, row_sums, scramble
 from obsmart.llm.bag_minhash import shingle_bags, signatures
 from obsmart.llm.components import smallest_members
 from obsmart.llm.tasks import Batches, Results, map_batches, map_groups, text_slices
-from obsmart.operators.relational import join_dimension, sharded_join
+from obsmart.operators.relational import join_dimension, join_sparse, sharded_join
 from obsmart.sources.scratch import materialize
 
 # The signing arrays of a slice this small stay in the processor's cache.
@@ -78,7 +78,7 @@ def near_duplicate_classes(documents: DataFrame, settings: MinHashSettings = Min
 def drop_near_duplicates(documents: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
     """The rows that `near_duplicate_classes` keeps, with all their columns."""
     rows = documents.select(columns.doc_id(), columns.whole_row())
-    return columns.unpack(rows.join(_duplicates(documents, settings), "doc_id", "left_anti"))
+    return columns.unpack(join_sparse(rows, _duplicates(documents, settings), "doc_id", "left_anti"))
 
 
 def _duplicates(documents: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -87,7 +87,8 @@ def _duplicates(documents: DataFrame, settings: MinHashSettings) -> DataFrame:
     schema = "node long, digest binary, shingles long, buckets array<long>, sketch binary"
     signed = materialize(map_batches(texts, partial(_sign, settings), schema), "signatures")
     copies = materialize(_with_first(signed.select("node", "digest"), "digest").where("node != first"), "copies")
-    originals = signed.join(copies, ["node", "digest"], "left_anti")
+    version = F.struct("node", "digest").alias("version")
+    originals = join_sparse(signed.select("*", version), copies.select(version), "version", "left_anti")
 
     banded = originals.select("node", "shingles", F.explode("buckets").alias("bucket"))
     members = materialize(_with_first(banded, "bucket"), "bucket-members")
@@ -124,7 +125,7 @@ def _with_first(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` several nodes share, each with the `first` of those nodes."""
     ends = rows.groupBy(key).agg(F.min("node").alias("first"), F.max("node").alias("last"))
     shared = materialize(ends.where("first < last").drop("last"), f"shared-{key}")
-    return join_dimension(rows, shared, key, spread_by="node")
+    return join_sparse(rows, shared, key, spread_by="node")
 
 
 def _around_first(members: DataFrame) -> DataFrame:
@@ -149,16 +150,16 @@ def _unsettled_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
 def _verified_links(groups: DataFrame, sketches: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
     """Links `(a, b)` that connect every probing member of a group to all members that are similar to it."""
 
-    def attach(tiles: DataFrame, values: DataFrame) -> DataFrame:
-        needed = values.join(tiles.select("node").distinct(), "node", "left_semi").distinct()
+    def attach(tiles: DataFrame, members: DataFrame, values: DataFrame) -> DataFrame:
+        needed = join_sparse(values, members.select("node").distinct(), "node", "left_semi").distinct()
         return sharded_join(tiles, needed, "node", spread_by="tile")
 
-    sketched = attach(_tiles(groups, settings.shard_texts), sketches)
+    sketched = attach(_tiles(groups, settings.shard_texts), groups, sketches)
     likely = map_groups(sketched, "tile", partial(_screen, settings), "tile long, node long, component long")
     likely = materialize(likely, "likely-duplicates")
     if likely.isEmpty():
         return likely.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    return map_groups(attach(likely, texts), "tile", partial(_verify, settings), "a long, b long")
+    return map_groups(attach(likely, likely, texts), "tile", partial(_verify, settings), "a long, b long")
 
 
 def _tiles(groups: DataFrame, shard_texts: int) -> DataFrame:
