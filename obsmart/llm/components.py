@@ -28,9 +28,8 @@ def smallest_members(links: DataFrame) -> DataFrame:
     The smallest node itself gets no row.
     """
     while True:
-        downward = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        together = downward.repartition("a").sortWithinPartitions("a")
-        stars = materialize(map_batches(together, _stars, "node long, component long"), "stars")
+        # Reducing before the shuffle too leaves a busy node one link from each task.
+        stars = materialize(_reduced(_reduced(links).repartition("a")).toDF("node", "component"), "stars")
         if _shared_nodes(stars).isEmpty():
             return stars
         centres = stars.groupBy("node").agg(F.min("component")).toDF("component", "above")
@@ -49,6 +48,11 @@ def merge_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return roots
 
 
+def _reduced(links: DataFrame) -> DataFrame:
+    # The sort makes a task that is run again give the same stars.
+    return map_batches(links.sortWithinPartitions("a", "b"), _stars, "a long, b long")
+
+
 def _stars(batches: Batches) -> Results:
     last_link: list[pa.RecordBatch] = []
     for chunk in batched(batches, _BATCHES_AT_ONCE):
