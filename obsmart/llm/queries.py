@@ -39,6 +39,25 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(read_documents(spark, data_dir))
 
 
+# Compares every two texts that share a shingle.
+NEAR_DUPLICATE_CLASSES_SQL = r"""
+with recursive split as (
+    select doc_id, regexp_extract_all(lower(text), '\S+') as words from documents where len(words) > 0
+), bags as (
+    select doc_id, shingle, count(*) as weight, sum(count(*)) over (partition by doc_id) as total
+    from (select doc_id, unnest([hash(array_to_string(words[n : n + 4], ' '))
+                                 for n in generate_series(1, greatest(len(words) - 4, 1))]) as shingle from split)
+    group by doc_id, shingle
+), links as (
+    select a.doc_id as a, b.doc_id as b from bags a join bags b using (shingle) group by 1, 2, a.total, b.total
+    having 9 * sum(least(a.weight, b.weight)) >= 4 * (a.total + b.total)
+), reached as (
+    select doc_id, doc_id as other from documents union select doc_id, b from reached join links on a = other
+)
+select doc_id, min(other) as class_id, min(other) = doc_id as kept from reached group by doc_id
+"""
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without boilerplate, and the numbers of the lines that went."""
     return drop_recurring_lines(read_documents(spark, data_dir).select("doc_id", "text"))
@@ -75,6 +94,22 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_duplicates(read_embeddings(spark, data_dir))
 
 
+EMBEDDING_COMPONENTS_SQL = """
+with recursive usable as (
+    select vec_id, embedding::double[] as vector from embeddings
+    where len([x for x in embedding if isfinite(x)]) = len(embedding) and len([x for x in embedding if x != 0]) > 0
+), links as (
+    select a.vec_id as a, b.vec_id as b from usable a join usable b
+    on a.vec_id != b.vec_id and list_cosine_similarity(a.vector, b.vector) >= 0.9
+), reached as (
+    select vec_id, vec_id as other from embeddings union select vec_id, b from reached join links on a = other
+)
+select vec_id, (select count(*) from links where a = vec_id) as n_links, min(other) as component_id,
+       min(other) = vec_id as kept
+from reached group by vec_id
+"""
+
+
 def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best inner products of every hundredth vector."""
     embeddings = read_embeddings(spark, data_dir)

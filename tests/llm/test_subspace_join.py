@@ -3,12 +3,14 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from obsmart.llm import queries
 from obsmart.llm.cells import Cells
 from obsmart.llm.subspace_join import JoinSettings, embedding_duplicates
 from tests.llm.corpus import embeddings, smallest_reachable, with_clutter
-from tests.support import bag
+from tests.support import assert_matches_sql, bag
 
 
 def clustered(dimensions: int) -> np.ndarray:
@@ -60,5 +62,11 @@ def test_odd_rows(spark):
     assert bag(embedding_duplicates(cluttered, JoinSettings(threshold=0.8))) == Counter(expected)
 
 
+def test_the_query_matches_its_statement(spark, tmp_path):
+    rows = [*enumerate(clustered(32)), (-1, None), (-2, [0.0] * 32), (-3, [math.nan] * 32)]
+    pq.write_table(embeddings(spark, rows).toArrow(), tmp_path / "embeddings.parquet")
+    assert_matches_sql(queries.embedding_dedup(spark, str(tmp_path)), queries.EMBEDDING_COMPONENTS_SQL, tmp_path)
+
+
 def test_empty_table(spark):
     assert embedding_duplicates(embeddings(spark, [])).collect() == []
