@@ -7,8 +7,8 @@
 4. Where a bucket still holds several classes, all texts outside its largest class are compared with
    the rest. So no link within a bucket is lost, and a bucket of any size is neither cut nor skipped.
 
-Comparisons run in tiles of bounded size. A tile first screens its members by their signatures, so
-only texts with a likely partner are shuffled, and it returns a spanning forest rather than pairs.
+Comparisons run in tiles of bounded size. Large tiles first screen by signatures alone. Only the texts
+with a likely partner are then shuffled into small tiles, which return a spanning forest, not pairs.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsmart.llm import columns
@@ -35,19 +35,22 @@ from obsmart.sources.scratch import materialize
 # The signing arrays of a slice this small stay in the processor's cache.
 _SIGNING_BYTES = 512 << 10
 _SHARD_SHINGLES = 500_000
+_PROBES_AT_ONCE = 32
+_MEMBER = ("node", "shingles", "component", "probes")
 
 
 @dataclass(frozen=True)
 class MinHashSettings:
     """By default, two texts exactly at the threshold share a band with probability 0.99994.
 
-    A tile holds two shards of about `shard_texts` texts each, or fewer if the texts are long.
+    A tile holds two shards, each of about `shard_signatures` signatures or `shard_texts` texts at most.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     bands: int = 32
     band_slots: int = 6
+    shard_signatures: int = 500
     shard_texts: int = 100
 
     @property
@@ -150,25 +153,25 @@ def _unsettled_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
 def _verified_links(groups: DataFrame, sketches: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
     """Links `(a, b)` that connect every probing member of a group to all members that are similar to it."""
 
-    def attach(tiles: DataFrame, members: DataFrame, values: DataFrame) -> DataFrame:
+    def tiled(members: DataFrame, values: DataFrame, load: Column) -> DataFrame:
         needed = join_sparse(values, members.select("node").distinct(), "node", "left_semi").distinct()
-        return sharded_join(tiles, needed, "node", spread_by="tile")
+        return sharded_join(_tiles(members, load), needed, "node", spread_by="tile")
 
-    sketched = attach(_tiles(groups, settings.shard_texts), groups, sketches)
-    likely = map_groups(sketched, "tile", partial(_screen, settings), "tile long, node long, component long")
-    likely = materialize(likely, "likely-duplicates")
+    sketched = tiled(groups, sketches, F.lit(1 / settings.shard_signatures))
+    schema = "group long, node long, shingles long, component long, probes boolean"
+    likely = materialize(map_groups(sketched, "tile", partial(_screen, settings), schema).distinct(), "likely")
     if likely.isEmpty():
         return likely.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    return map_groups(attach(likely, likely, texts), "tile", partial(_verify, settings), "a long, b long")
+    with_texts = tiled(likely, texts, 1 / settings.shard_texts + F.col("shingles") / _SHARD_SHINGLES)
+    return materialize(map_groups(with_texts, "tile", partial(_verify, settings), "a long, b long"), "links")
 
 
-def _tiles(groups: DataFrame, shard_texts: int) -> DataFrame:
+def _tiles(groups: DataFrame, load: Column) -> DataFrame:
     """Deal groups into tiles, so that each probing member meets every other member in one of them.
 
-    A small group is one tile. A large one is cut into shards of probing and of other members, and
-    each probing shard forms a tile with every other shard.
+    `load` is the share of a shard that a member takes up. A small group is one tile. A large one is cut
+    into shards of probing and of other members, and each probing shard forms a tile with every other.
     """
-    load = 1 / shard_texts + F.col("shingles") / _SHARD_SHINGLES
     loads = groups.groupBy("group").agg(
         F.sum(load).alias("load"),
         F.ceil(F.sum(F.when(F.col("probes"), load))).alias("probing"),
@@ -179,18 +182,27 @@ def _tiles(groups: DataFrame, shard_texts: int) -> DataFrame:
     shard = F.when(F.col("probes"), F.pmod(draw, probing)).otherwise(probing + F.pmod(draw, others))
     last_partner = F.when(F.col("probes"), probing + others).otherwise(probing) - 1
     partner = F.explode_outer(F.array_remove(F.sequence(F.lit(0), last_partner), shard))
-    paired = rows.select("group", "node", "component", shard.alias("shard"), partner.alias("partner"))
+    paired = rows.select(*groups.columns, shard.alias("shard"), partner.alias("partner"))
     tile = F.xxhash64("group", F.least("shard", "partner"), F.greatest("shard", "partner"))
-    return paired.select(tile.alias("tile"), "node", "component")
+    return paired.select(tile.alias("tile"), *_MEMBER)
 
 
 def _screen(settings: MinHashSettings, tile: pa.RecordBatch) -> list[tuple]:
-    """The members whose signature is close to that of a member of another class."""
+    """The probes and members of other classes whose signatures are close, as a new group.
+
+    The group is named after its members, so that the same ones from several buckets are verified once.
+    """
     sketches = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.uint8).reshape(len(tile), -1)
-    component = tile["component"].to_numpy()
-    close = (sketches[:, None] == sketches).sum(axis=2, dtype=np.uint16) >= settings.least_agreement
-    likely = (close & (component[:, None] != component)).any(axis=1)
-    return list(zip(*(tile[name].to_numpy()[likely].tolist() for name in ("tile", "node", "component"))))
+    members = node, _, component, probes = [tile[name].to_numpy(zero_copy_only=False) for name in _MEMBER]
+    likely, probing = np.zeros(len(tile), bool), np.flatnonzero(probes)
+    for start in range(0, len(probing), _PROBES_AT_ONCE):
+        some = probing[start : start + _PROBES_AT_ONCE]
+        close = (sketches[some, None] == sketches).sum(axis=2, dtype=np.uint16) >= settings.least_agreement
+        close &= component[some, None] != component
+        likely |= close.any(axis=0)
+        likely[some] |= close.any(axis=1)
+    group = xxhash.xxh3_64_intdigest(np.sort(node[likely]).tobytes()) >> 1
+    return [(group, *member) for member in zip(*(values[likely].tolist() for values in members))]
 
 
 def _verify(settings: MinHashSettings, tile: pa.RecordBatch) -> set[tuple]:

@@ -7,11 +7,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from obsmart.llm import queries
 from obsmart.llm.bag_minhash import Bags, shingle_bags, signatures
 from obsmart.llm.components import smallest_members
 from obsmart.llm.near_duplicates import MinHashSettings, _tiles, drop_near_duplicates, near_duplicate_classes
 from tests.llm.corpus import documents, edited, prose, smallest_reachable, with_clutter
-from tests.support import bag
+from tests.support import assert_matches_sql, bag
 
 
 def shingles(text: str) -> Counter:
@@ -68,10 +69,12 @@ def test_links_are_found_in_buckets_whose_first_text_is_unrelated(spark, no_broa
 
 
 def test_tiles_are_bounded_and_bring_every_probe_together_with_every_member(spark):
-    group = spark.range(400).selectExpr("7 as group", "id as node", "1 as shingles", "id as component", "id < 30 as probes")
-    tiles = [row[1] for row in _tiles(group, 10).groupBy("tile").agg(F.collect_list("node")).collect()]
+    member = ["7 as group", "id as node", "1 as shingles", "id as component", "id < 30 as probes"]
+    group = spark.range(400).selectExpr(*member)
+    tiles = [row[1] for row in _tiles(group, F.lit(0.1)).groupBy("tile").agg(F.collect_list("node")).collect()]
     assert max(map(len, tiles)) < 50
-    assert {(a, b) for tile in tiles for a in tile for b in tile if a < 30} == {(a, b) for a in range(30) for b in range(400)}
+    together = {(a, b) for tile in tiles for a in tile for b in tile}
+    assert together >= {(a, b) for a in range(30) for b in range(400)}
 
 
 def test_odd_rows(spark):
@@ -94,6 +97,11 @@ def test_empty_table(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
 
 
+def test_the_sample_corpus(spark, sample_tables):
+    folder = sample_tables / "sf0.01"
+    assert_matches_sql(queries.near_duplicates(spark, str(folder)), queries.NEAR_DUPLICATE_CLASSES_SQL, folder)
+
+
 def test_components_of_a_chain_and_a_star_that_span_many_tasks(spark, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
     chain = random.Random(0).sample(range(40), 40)
