@@ -57,12 +57,15 @@ def train_identifier(
     counts = _frequent_grams(texts, max_grams)
 
     trial = LanguageIdentifier(_models(counts, "fitting"), {})
-    scored = identify_languages(texts.where("calibrates"), trial).where("lang_pred = lang and symbols > 0")
-    excess = F.col("cross_entropy") - _LENGTH_SLACK / F.sqrt("symbols")
+    scored = identify_languages(texts.where("calibrates"), trial)
+    # A text that is taken for another language is probably mislabelled.
+    entropy = F.when(F.col("lang_pred") == F.col("lang"), F.col("cross_entropy"))
+    excess = entropy - F.try_divide(F.lit(_LENGTH_SLACK), F.sqrt("symbols"))
     # Rounding bounds the state of the exact percentiles, which do not depend on the order of rows.
     tail = F.percentile(F.round(excess, 2), 1 - false_rejections)
-    limits = scored.groupBy("lang").agg(F.greatest(tail, F.median(F.round("cross_entropy", 2)) + _LEAST_MARGIN))
-    return LanguageIdentifier(_models(counts, "all"), dict(limits.collect()))
+    limit = F.greatest(tail, F.median(F.round(entropy, 2)) + _LEAST_MARGIN)
+    limits = scored.groupBy("lang").agg(limit.alias("limit"))
+    return LanguageIdentifier(_models(counts, "all"), dict(limits.dropna().collect()))
 
 
 def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) -> DataFrame:

@@ -58,6 +58,8 @@ def map_batches(rows: DataFrame, step: Callable[[Batches], Results], schema: str
     def run(batches: Batches) -> Batches:
         for columns in step(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_arrays(list(columns), schema=arrow_fields)
+        # The process outlives the task, and would sit idle on all that Arrow has ever needed.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, fields)
 
