@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterable
-from functools import partial
+from functools import lru_cache, partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -33,6 +33,8 @@ from obsmart.sources.scratch import materialize
 _MANIFEST = "manifest"
 _ENCODING_BYTES = 4 << 20
 _REMEMBERED_BYTES = 128 << 20
+# What Python spends on a remembered word besides its content.
+_ENTRY_BYTES = 120
 _TOKENS_PER_READ = 2 << 20
 # A cut after these bytes might follow white space. All white space lies below U+3001.
 _MAY_END_SPACE = np.isin(np.arange(256), [chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()])
@@ -52,7 +54,8 @@ def write_token_files(
     """
     spark = documents.sparkSession
     definition = vocabularies.read_definition(tokenizer_file)
-    if not vocabularies.encodes_probe_by(vocabularies.load(definition), _cut(pa.array([vocabularies.PROBE]))[0].tolist()):
+    probe_words, _ = _cut(pa.array([vocabularies.PROBE]))
+    if not vocabularies.encodes_probe_by(vocabularies.load(definition), probe_words.to_pylist()):
         raise ValueError(f"{tokenizer_file} has tokens that depend on the neighbouring words")
     if files.children(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
@@ -60,7 +63,8 @@ def write_token_files(
 
     texts = documents.where("doc_id is not null").select(columns.doc_id(), columns.text())
     ordered = texts.repartitionByRange(partitions_for(texts), "doc_id").sortWithinPartitions("doc_id", "text")
-    write = partial(_write, spark.sparkContext.broadcast(definition), files.qualified(spark, folder), end_id, file_tokens)
+    shared_definition = spark.sparkContext.broadcast(definition)
+    write = partial(_write, shared_definition, files.qualified(spark, folder), end_id, file_tokens)
     schema = "file string, first_doc_id long, last_doc_id long, documents long, tokens long"
     written = materialize(map_batches(ordered, write, schema), "token-files")
     # One row per file.
@@ -103,8 +107,9 @@ class _Encoder:
         return np.insert(ids, ends[1:], self._end_id), np.diff(ends) + 1
 
     def _packed_ids(self, words: pa.Array) -> pa.Array:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
+        # Frequent words are met early, so the latest ones are the first to be forgotten.
+        while self._known_bytes > _REMEMBERED_BYTES:
+            self._known_bytes -= _ENTRY_BYTES + sum(map(len, self._known.popitem()))
         words = words.to_numpy(zero_copy_only=False)
         packed = np.fromiter(map(self._known.get, words), object, len(words))
         is_new = np.equal(packed, None)
@@ -114,18 +119,25 @@ class _Encoder:
         pieces = (content[start:end] for start, end in pairwise((offsets * self.ids_as.itemsize).tolist()))
         packed[is_new] = np.fromiter(pieces, object, len(new))
         self._known.update(zip(new, packed[is_new]))
-        # Python spends about 120 bytes on an entry besides its content.
-        self._known_bytes += 120 * len(new) + sum(map(len, new)) + len(content)
+        self._known_bytes += _ENTRY_BYTES * len(new) + sum(map(len, new)) + len(content)
         return pa.array(packed, pa.large_binary())
 
 
+@lru_cache(maxsize=1)
+def _encoder_for(folder: str, definition: str, end_id: int) -> _Encoder:
+    """One encoder for all tasks that a process runs for a folder, so that they share what it remembers."""
+    return _Encoder(vocabularies.load(definition), end_id)
+
+
 def _cut(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
-    """Cut texts where white space begins: the words, each with the space before it, and each text's offsets."""
+    """Cut texts where white space begins and before a stop or comma after a letter: words and each text's offsets."""
     starts = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, 4 * texts.offset)
     content = np.frombuffer(texts.buffers()[2], np.uint8)[starts[0] : starts[-1]]
     is_cut = np.zeros(len(content) + 1, bool)
     spaces = np.flatnonzero((content[1:] == ord(" ")) | (content[1:] == ord("\n")))
     is_cut[spaces + 1] = ~_MAY_END_SPACE[content[spaces]]
+    stops = np.flatnonzero((content[1:] == ord(".")) | (content[1:] == ord(",")))
+    is_cut[stops + 1] = np.strings.isalpha(content[stops].view("S1"))
     is_cut[starts - starts[0]] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
@@ -133,7 +145,7 @@ def _cut(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
 
 
 def _write(definition: Broadcast, folder: str, end_id: int, file_tokens: int, batches: Batches) -> Results:
-    encoder = _Encoder(vocabularies.load(definition.value), end_id)
+    encoder = _encoder_for(folder, definition.value, end_id)
 
     def numbered_parts() -> Iterable[tuple]:
         total = 0

@@ -24,6 +24,7 @@ AWKWARD_TEXTS = [
     "no break   wide　 　gap  line\x85 \x1c end\x00nul",
     "a<|endoftext|>b  <|endoftext|> <|startoftext|>\n<|ENDOFTEXT|>",
     "漢字かな交じり文 🙂🙂 👩‍👩‍👧 à  à\n\nà",
+    "e.g. www.example.org,... wait.'s it's,'ll a.\nb x.5",
     "x" * 20_000,
 ]
 
