@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from obsmart.llm import columns
 from obsmart.llm.tasks import map_groups
-from obsmart.operators.relational import join_dimension
+from obsmart.operators.relational import join_dimension, join_sparse
 from obsmart.sources.scratch import materialize
 
 WILDCARD = "<*>"
@@ -66,13 +66,14 @@ def drop_recurring_lines(
     pass through, an existing `dropped_lines` is replaced, and an empty table gives an empty result.
     """
     lines, recurring, _ = _mine(documents, settings)
-    doomed = join_dimension(lines, recurring, "template_hash", spread_by="document")
+    doomed = join_sparse(lines, recurring, "template_hash", spread_by="document")
     if keep_first:
         doomed = doomed.where(F.coalesce(F.col("document.doc_id") != F.col("first_doc_id"), F.lit(True)))
     numbers = doomed.groupBy("document").agg(F.sort_array(F.collect_set("number")).alias("dropped"))
 
     rows = documents.select(columns.identity(), columns.whole_row())
-    rows = rows.join(materialize(numbers, "dropped-lines"), "document", "left")
+    # Much of any corpus has boilerplate, so this side grows with it and is never broadcast.
+    rows = rows.join(materialize(numbers, "dropped-lines").hint("merge"), "document", "left")
     rows = rows.withColumn("lines", F.when(F.isnotnull("dropped"), F.split("row.text", "\n")))
     kept_numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     cleaned = F.array_join(F.transform(kept_numbers, lambda number: F.get("lines", number)), "\n")
@@ -91,11 +92,11 @@ def _mine(documents: DataFrame, settings: TemplateSettings) -> tuple[DataFrame,
         F.count("*").alias("lines"), (F.min("shape_hash") < F.max("shape_hash")).alias("is_mixed")
     )
     promising = materialize(leaves.where(f"is_mixed and lines >= {settings.min_documents}").select("leaf"), "leaves")
-    shapes = shaped.select("leaf", "shape").distinct().join(promising, "leaf", "left_semi")
+    shapes = join_sparse(shaped.select("leaf", "shape"), promising, "leaf", "left_semi").distinct()
     generalized = _generalize(materialize(shapes, "shapes"), settings)
 
     renamed = generalized.select("shape_hash", F.xxhash64("template").alias("template_hash"))
-    lines = join_dimension(lines, materialize(renamed, "templates"), "shape_hash", spread_by="document", how="left")
+    lines = join_sparse(lines, materialize(renamed, "templates"), "shape_hash", "left", spread_by="document")
     lines = lines.select("document", "number", F.coalesce("template_hash", "shape_hash").alias("template_hash"))
     lines = materialize(lines, "line-templates")
     per_text = lines.groupBy("template_hash", "document.text_hash").agg(F.min("document.doc_id").alias("doc_id"))
