@@ -111,9 +111,12 @@ def _lines(documents: DataFrame, settings: TemplateSettings) -> DataFrame:
     texts = documents.select(columns.identity(), columns.text())
     lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     line = F.col("line")
-    lines = lines.where(line.rlike(r"\S")).withColumn("line", F.trim(F.regexp_replace(line, r"\s\s+|[\t-\r]", " ")))
+    # Most lines have neither digits nor odd spacing, and one quick scan spares them the costly patterns.
+    lines = lines.where(line.rlike(r"\S")).withColumn("is_odd", line.rlike(r"[\t-\r\d]") | line.contains("  "))
+    single_spaced = F.when(F.col("is_odd"), F.regexp_replace(line, r"\s+", " ")).otherwise(line)
+    lines = lines.withColumn("line", F.trim(single_spaced))
     # A line without a plain word is data, such as a row of figures, and keeps its numbers.
-    has_fields = line.rlike(r"\d") & line.rlike(r"(?<![^ ])[^ \d\p{L}]*+\p{L}[^ \d]*+(?![^ ])")
+    has_fields = F.col("is_odd") & line.rlike(r"(?<![^ ])[^ \d\p{L}]*+\p{L}[^ \d]*+(?![^ ])")
     masked = F.regexp_replace(line, r"(?<![^ ])[^ \d]*+\d[^ ]*+", WILDCARD)
     shaped = lines.select("document", "number", F.when(has_fields, masked).otherwise(line).alias("shape"))
     gaps = F.octet_length("shape") - F.octet_length(F.replace("shape", F.lit(" ")))
