@@ -36,6 +36,8 @@ from obsmart.sources.scratch import materialize
 _SIGNING_BYTES = 512 << 10
 _SHARD_SHINGLES = 500_000
 _PROBES_AT_ONCE = 32
+_PARTNERS_AT_ONCE = 10_000
+_NAMING_SLOTS = 8
 _MEMBER = ("node", "shingles", "component", "probes")
 
 
@@ -159,7 +161,9 @@ def _verified_links(groups: DataFrame, sketches: DataFrame, texts: DataFrame, se
 
     sketched = tiled(groups, sketches, F.lit(1 / settings.shard_signatures))
     schema = "group long, node long, shingles long, component long, probes boolean"
-    likely = materialize(map_groups(sketched, "tile", partial(_screen, settings), schema).distinct(), "likely")
+    screened = map_groups(sketched, "tile", partial(_screen, settings), schema)
+    likely = screened.groupBy("group", "node", "shingles", "component").agg(F.max("probes").alias("probes"))
+    likely = materialize(likely, "likely")
     if likely.isEmpty():
         return likely.select(F.col("node").alias("a"), F.col("component").alias("b"))
     with_texts = tiled(likely, texts, 1 / settings.shard_texts + F.col("shingles") / _SHARD_SHINGLES)
@@ -177,20 +181,25 @@ def _tiles(groups: DataFrame, load: Column) -> DataFrame:
         F.ceil(F.sum(F.when(F.col("probes"), load))).alias("probing"),
         F.ceil(F.sum(F.when(F.col("probes"), 0).otherwise(load))).alias("others"),
     )
-    rows = join_dimension(groups, materialize(loads.where("load > 2"), "large-groups"), "group", "node", "left")
+    large = materialize(loads.where("load > 2"), "large-groups")
+    rows = join_dimension(groups, large, "group", spread_by="node", how="left")
+    whole = rows.where("load is null").select(F.col("group").alias("tile"), *_MEMBER)
+
     probing, others, draw = F.col("probing"), F.col("others"), F.xxhash64("node")
     shard = F.when(F.col("probes"), F.pmod(draw, probing)).otherwise(probing + F.pmod(draw, others))
-    last_partner = F.when(F.col("probes"), probing + others).otherwise(probing) - 1
-    partner = F.explode_outer(F.array_remove(F.sequence(F.lit(0), last_partner), shard))
-    paired = rows.select(*groups.columns, shard.alias("shard"), partner.alias("partner"))
-    tile = F.xxhash64("group", F.least("shard", "partner"), F.greatest("shard", "partner"))
-    return paired.select(tile.alias("tile"), *_MEMBER)
+    last = F.when(F.col("probes"), probing + others).otherwise(probing) - 1
+    first = F.explode(F.sequence(F.lit(0), last, F.lit(_PARTNERS_AT_ONCE)))
+    partner = F.explode(F.sequence("first", F.least(F.col("first") + _PARTNERS_AT_ONCE - 1, last)))
+    paired = rows.where("load is not null").withColumn("first", first).withColumn("partner", partner)
+    tile = F.xxhash64("group", F.least(shard, "partner"), F.greatest(shard, "partner"))
+    return whole.union(paired.where(F.col("partner") != shard).select(tile, *_MEMBER))
 
 
 def _screen(settings: MinHashSettings, tile: pa.RecordBatch) -> list[tuple]:
     """The probes and members of other classes whose signatures are close, as a new group.
 
-    The group is named after its members, so that the same ones from several buckets are verified once.
+    Groups of the same name are verified as one, which spares repeating the work for every shared bucket.
+    A small group is named after its members, and a large one after the signature that most of them have.
     """
     sketches = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.uint8).reshape(len(tile), -1)
     members = node, _, component, probes = [tile[name].to_numpy(zero_copy_only=False) for name in _MEMBER]
@@ -201,7 +210,9 @@ def _screen(settings: MinHashSettings, tile: pa.RecordBatch) -> list[tuple]:
         close &= component[some, None] != component
         likely |= close.any(axis=0)
         likely[some] |= close.any(axis=1)
-    group = xxhash.xxh3_64_intdigest(np.sort(node[likely]).tobytes()) >> 1
+    is_large = likely.sum() > settings.shard_texts
+    name = np.median(sketches[likely, :_NAMING_SLOTS], axis=0) if is_large else np.sort(node[likely])
+    group = xxhash.xxh3_64_intdigest(name.tobytes()) >> 1
     return [(group, *member) for member in zip(*(values[likely].tolist() for values in members))]
 
 

@@ -63,12 +63,13 @@ def test_classes_equal_brute_force(spark):
 def test_links_are_found_in_buckets_whose_first_text_is_unrelated(spark, no_broadcasts):
     # Bands of one slot put nearly everything that has the passage into the buckets of the passage itself.
     texts = [prose(2, 100), *(f"{prose(2, 100)} {edited(prose(n // 2, 40), 1, n)}" for n in range(60))]
-    settings = MinHashSettings(bands=8, band_slots=1, shard_texts=5)
+    settings = MinHashSettings(bands=8, band_slots=1, shard_signatures=10, shard_texts=3)
     found = near_duplicate_classes(documents(spark, enumerate(texts)), settings)
     assert dict(bag(found, "doc_id", "class_id").keys()) == brute_force(texts)
 
 
-def test_tiles_are_bounded_and_bring_every_probe_together_with_every_member(spark):
+def test_tiles_are_bounded_and_bring_every_probe_together_with_every_member(spark, monkeypatch):
+    monkeypatch.setattr("obsmart.llm.near_duplicates._PARTNERS_AT_ONCE", 7)
     member = ["7 as group", "id as node", "1 as shingles", "id as component", "id < 30 as probes"]
     group = spark.range(400).selectExpr(*member)
     tiles = [row[1] for row in _tiles(group, F.lit(0.1)).groupBy("tile").agg(F.collect_list("node")).collect()]
