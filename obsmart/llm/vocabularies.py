@@ -17,6 +17,11 @@ from obsmart.llm.arrays import offsets_of
 PROBE = "It's  a\ttest:\n\n 12 naïve ΣΟΦΟΣ, 漢字 <|endoftext|> of the end. "
 _WORDS_AT_ONCE = 256
 
+# A byte-level vocabulary spells a visible byte as itself, and the others, in order, as the characters from U+0100 on.
+_VISIBLE_BYTES = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
+_OTHER_BYTES = sorted(set(range(256)) - set(_VISIBLE_BYTES))
+_BYTE_OF = {chr(byte): byte for byte in _VISIBLE_BYTES} | {chr(256 + n): byte for n, byte in enumerate(_OTHER_BYTES)}
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A file in `folder`, which defaults to the environment's `TOKENIZER_DIR`."""
@@ -46,6 +51,11 @@ def encode_words(tokenizer: Tokenizer, words: Sequence[str]) -> tuple[np.ndarray
     return np.concatenate(ids), offsets_of(np.concatenate(lengths))
 
 
+def piece_bytes(piece: str) -> bytes:
+    """The bytes that a piece of a byte-level vocabulary spells. An added token in other characters is plain text."""
+    return bytes(map(_BYTE_OF.get, piece)) if _BYTE_OF.keys() >= set(piece) else piece.encode()
+
+
 def encodes_probe_by(tokenizer: Tokenizer, words: Sequence[str]) -> bool:
     """Whether these words of `PROBE`, encoded one by one, give its ids."""
     return encode_words(tokenizer, words)[0].tolist() == tokenizer.encode(PROBE, add_special_tokens=False).ids

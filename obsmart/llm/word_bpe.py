@@ -23,6 +23,7 @@ import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers.decoders import ByteLevel
 
 from obsmart.llm import columns, vocabularies
 from obsmart.llm.arrays import as_lists, list_offsets, offsets_of
@@ -169,15 +170,20 @@ def _assemble(frequent: Broadcast, definition: Broadcast | None, batches: Batche
 
 @lru_cache(maxsize=2)
 def _piece_table(definition: str) -> pa.RecordBatch:
-    vocabulary = vocabularies.load(definition).get_vocab()
-    return pa.record_batch({"id": list(vocabulary.values()), "piece": list(vocabulary)})
+    """Each `id` and its `piece`. Byte-level pieces are stored as their bytes, so that they only need joining up."""
+    tokenizer = vocabularies.load(definition)
+    vocabulary = tokenizer.get_vocab()
+    pieces = map(vocabularies.piece_bytes, vocabulary) if isinstance(tokenizer.decoder, ByteLevel) else vocabulary
+    return pa.record_batch({"id": list(vocabulary.values()), "piece": list(pieces)})
 
 
 def _decoded(definition: str, ids: pa.ListArray) -> pa.Array:
-    """An inner hash join of the ids to their pieces that keeps their order, and then the tokenizer's decoder."""
+    """An inner hash join of the ids to their pieces that keeps their order, put together as the tokenizer does."""
     table, decoder = _piece_table(definition), vocabularies.load(definition).decoder
     matches = pc.index_in(ids.flatten(), table["id"].cast(ids.type.value_type))
     offsets = list_offsets(ids)
     offsets -= np.searchsorted(np.flatnonzero(matches.is_null()), offsets)
     pieces = as_lists(table["piece"].take(matches.drop_null()), offsets)
+    if isinstance(decoder, ByteLevel):
+        return pa.array(text.decode(errors="replace") for text in pc.binary_join(pieces, b"").to_pylist())
     return pc.binary_join(pieces, " ") if decoder is None else pa.array(map(decoder.decode, pieces.to_pylist()))
