@@ -29,7 +29,7 @@ from obsmart.llm.arrays import as_lists, row_sums, scramble
 from obsmart.llm.bag_minhash import shingle_bags, signatures
 from obsmart.llm.components import smallest_members
 from obsmart.llm.tasks import Batches, Results, map_batches, map_groups, text_slices
-from obsmart.operators.relational import join_dimension, join_sparse, sharded_join
+from obsmart.operators.relational import first_per_key, join_dimension, join_sparse, sharded_join
 from obsmart.sources.scratch import materialize
 
 # The signing arrays of a slice this small stay in the processor's cache.
@@ -81,9 +81,20 @@ def near_duplicate_classes(documents: DataFrame, settings: MinHashSettings = Min
 
 
 def drop_near_duplicates(documents: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
-    """The rows that `near_duplicate_classes` keeps, with all their columns."""
+    """The rows that `near_duplicate_classes` keeps, with all their columns.
+
+    Rows with the same id and the same text are one document, which stays once. If their other columns
+    differ, the row that is least when written out as text stays.
+    """
     rows = documents.select(columns.doc_id(), columns.whole_row())
-    return columns.unpack(join_sparse(rows, _duplicates(documents, settings), "doc_id", "left_anti"))
+    duplicates = _duplicates(documents, settings).select("doc_id")
+    reused = rows.groupBy("doc_id").count().where("doc_id is not null and count > 1").select("doc_id")
+    reused = materialize(reused.join(duplicates, "doc_id", "left_anti"), "reused-ids")
+    kept = join_sparse(rows, duplicates.union(reused), "doc_id", "left_anti")
+    if not reused.isEmpty():
+        sharing = join_sparse(rows, reused, "doc_id", "left_semi")
+        kept = kept.union(first_per_key(sharing, ["doc_id", "row.text"], [F.col("row").cast("string")]))
+    return columns.unpack(kept)
 
 
 def _duplicates(documents: DataFrame, settings: MinHashSettings) -> DataFrame:

@@ -91,7 +91,15 @@ def test_odd_rows(spark):
 
     kept = drop_near_duplicates(cluttered)
     assert kept.columns == cluttered.columns
-    assert bag(kept, "doc_id", "class_id") == Counter((doc, "class_id") for doc, _ in rows if doc not in classes)
+    assert bag(kept, "doc_id", "class_id") == Counter({(doc, "class_id") for doc, _ in rows if doc not in classes})
+
+
+def test_a_repeated_document_stays_once(spark, no_broadcasts):
+    rows = [(1, prose(1, 30), "north")] * 50 + [(2, prose(2, 30), "south"), (2, prose(2, 30), "east")]
+    rows += [(3, prose(3, 30), None), (3, prose(4, 30), None), (4, prose(1, 30), None), (4, prose(1, 30), None)]
+    rows += [(5, None, None)] * 2 + [(None, prose(6, 30), None)] * 2
+    kept = drop_near_duplicates(documents(spark, rows).withColumn("tags", F.create_map(F.lit("a"), F.lit(1))))
+    assert bag(kept, "doc_id", "text", "lang") == Counter([rows[0], *rows[51:54], *rows[-3:]])
 
 
 def test_empty_table(spark):

@@ -49,6 +49,7 @@ def test_boilerplate_survives_once(outputs):
 
 def test_one_document_of_each_class_stays(outputs):
     assert by_id(outputs["line_dedup"]).keys() - by_id(outputs["near_dedup"]).keys() == {200, 201}
+    assert bag(outputs["line_dedup"], "doc_id")[(7,)] == 2 and set(bag(outputs["near_dedup"], "doc_id").values()) == {1}
 
 
 def test_the_mixture_repeats_rows_and_each_is_encoded(outputs, word_tokenizer):
