@@ -42,7 +42,10 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each class of near duplicates, and all rows without an id or without words."""
+    """Keep the smallest id of each class of near duplicates. A row that repeats both id and text stays once.
+
+    Rows without an id all stay, and a null or blank text is nobody's duplicate.
+    """
     return drop_near_duplicates(docs)
 
 
