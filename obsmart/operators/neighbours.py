@@ -53,8 +53,10 @@ def nearest_cities(cities: DataFrame, count: int = 5, within_m: int = 50_000) ->
 
     located = locate(cities)
     candidates = materialize(_with_radius(_lowest_ids(located, listed), count, widest), "neighbour-candidates")
-    searches = _cubes_to_search(candidates.where("rank_at_site = 1"), widest, finest_level)
-    residents = _cubes_lived_in(candidates, widest, finest_level)
+    level = F.least(F.floor(F.log2(widest / F.col("radius"))), F.lit(finest_level)).cast("int")
+    sites = candidates.where("rank_at_site = 1").withColumn("level", level)
+    searches = _cubes_to_search(sites, widest)
+    residents = _cubes_lived_in(candidates, widest, sites.agg(F.collect_set("level")).first()[0])
 
     chord = sphere.chord(F.col("point"), F.col("origin"))
     found = (
@@ -104,17 +106,16 @@ def _cube_side(widest: float) -> Column:
     return widest / F.pow(2.0, F.col("level"))
 
 
-def _cubes_lived_in(candidates: DataFrame, widest: float, finest_level: int) -> DataFrame:
-    levelled = candidates.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(finest_level))))
+def _cubes_lived_in(candidates: DataFrame, widest: float, searched_levels: list[int]) -> DataFrame:
+    levelled = candidates.withColumn("level", F.explode(F.lit(sorted(searched_levels)).cast("array<int>")))
     cube = F.struct("level", *[F.floor(F.col("point")[axis] / _cube_side(widest)).alias(axis) for axis in AXES])
     return levelled.select(cube.alias("cube"), F.col("city_id").alias("neighbour_id"), "point")
 
 
-def _cubes_to_search(sites: DataFrame, widest: float, finest_level: int) -> DataFrame:
+def _cubes_to_search(sites: DataFrame, widest: float) -> DataFrame:
     """The cubes, at most three along each axis, that a site's radius reaches and the surface crosses."""
     origin, radius, side = F.col("origin"), F.col("radius"), _cube_side(widest)
-    level = F.least(F.floor(F.log2(widest / radius)), F.lit(finest_level)).cast("int")
-    cubes = sites.select("site", F.col("point").alias("origin"), "radius", level.alias("level"))
+    cubes = sites.select("site", F.col("point").alias("origin"), "radius", "level")
     for axis in AXES:
         first, last = F.floor((origin[axis] - radius) / side), F.floor((origin[axis] + radius) / side)
         cubes = cubes.withColumn(axis, F.explode(F.sequence(first, last)))
