@@ -45,13 +45,15 @@ class JoinSettings:
     """Only `threshold` has an effect on the result.
 
     Cells are fitted to at most `sample_vectors` vectors. A tile holds about `tile_vectors` vectors of
-    a cell and four times as many probes at most.
+    a cell and four times as many probes at most. Long vectors get smaller tiles, whose cell vectors
+    have `tile_components` numbers in all, so that a task's memory does not grow with the dimensions.
     """
 
     threshold: float = 0.9
     block_dimensions: int = 8
     tile_vectors: int = 16_384
     sample_vectors: int = 32_768
+    tile_components: int = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -63,6 +65,10 @@ class _Space:
     def dimensions(self) -> int:
         return self.blocks * self.settings.block_dimensions
 
+    @property
+    def tile_vectors(self) -> int:
+        return max(min(self.settings.tile_vectors, self.settings.tile_components // self.dimensions), 1)
+
     @property
     def block_budget(self) -> int:
         """A block's share of the squared distance of linked vectors, with room for rounding their coordinates."""
@@ -125,7 +131,7 @@ def _join(vectors: DataFrame, count: int, space: _Space) -> DataFrame:
 
     sampled = F.pmod(F.xxhash64("node"), F.lit(count // settings.sample_vectors + 1)) == 0
     sample = rotated.where(sampled).select("rotated").limit(settings.sample_vectors).toArrow()["rotated"]
-    depth = max(_halvings(min(count / settings.tile_vectors, len(sample) / 8)), 2)
+    depth = max(_halvings(min(count / space.tile_vectors, len(sample) / 8)), 2)
     cells = [Cells.fit(points, depth) for points in space.blocked(sample.combine_chunks())]
 
     def placed(rows: DataFrame, schema: str) -> DataFrame:
@@ -135,8 +141,8 @@ def _join(vectors: DataFrame, count: int, space: _Space) -> DataFrame:
 
     sizes = placed(rotated.select("rotated"), "rotated binary").groupBy("cell")
     sizes = sizes.agg(
-        F.ceil(F.count_if("lives") / settings.tile_vectors).alias("home_shards"),
-        F.ceil(F.count("*") / (4 * settings.tile_vectors)).alias("probe_shards"),
+        F.ceil(F.count_if("lives") / space.tile_vectors).alias("home_shards"),
+        F.ceil(F.count("*") / (4 * space.tile_vectors)).alias("probe_shards"),
     )
     rows = join_dimension(placed(rotated, own), materialize(sizes.where("home_shards > 0"), "cells"), "cell", "node")
     tiles = _tiles(rows, rotated.columns).withColumn("block", F.col("cell") % space.blocks).drop("cell")

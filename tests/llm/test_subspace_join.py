@@ -8,7 +8,7 @@ import pytest
 
 from obsmart.llm import queries
 from obsmart.llm.cells import Cells
-from obsmart.llm.subspace_join import JoinSettings, embedding_duplicates
+from obsmart.llm.subspace_join import JoinSettings, _Space, embedding_duplicates
 from tests.llm.corpus import embeddings, smallest_reachable, with_clutter
 from tests.support import assert_matches_sql, bag
 
@@ -44,6 +44,12 @@ def test_crowded_cells_are_tiled_without_losing_or_repeating_a_link(spark, no_br
     assert bag(embedding_duplicates(embeddings(spark, enumerate(vectors)), settings)) == brute_force(vectors)
 
 
+def test_long_vectors_get_smaller_tiles_and_the_same_links(spark):
+    assert [_Space(JoinSettings(), blocks).tile_vectors for blocks in (1, 8, 128)] == [16_384, 16_384, 1024]
+    vectors, settings = clustered(200), JoinSettings(tile_components=200 * 64)
+    assert bag(embedding_duplicates(embeddings(spark, enumerate(vectors)), settings)) == brute_force(vectors)
+
+
 def test_a_point_reaches_the_cells_of_all_its_neighbours_and_few_others():
     points = np.random.default_rng(0).integers(-100, 100, (2000, 3)).astype(np.float32)
     cells = Cells.fit(points, 7)
