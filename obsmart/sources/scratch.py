@@ -6,12 +6,13 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from obsmart.session import overridden
+from obsmart.sources import files
 
 SETTING = "spark.checkpoint.dir"
 
@@ -43,15 +44,32 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once into a shared table and read on from there, without their lineage.
 
     Unlike `checkpoint()`, this runs the last stage only once, and later steps can prune columns.
-    Nothing needs the shuffle files of `rows` afterwards, so Spark is told to release them at once.
     """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
-    with overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):
-        rows.write.parquet(path, compression="zstd")
+    _write(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def resumable(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table that an earlier call has completed in `folder`, or else the result of `compute`, written there.
+
+    Each attempt has a subfolder of its own, so what a failed one has left is neither read nor removed.
+    """
+    for name in files.children(spark, folder):
+        if files.exists(spark, f"{folder}/{name}/_SUCCESS"):
+            return spark.read.parquet(f"{folder}/{name}")
+    path = f"{folder}/attempt-{uuid.uuid4().hex}"
+    _write(compute(), path)
+    return spark.read.parquet(path)
+
+
+def _write(rows: DataFrame, path: str) -> None:
+    # Nothing needs the shuffle files of `rows` afterwards, so Spark is told to release them at once.
+    with overridden(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):
+        rows.write.parquet(path, compression="zstd")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. A lost part is computed again."""
