@@ -6,6 +6,8 @@ last return the columns of `docs`, whichever those are. An empty table passes th
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from obsmart.llm.near_duplicates import drop_near_duplicates
 from obsmart.llm.queries import MIXTURE, WORD_TOKENIZER, read_documents
 from obsmart.llm.vocabularies import tokenizer_path
 from obsmart.llm.word_bpe import encode_documents
-from obsmart.sources.scratch import materialize
+from obsmart.sources.scratch import new_folder, resumable
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,9 +71,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the `documents` in `sf_dir`. Each result is written to the shared working space."""
-    docs = read_documents(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to the `documents` in `sf_dir`, writing each result as Parquet and reading it back.
+
+    Results go to `folder`, by default a new one in the shared working space. Given the folder of a run
+    that broke off, this goes on after its last complete stage. Other documents need another folder.
+    """
+    docs, folder = read_documents(spark, sf_dir), folder or new_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = resumable(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
