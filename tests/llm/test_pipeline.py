@@ -1,4 +1,5 @@
 from collections import Counter
+from functools import partial
 
 import pytest
 from tokenizers import Tokenizer
@@ -62,6 +63,26 @@ def test_the_mixture_repeats_rows_and_each_is_encoded(outputs, word_tokenizer):
     assert Counter((doc, count, tuple(ids), text) for doc, count, ids, text in outputs["bpe"].collect()) == expected
 
 
+def test_a_run_that_broke_off_goes_on_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    documents(spark, [(n, "some text") for n in range(9)]).write.parquet(str(tmp_path / "documents.parquet"))
+    started = []
+
+    def run_with(last_condition: str):
+        def keep(condition, spark, docs, sf_dir):
+            started.append(condition)
+            return docs.where(condition)
+
+        stages = [("first", partial(keep, "doc_id > 2")), ("last", partial(keep, last_condition))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "run"))
+
+    failing = "if(doc_id = 8, raise_error('broke off'), true)"
+    with pytest.raises(Exception, match="broke off"):
+        run_with(failing)
+    assert by_id(run_with("doc_id < 5")).keys() == {3, 4}
+    assert started == ["doc_id > 2", failing, "doc_id < 5"]
+
+
 def test_empty_table(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
