@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from obsmart.llm import columns
 from obsmart.llm.kneser_ney import Model, cross_entropies, estimate, letter_grams
-from obsmart.llm.tasks import Batches, Results, map_batches, ship_package, text_spans
+from obsmart.llm.tasks import Batches, Results, map_batches, release_memory, ship_package, text_spans
 from obsmart.operators.relational import join_dimension
 from obsmart.sources.scratch import materialize
 
@@ -137,6 +137,7 @@ def _prediction(spark: SparkSession, identifier: LanguageIdentifier) -> Column:
     @F.arrow_udf("lang_pred string, score double, cross_entropy double, symbols long, rejected boolean")
     def predict(texts: pa.Array) -> pa.Array:
         parts = [_predict(shared.value, texts[span].to_pylist()) for span in text_spans(texts)]
+        release_memory()
         return pa.chunked_array(parts, _PREDICTION).combine_chunks()
 
     return predict(columns.text())

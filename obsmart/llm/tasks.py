@@ -49,6 +49,15 @@ def ship_package(spark: SparkSession) -> None:
     _supplied_contexts.add(context)
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. A process outlives its task, and would sit on all that it has ever needed.
+
+    Arrow has one heap, and numpy and the tokenizers another, so neither can use what the other has freed.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(rows: DataFrame, step: Callable[[Batches], Results], schema: str) -> DataFrame:
     """Apply `step` to the batches of each partition."""
     ship_package(rows.sparkSession)
@@ -56,10 +65,10 @@ def map_batches(rows: DataFrame, step: Callable[[Batches], Results], schema: str
     arrow_fields = to_arrow_schema(fields)
 
     def run(batches: Batches) -> Batches:
+        release_memory()
         for columns in step(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_arrays(list(columns), schema=arrow_fields)
-        # The process outlives the task, and would sit idle on all that Arrow has ever needed.
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return rows.mapInArrow(run, fields)
 

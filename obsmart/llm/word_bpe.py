@@ -32,6 +32,8 @@ from obsmart.sources.scratch import materialize
 
 BROADCAST_BYTES = 32 << 20
 _IDS_AT_ONCE = 1 << 20
+# A hash table takes several times the bytes of its words.
+_HASHED_AT_ONCE = 250_000
 _DOCUMENT = "document struct<doc_id long, text_hash long>"
 
 
@@ -127,8 +129,21 @@ def _unpacked(frequent: Broadcast, column: str) -> pa.Array:
 
 
 def _probe(batch: pa.RecordBatch, frequent_words: pa.Array) -> np.ndarray:
-    """Each word's place among the frequent words, counted from 1; 0 for a rare word."""
-    return pc.index_in(batch["words"].flatten(), frequent_words).fill_null(-1).to_numpy() + 1
+    """Each word's place among the frequent words, counted from 1; 0 for a rare word.
+
+    They are hashed in parts, the most frequent first, and only the words not yet found probe the next.
+    """
+
+    def places(some: pa.Array, first: int) -> np.ndarray:
+        found = pc.index_in(some, frequent_words[first : first + _HASHED_AT_ONCE])
+        return found.fill_null(-first - 1).to_numpy() + (first + 1)
+
+    words = batch["words"].flatten()
+    numbers = places(words, 0)
+    for first in range(_HASHED_AT_ONCE, len(frequent_words), _HASHED_AT_ONCE):
+        missed = np.flatnonzero(numbers == 0)
+        numbers[missed] = places(words.take(missed), first)
+    return numbers
 
 
 def _rare_words(frequent: Broadcast, batches: Batches) -> Results:
@@ -144,7 +159,7 @@ def _word_numbers(frequent: Broadcast, batches: Batches) -> Results:
     """Each document as its compressed `_probe` numbers, which shuffle at half the size of its text."""
     frequent_words, compressor = _unpacked(frequent, "word"), zstandard.ZstdCompressor(level=1)
     for batch in batches:
-        numbers = _probe(batch, frequent_words).astype("<i4")
+        numbers = _probe(batch, frequent_words).astype("<i4", copy=False)
         documents = pairwise(list_offsets(batch["words"]).tolist())
         yield batch["document"], [compressor.compress(numbers[start:end].tobytes()) for start, end in documents]
 
