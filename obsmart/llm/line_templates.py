@@ -160,6 +160,13 @@ def _parse(shapes: DataFrame, key: Column, settings: TemplateSettings) -> DataFr
 
 
 def _parse_part(settings: TemplateSettings, part: pa.RecordBatch) -> list[tuple]:
+    """Parts are known by a hash, and among billions some collide. Shapes of different lengths still stay apart."""
+    gaps = pc.count_substring(part["shape"], " ").to_numpy()
+    leaves = [part] if gaps.min() == gaps.max() else [part.filter(gaps == count) for count in np.unique(gaps)]
+    return [row for leaf in leaves for row in _parse_leaf(settings, leaf)]
+
+
+def _parse_leaf(settings: TemplateSettings, part: pa.RecordBatch) -> list[tuple]:
     """Match the shapes of one leaf to templates, in sorted order so that the order of rows has no effect."""
     shapes = part["shape"].sort()
     tokens = pa.concat_arrays([pa.array([WILDCARD]), pc.split_pattern(shapes, " ").flatten()]).dictionary_encode()

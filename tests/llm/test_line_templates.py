@@ -1,6 +1,8 @@
 from collections import Counter
 
-from obsmart.llm.line_templates import TemplateSettings, drop_recurring_lines, recurring_templates
+import pyarrow as pa
+
+from obsmart.llm.line_templates import TemplateSettings, _parse_part, drop_recurring_lines, recurring_templates
 from tests.llm.corpus import by_id, documents, prose, with_clutter
 from tests.support import bag
 
@@ -47,6 +49,14 @@ def test_a_crowded_leaf_loses_neither_a_frequent_template_nor_a_rare_one(spark,
     assert bag(cleaned, "text") == Counter([("",)] * 155 + [(line,) for line in unrelated])
 
 
+def test_leaves_whose_hashes_collide_are_parsed_apart():
+    short, long = ["Sent from my desk", "Sent from my car"], ["Read the news at noon", "Read the news at night"]
+    part = pa.record_batch({"leaf": [1, 1, 2, 2], "shape": short + long, "in_parts": [False] * 4})
+    expected = [(1, shape, "Sent from my <*>", False) for shape in short]
+    expected += [(2, shape, "Read the news at <*>", False) for shape in long]
+    assert Counter(_parse_part(TemplateSettings(), part)) == Counter(expected)
+
+
 def test_odd_rows_and_keeping_the_first(spark):
     long = prose(7, 150_000)
     rows = [(n, f"{prose(n, 5)}\nAll pages end so") for n in range(10, 15)]
