@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from obsmart.llm import columns
 from obsmart.llm.kneser_ney import Model, cross_entropies, estimate, letter_grams
-from obsmart.llm.tasks import Batches, Results, map_batches, release_memory, ship_package, text_spans
+from obsmart.llm.tasks import Batches, Results, map_batches, prepare_session, release_memory, text_spans
 from obsmart.operators.relational import join_dimension
 from obsmart.sources.scratch import materialize
 
@@ -131,7 +131,7 @@ def _models(counts: pa.Table, column: str) -> dict[str, Model]:
 
 
 def _prediction(spark: SparkSession, identifier: LanguageIdentifier) -> Column:
-    ship_package(spark)
+    prepare_session(spark)
     shared = spark.sparkContext.broadcast(identifier)
 
     @F.arrow_udf("lang_pred string, score double, cross_entropy double, symbols long, rejected boolean")

@@ -18,7 +18,7 @@ from pyspark.sql.types import DataType
 from obsmart.llm import columns
 from obsmart.llm.license_texts import TEMPLATES, Template
 from obsmart.llm.patience import align
-from obsmart.llm.tasks import ship_package
+from obsmart.llm.tasks import prepare_session
 
 # Runs of letters, and numbers with their dots.
 _WORD = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
@@ -68,7 +68,7 @@ def scan_licenses(
         candidates = pc.if_else(pc.match_substring_regex(texts, has_seed, ignore_case=True), texts, "")
         return pa.array([_findings(text, wordings) if text else [] for text in candidates.to_pylist()], result_type)
 
-    ship_package(documents.sparkSession)
+    prepare_session(documents.sparkSession)
     rows = documents.select(columns.whole_row(), find(columns.text()).alias("findings"))
     names = F.sort_array(F.array_distinct("findings.license"))
     return columns.unpack(rows, licenses=names, findings=F.col("findings"))

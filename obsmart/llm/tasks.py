@@ -26,6 +26,8 @@ from obsmart.sources.scratch import new_folder
 Batches = Iterable[pa.RecordBatch]
 Results = Iterator[Sequence]
 
+# On its way to Python a batch is held several times over, all of it outside the executor's heap.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 12 << 20
 # The arrays that a step derives from text are some tens of times as large as the text.
 SLICE_BYTES = 2 << 20
 # What a row costs a step however short its text is.
@@ -34,7 +36,17 @@ _ROW_BYTES = 1024
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Ready a session for Python steps. Unless it has a limit of its own, its batches get `BATCH_BYTES`.
+
+    Spark reads that limit only when a result is computed, so it has to stay set. It changes no result.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Let the executors import this package, unless it came in an archive that they have already."""
     context, package = spark.sparkContext, Path(__file__).parents[1]
     if context in _supplied_contexts or not package.is_dir():
@@ -60,7 +72,7 @@ def release_memory() -> None:
 
 def map_batches(rows: DataFrame, step: Callable[[Batches], Results], schema: str) -> DataFrame:
     """Apply `step` to the batches of each partition."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_fields = to_arrow_schema(fields)
 

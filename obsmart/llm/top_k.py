@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsmart.llm import ball_tree
-from obsmart.llm.tasks import ship_package
+from obsmart.llm.tasks import prepare_session
 from obsmart.llm.vectors import as_matrix, is_finite, one_vector_per_id
 from obsmart.sources.scratch import materialize
 
@@ -101,7 +101,7 @@ def _trees(dealt: DataFrame, dimensions: int, leaf_vectors: int) -> DataFrame:
         np.savez(packed, **ball_tree.build(shard["vec_id"].to_numpy(), vectors, leaf_vectors)._asdict())
         return pa.table({"shard": shard["shard"][:1], "tree": [packed.getvalue()]})
 
-    ship_package(dealt.sparkSession)
+    prepare_session(dealt.sparkSession)
     return dealt.groupBy("shard").applyInArrow(build, "shard long, tree binary")
 
 
