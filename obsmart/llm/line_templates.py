@@ -12,22 +12,28 @@ could yield a recurring template go to Python.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched, chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsmart.llm import columns
-from obsmart.llm.tasks import map_groups
+from obsmart.llm.tasks import Batches, Results, map_batches, map_groups
 from obsmart.operators.relational import join_dimension, join_sparse
 from obsmart.sources.scratch import materialize
 
 WILDCARD = "<*>"
 _PART_BYTES = 8 << 20
+# A shape that would go to more tiles than this is cheaper to parse than to compare.
+_MOST_TILES = 32
 
 
 @dataclass(frozen=True)
@@ -35,7 +41,8 @@ class TemplateSettings:
     """A template recurs if `min_documents` different texts have it, so exact copies count once.
 
     A shape matches a template of its leaf if they share the fraction `similarity` of the tokens after
-    the `leading_tokens`. A leaf with more than `part_shapes` shapes is parsed in parts.
+    the `leading_tokens`. A leaf with more than `part_shapes` shapes is sifted and streamed instead of
+    being loaded whole, with the same result.
     """
 
     min_documents: int = 5
@@ -124,55 +131,137 @@ def _lines(documents: DataFrame, settings: TemplateSettings) -> DataFrame:
 
 
 def _generalize(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """The `shape_hash` and `template` of each shape that differs from its template.
+    """The `shape_hash` and `template` of each shape that differs from its template."""
+    is_crowded = (F.count("*") > settings.part_shapes) | (F.sum(F.octet_length("shape")) > _PART_BYTES)
+    leaves = shapes.groupBy("leaf").agg(is_crowded.alias("is_crowded"))
+    crowded = materialize(leaves.where("is_crowded").select("leaf"), "crowded-leaves")
+    small = join_sparse(shapes, crowded, "leaf", "left_anti")
+    parsed = map_groups(small, "leaf", partial(_parse_part, settings), "leaf long, shape string, template string")
+    parsed = parsed.select(F.xxhash64("shape").alias("shape_hash"), "template")
+    if not crowded.isEmpty():
+        large = join_sparse(shapes, crowded, "leaf", "left_semi")
+        large = large.withColumns({"shape_hash": F.xxhash64("shape"), "length": F.size(F.split("shape", " "))})
+        parsed = parsed.union(_parse_crowded(_without_loners(large, settings), settings))
+    return materialize(parsed, "parsed")
+
+
+def _without_loners(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Leave out shapes that provably neither join a template nor are joined, and so affect no other.
 
-    The parts of a crowded leaf are parsed apart, which folds a frequent template into a row per part.
-    What comes out is parsed again, grouped by each third of its tokens in turn and at last by leaf,
-    so that the scattered lines of a rare template meet as well.
+    Two shapes that differ in at most d places share one of the d + 1 rarest (position, token) pairs of
+    each. The shapes under such a pair are compared in one tile, or all stay if that would be too large.
+    A shape with a masked field stays too, since that agrees with any place that a template has opened.
     """
-    parsed = _parse(shapes, F.col("leaf"), settings)
-    settled, crowded = parsed.where("not in_parts"), parsed.where("in_parts")
-    if not crowded.isEmpty():
-        tokens = F.split("shape", " ")
-        third = F.ceil(F.greatest(F.size(tokens) - settings.leading_tokens, F.lit(1)) / 3).cast("int")
-        thirds = [F.slice(tokens, settings.leading_tokens + 1 + index * third, third) for index in range(3)]
-        for key in [*(F.xxhash64("leaf", part) for part in thirds), F.col("leaf")]:
-            merged = _parse(crowded.select("leaf", F.col("template").alias("shape")).distinct(), key, settings)
-            merged = merged.select(F.col("shape_hash").alias("earlier"), F.col("template").alias("merged"))
-            rows = crowded.withColumn("earlier", F.xxhash64("template"))
-            rows = join_dimension(rows, merged, "earlier", spread_by="shape_hash", how="left")
-            rows = rows.withColumn("template", F.coalesce("merged", "template"))
-            crowded = materialize(rows.select(parsed.columns), "crowded-leaves")
-    return settled.union(crowded).where(F.xxhash64("template") != F.col("shape_hash"))
-
-
-def _parse(shapes: DataFrame, key: Column, settings: TemplateSettings) -> DataFrame:
-    """Parse the shapes of each `key`, in as many parts as keep a task's memory and time bounded."""
-    keyed = shapes.withColumn("key", key)
-    load = F.greatest(F.count("*") / settings.part_shapes, F.sum(F.octet_length("shape")) / _PART_BYTES)
-    large = materialize(keyed.groupBy("key").agg(F.ceil(load).alias("parts")).where("parts > 1"), "large-leaves")
-    dealt = join_dimension(keyed, large, "key", spread_by="shape", how="left")
-    part = F.xxhash64("key", F.pmod(F.xxhash64("shape"), F.col("parts")))
-    dealt = dealt.select(part.alias("part"), "leaf", "shape", F.isnotnull("parts").alias("in_parts"))
-    schema = "leaf long, shape string, template string, in_parts boolean"
-    parsed = map_groups(dealt, "part", partial(_parse_part, settings), schema)
-    return materialize(parsed.select("leaf", F.xxhash64("shape").alias("shape_hash"), "template", "in_parts"), "parsed")
+    tokens, fields = F.split("shape", " "), F.col("length") - settings.leading_tokens
+    spare = fields - F.ceil(fields * settings.similarity)
+    pairs = shapes.withColumns({"spare": spare, "size": F.octet_length("shape")})
+    pairs = pairs.select("leaf", "shape_hash", "spare", "size", F.posexplode(tokens).alias("position", "token"))
+    pairs = pairs.select("shape_hash", "spare", "size", F.xxhash64("leaf", "position", "token").alias("pair"))
+    is_large = (F.count("*") > settings.part_shapes) | (F.sum("size") > _PART_BYTES) | (F.max("spare") >= _MOST_TILES)
+    counts = pairs.groupBy("pair").agg(F.count("*").alias("holders"), is_large.alias("is_large"))
+    shared = materialize(counts.where("holders > 1"), "shared-tokens")
+    pairs = join_dimension(pairs, shared, "pair", spread_by="shape_hash", how="left")
+    rarity = F.row_number().over(Window.partitionBy("shape_hash").orderBy(F.asc_nulls_first("holders"), "pair"))
+    rarest = pairs.withColumn("rarity", rarity).where("rarity <= spare + 1 and holders is not null")
+    rarest = materialize(rarest.select("shape_hash", "pair", "is_large"), "rarest-tokens")
+
+    tiles = rarest.where("not is_large").groupBy("shape_hash").agg(F.collect_list("pair").alias("pairs"))
+    tiles = shapes.join(tiles, "shape_hash").select(F.explode("pairs").alias("pair"), "shape_hash", "shape")
+    similar = map_groups(tiles, "pair", partial(_similar_shapes, settings), "shape_hash long")
+    masked = shapes.where(F.array_contains(F.slice(tokens, settings.leading_tokens + 1, F.col("length")), WILDCARD))
+    kept = similar.union(rarest.where("is_large").select("shape_hash")).union(masked.select("shape_hash"))
+    return join_sparse(shapes, materialize(kept.distinct(), "similar-shapes"), "shape_hash", "left_semi")
+
+
+def _similar_shapes(settings: TemplateSettings, tile: pa.RecordBatch) -> Iterator[tuple]:
+    """The hash of each shape that matches another one of the tile."""
+    for alike in _by_length(tile):
+        codes, _ = _encode(alike["shape"])
+        needed, matched = _needed(settings, codes.shape[1]), np.zeros(len(codes), bool)
+        for row, shape in enumerate(codes):
+            if not matched[row]:
+                matches = (codes == shape).sum(axis=1) >= needed
+                if matches.sum() > 1:
+                    matched |= matches
+        yield from zip(alike["shape_hash"].filter(matched).to_pylist())
+
+
+def _parse_crowded(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Each match depends on those before it, so Spark sorts a leaf and one task reads it, holding only templates."""
+    ordered = shapes.repartition("leaf").sortWithinPartitions("leaf", "length", "shape")
+    parsed = map_batches(ordered, partial(_stream_leaves, settings), "founder long, shape_hash long, template string")
+    parsed = materialize(parsed, "streamed-leaves")
+    templates = materialize(parsed.where("template is not null").drop("shape_hash"), "streamed-templates")
+    members = join_dimension(parsed.where("template is null").drop("template"), templates, "founder", "shape_hash")
+    return members.select("shape_hash", "template").where(F.xxhash64("template") != F.col("shape_hash"))
+
+
+def _stream_leaves(settings: TemplateSettings, batches: Batches) -> Results:
+    rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+    for (_, length), leaf in groupby(rows, itemgetter("leaf", "length")):
+        for chunk in batched(_stream_leaf(leaf, length, _needed(settings, length)), 1000):
+            yield zip(*chunk)
+
+
+def _stream_leaf(rows: Iterable[dict], length: int, needed: int) -> Iterator[tuple]:
+    """Match as `_parse_leaf` does. A template is known by its `founder`, and its text follows its members.
+
+    A shape that may differ in d places is compared only with the templates that hold one of d + 1 of its tokens.
+    """
+    code_of, holders = {WILDCARD: 0}, [defaultdict(list) for _ in range(length)]
+    templates, founders = np.empty((1, length), np.int32), []
+    for row in rows:
+        tokens = row["shape"].split(" ")
+        codes = [code_of.get(token, -1) for token in tokens]
+        lists = sorted((held.get(code, ()) for held, code in zip(holders, codes)), key=len)
+        candidates = np.unique(np.fromiter(chain.from_iterable(lists[: length - needed + 1]), np.intp))
+        agreement = (templates[candidates] == codes).sum(axis=1)
+        if len(candidates) and agreement.max() >= needed:
+            best = int(candidates[agreement.argmax()])
+            for position in np.flatnonzero((templates[best] != codes) & (templates[best] != 0)):
+                templates[best, position] = 0
+                holders[position][0].append(best)
+        else:
+            best = len(founders)
+            if best == len(templates):
+                templates = np.concatenate([templates, np.empty_like(templates)])
+            templates[best] = codes = [code_of.setdefault(token, len(code_of)) for token in tokens]
+            founders.append(row["shape_hash"])
+            for held, code in zip(holders, codes):
+                held[code].append(best)
+        yield founders[best], row["shape_hash"], None
+
+    words = np.array(list(code_of), object)
+    yield from ((founder, None, " ".join(words[template])) for founder, template in zip(founders, templates))
 
 
 def _parse_part(settings: TemplateSettings, part: pa.RecordBatch) -> list[tuple]:
+    return [row for leaf in _by_length(part) for row in _parse_leaf(settings, leaf)]
+
+
+def _by_length(part: pa.RecordBatch) -> list[pa.RecordBatch]:
     """Parts are known by a hash, and among billions some collide. Shapes of different lengths still stay apart."""
     gaps = pc.count_substring(part["shape"], " ").to_numpy()
-    leaves = [part] if gaps.min() == gaps.max() else [part.filter(gaps == count) for count in np.unique(gaps)]
-    return [row for leaf in leaves for row in _parse_leaf(settings, leaf)]
+    return [part] if gaps.min() == gaps.max() else [part.filter(gaps == count) for count in np.unique(gaps)]
+
+
+def _encode(shapes: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """A row of token codes for each shape, and the token of each code."""
+    tokens = pa.concat_arrays([pa.array([WILDCARD]), pc.split_pattern(shapes, " ").flatten()]).dictionary_encode()
+    # The wildcard came first, so its code is 0.
+    return tokens.indices.to_numpy()[1:].reshape(len(shapes), -1), tokens.dictionary
+
+
+def _needed(settings: TemplateSettings, length: int) -> int:
+    """In how many places a shape must agree with a template to match it."""
+    return settings.leading_tokens + math.ceil(settings.similarity * (length - settings.leading_tokens))
 
 
 def _parse_leaf(settings: TemplateSettings, part: pa.RecordBatch) -> list[tuple]:
     """Match the shapes of one leaf to templates, in sorted order so that the order of rows has no effect."""
     shapes = part["shape"].sort()
-    tokens = pa.concat_arrays([pa.array([WILDCARD]), pc.split_pattern(shapes, " ").flatten()]).dictionary_encode()
-    # The wildcard came first, so its code is 0.
-    codes = tokens.indices.to_numpy()[1:].reshape(len(shapes), -1)
-    needed = settings.leading_tokens + math.ceil(settings.similarity * (codes.shape[1] - settings.leading_tokens))
+    codes, tokens = _encode(shapes)
+    needed = _needed(settings, codes.shape[1])
 
     templates, count, chosen = codes.copy(), 1, [0]
     for shape in codes[1:]:
@@ -185,8 +274,7 @@ def _parse_leaf(settings: TemplateSettings, part: pa.RecordBatch) -> list[tuple]
             templates[best] = shape
         chosen.append(best)
 
-    leaf, in_parts = part["leaf"][0].as_py(), part["in_parts"][0].as_py()
-    found = templates[chosen]
-    wanted = np.flatnonzero((found != codes).any(axis=1) | in_parts)
-    words = tokens.dictionary.to_numpy(zero_copy_only=False) if len(wanted) else None
-    return [(leaf, shapes[row].as_py(), " ".join(words[found[row]]), in_parts) for row in wanted]
+    leaf, found = part["leaf"][0].as_py(), templates[chosen]
+    wanted = np.flatnonzero((found != codes).any(axis=1))
+    words = tokens.to_numpy(zero_copy_only=False) if len(wanted) else None
+    return [(leaf, shapes[row].as_py(), " ".join(words[found[row]])) for row in wanted]

@@ -1,9 +1,11 @@
+import random
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 
 from obsmart.llm.line_templates import TemplateSettings, _parse_part, drop_recurring_lines, recurring_templates
-from tests.llm.corpus import by_id, documents, prose, with_clutter
+from tests.llm.corpus import by_id, documents, edited, prose, with_clutter
 from tests.support import bag
 
 PASSAGE = prose("shared", 60)
@@ -49,11 +51,34 @@ def test_a_crowded_leaf_loses_neither_a_frequent_template_nor_a_rare_one(spark,
     assert bag(cleaned, "text") == Counter([("",)] * 155 + [(line,) for line in unrelated])
 
 
+def test_a_crowded_leaf_finds_a_rare_template_with_fields_all_along_the_line(spark):
+    # The names and places are made up for the test.
+    fields = zip("Ann Bo Cy Di Ed".split(), "old new east west far".split(), "Ald Bry Cor Dun Esk".split())
+    rare = [f"Posted by {name} from the {place} harbour to {town}" for name, place, town in fields]
+    lines = documents(spark, enumerate([*rare, *(f"Posted by {prose(n, 7, 'south')}" for n in range(600))]))
+    for settings in (TemplateSettings(), TemplateSettings(part_shapes=20)):
+        cleaned = by_id(drop_recurring_lines(lines, settings))
+        dropped = {doc: row.dropped_lines for doc, row in cleaned.items() if row.dropped_lines}
+        assert dropped == {doc: [0] for doc in range(5)}
+
+
+@pytest.mark.parametrize("part_shapes", [8, 100])
+def test_a_crowded_leaf_has_the_templates_of_one_that_is_loaded_whole(spark, no_broadcasts, part_shapes):
+    generator = random.Random(0)
+    words = [*"abcdefghijklmnopqrsñщ", "1", "2", "3"]
+    texts = [f"Posted by {' '.join(generator.choices(words, k=length))}" for length in (4, 5, 8) for _ in range(300)]
+    texts += [f"Posted by {edited(prose(n % 3, 80), 15, n)}" for n in range(120)]
+    lines = documents(spark, enumerate(texts))
+    whole = bag(recurring_templates(lines, TemplateSettings(min_documents=2)))
+    assert len(whole) > 50
+    assert bag(recurring_templates(lines, TemplateSettings(min_documents=2, part_shapes=part_shapes))) == whole
+
+
 def test_leaves_whose_hashes_collide_are_parsed_apart():
     short, long = ["Sent from my desk", "Sent from my car"], ["Read the news at noon", "Read the news at night"]
-    part = pa.record_batch({"leaf": [1, 1, 2, 2], "shape": short + long, "in_parts": [False] * 4})
-    expected = [(1, shape, "Sent from my <*>", False) for shape in short]
-    expected += [(2, shape, "Read the news at <*>", False) for shape in long]
+    part = pa.record_batch({"leaf": [1, 1, 2, 2], "shape": short + long})
+    expected = [(1, shape, "Sent from my <*>") for shape in short]
+    expected += [(2, shape, "Read the news at <*>") for shape in long]
     assert Counter(_parse_part(TemplateSettings(), part)) == Counter(expected)
 
 
