@@ -43,12 +43,16 @@ class TemplateSettings:
     A shape matches a template of its leaf if they share the fraction `similarity` of the tokens after
     the `leading_tokens`. A leaf with more than `part_shapes` shapes is sifted and streamed instead of
     being loaded whole, with the same result.
+
+    A shape of more than `passage_tokens` tokens is a passage. It does not repeat by chance, so two
+    different texts are enough for it to recur.
     """
 
     min_documents: int = 5
     leading_tokens: int = 2
     similarity: float = 0.5
     part_shapes: int = 4096
+    passage_tokens: int = 50
 
 
 def recurring_templates(documents: DataFrame, settings: TemplateSettings = TemplateSettings()) -> DataFrame:
@@ -65,7 +69,8 @@ def drop_recurring_lines(
     """Every row with its `text` less the lines of recurring templates, and their numbers from 0 in `dropped_lines`.
 
     With `keep_first`, the document with the smallest id keeps its lines of each template, so that
-    text which is merely copied often survives once.
+    text which is merely copied often survives once. A passage in too few texts to be boilerplate is
+    dropped too, but always stays in its first document and in exact copies of that.
 
     Lines end at line feeds. Blank lines stay, and kept lines are unchanged, whatever their length. A
     null text stays null, and a text that loses all its lines becomes empty. Repeated rows count once
@@ -76,6 +81,7 @@ def drop_recurring_lines(
     doomed = join_sparse(lines, recurring, "template_hash", spread_by="document")
     if keep_first:
         doomed = doomed.where(F.coalesce(F.col("document.doc_id") != F.col("first_doc_id"), F.lit(True)))
+    doomed = doomed.select("document", "number").union(_repeated_passages(lines))
     numbers = doomed.groupBy("document").agg(F.sort_array(F.collect_set("number")).alias("dropped"))
 
     rows = documents.select(columns.identity(), columns.whole_row())
@@ -91,10 +97,23 @@ def drop_recurring_lines(
     )
 
 
+def _repeated_passages(lines: DataFrame) -> DataFrame:
+    """The `document` and `number` of each passage that a different text with an earlier id has too."""
+    passages = lines.where("passage is not null")
+    doc_id, text = F.col("document.doc_id"), F.col("document.text_hash")
+    texts = passages.groupBy("passage").agg((F.min(text) < F.max(text)).alias("recurs"))
+    shared = materialize(texts.where("recurs").select("passage"), "passages")
+    passages = join_sparse(passages, shared, "passage", spread_by="document")
+    firsts = passages.groupBy("passage").agg(F.min_by(text, F.struct(F.isnull(doc_id), doc_id, text)).alias("first"))
+    repeats = join_dimension(passages, materialize(firsts, "first-texts"), "passage", spread_by="document")
+    return repeats.where(text != F.col("first")).select("document", "number")
+
+
 def _mine(documents: DataFrame, settings: TemplateSettings) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Every line with its `template_hash`, the recurring templates, and the shapes that were generalized."""
+    """Every line with its `template_hash` and `passage`, the recurring templates, and the generalized shapes."""
     shaped = _lines(documents, settings)
-    lines = materialize(shaped.select("document", "number", "leaf", F.xxhash64("shape").alias("shape_hash")), "lines")
+    lines = shaped.select("document", "number", "leaf", "is_passage", F.xxhash64("shape").alias("shape_hash"))
+    lines = materialize(lines, "lines")
     leaves = lines.groupBy("leaf").agg(
         F.count("*").alias("lines"), (F.min("shape_hash") < F.max("shape_hash")).alias("is_mixed")
     )
@@ -104,7 +123,9 @@ def _mine(documents: DataFrame, settings: TemplateSettings) -> tuple[DataFrame,
 
     renamed = generalized.select("shape_hash", F.xxhash64("template").alias("template_hash"))
     lines = join_sparse(lines, materialize(renamed, "templates"), "shape_hash", "left", spread_by="document")
-    lines = lines.select("document", "number", F.coalesce("template_hash", "shape_hash").alias("template_hash"))
+    template_hash = F.coalesce("template_hash", "shape_hash").alias("template_hash")
+    passage = F.when(F.col("is_passage"), F.col("shape_hash")).alias("passage")
+    lines = lines.select("document", "number", template_hash, passage)
     lines = materialize(lines, "line-templates")
     per_text = lines.groupBy("template_hash", "document.text_hash").agg(F.min("document.doc_id").alias("doc_id"))
     counted = per_text.groupBy("template_hash").agg(
@@ -114,7 +135,7 @@ def _mine(documents: DataFrame, settings: TemplateSettings) -> tuple[DataFrame,
 
 
 def _lines(documents: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """The `document`, `number`, `shape` and `leaf` of every line that is not blank."""
+    """The `document`, `number`, `shape` and `leaf` of every line that is not blank, and whether it `is_passage`."""
     texts = documents.select(columns.identity(), columns.text())
     lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     line = F.col("line")
@@ -127,7 +148,8 @@ def _lines(documents: DataFrame, settings: TemplateSettings) -> DataFrame:
     masked = F.regexp_replace(line, r"(?<![^ ])[^ \d]*+\d[^ ]*+", WILDCARD)
     shaped = lines.select("document", "number", F.when(has_fields, masked).otherwise(line).alias("shape"))
     gaps = F.octet_length("shape") - F.octet_length(F.replace("shape", F.lit(" ")))
-    return shaped.withColumn("leaf", F.xxhash64(gaps, F.substring_index("shape", " ", settings.leading_tokens)))
+    leaf = F.xxhash64(gaps, F.substring_index("shape", " ", settings.leading_tokens))
+    return shaped.withColumns({"leaf": leaf, "is_passage": gaps >= settings.passage_tokens})
 
 
 def _generalize(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:

@@ -42,6 +42,16 @@ def test_only_different_texts_count_towards_recurrence(spark):
     assert dropped == {doc: [1] if doc >= 30 else [] for doc, _ in rows}
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_a_long_line_recurs_from_two_texts_on_and_stays_in_the_first(spark, keep_first):
+    holders = {prose("twice", 51): [1, 2], PASSAGE: [3, 4, 5, None], prose("short", 50): [6, 7]}
+    texts = {doc: f"{prose(str(doc), 9)}\n{line}" for line, docs in holders.items() for doc in docs}
+    texts |= {8: texts[1], 9: texts[2], 10: f"{prose('refrain', 60)}\n" * 2}
+    cleaned = by_id(drop_recurring_lines(documents(spark, texts.items()), keep_first=keep_first))
+    dropped = {doc: row.dropped_lines for doc, row in cleaned.items()}
+    assert dropped == {doc: [1] if doc in (2, 4, 5, None, 9) else [] for doc in texts}
+
+
 def test_a_crowded_leaf_loses_neither_a_frequent_template_nor_a_rare_one(spark, no_broadcasts):
     frequent = [byline(n) for n in range(150)]
     rare = [f"Posted by courier from the old harbour to {town}" for town in ("Ald", "Bry", "Cor", "Dun", "Esk")]
