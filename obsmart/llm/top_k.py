@@ -4,12 +4,16 @@ Vectors are dealt into shards and queries into blocks by the hash of their ids,
 size whatever the vectors are. Each tree is built once and meets every block in a task. The shards
 are searched in waves of growing size, and between waves all shards learn each query's kth score so
 far: later ones prune with it from their root on, and return only what can still enter the result.
+
+The trees score in 64 bits. Pairs with a vector too long for that are scored apart, in the same
+shards and blocks, with integers of any size.
 """
 
 from __future__ import annotations
 
 import io
 import math
+import operator
 
 import numpy as np
 import pyarrow as pa
@@ -24,22 +28,31 @@ from obsmart.sources.scratch import materialize
 _WAVE_GROWTH = 8
 _LEAST_SHARDS = 8
 _HITS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
+_WIDE_HITS = _HITS.append(pa.field("overflow", pa.binary()))
+# The score of two vectors whose squared lengths are below this fits 64 bits.
+_NARROW_SQUARE = 9e18
+# Sorts between the keys of scores that are too low for 64 bits and those of scores that are too high.
+_NO_OVERFLOW = b"\x80\x00"
+# Exceeds the relative rounding error of a sum of products of doubles.
+_ROUNDING = 1e-9
 
 
 def quantized(embeddings: DataFrame, scale: float = 1024) -> DataFrame:
     """`vec_id` and `vector`, whose components are those of `embedding` times `scale`, rounded down.
 
-    Left out are rows without an id, vectors that are null or have a null or non-finite component, and
-    vectors so large (from about 3e9 / scale) that their scores might not fit 64 bits. Repeated rows
-    count once, as does the least of different vectors under one id. Other columns are ignored.
+    The components are whole numbers held as doubles, and one that outgrows even those is an error.
+    Left out are rows without an id and vectors that are null or have a null or non-finite component.
+    Repeated rows count once, as does the least of different vectors under one id. Other columns are ignored.
     """
 
-    def scaled(component: Column) -> Column:
-        return component.cast("double") * scale
+    def whole(component: Column) -> Column:
+        scaled = component.cast("double") * scale
+        # Larger doubles are whole already, and `floor` would clip them to 64 bits.
+        rounded = F.when(F.abs(scaled) < 2.0**52, F.floor(scaled).cast("double"))
+        return rounded.when(F.abs(scaled) < math.inf, scaled).otherwise(F.raise_error("a scaled component is infinite"))
 
-    square = F.aggregate("embedding", F.lit(0.0), lambda total, value: total + scaled(value) * scaled(value))
-    usable = one_vector_per_id(embeddings).where(is_finite("embedding") & (square < 9e18))
-    return usable.select("vec_id", F.transform("embedding", lambda value: F.floor(scaled(value))).alias("vector"))
+    usable = one_vector_per_id(embeddings).where(is_finite("embedding"))
+    return usable.select("vec_id", F.transform("embedding", whole).alias("vector"))
 
 
 def top_inner_products(
@@ -54,25 +67,30 @@ def top_inner_products(
     Both sides are results of `quantized`. A query never finds the candidate with its own id, ties go
     to the smaller id, and a query with fewer than `k` candidates gets them all. Zero and empty vectors
     score 0, and shorter vectors count as filled up with zeros. An empty side gives an empty result.
+    A pair whose product does not fit 64 bits is ranked by that exact product, and its `score` is null.
 
     A shard of candidates and a block of queries each hold about `shard_components` numbers.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    queries, candidates = materialize(queries, "queries"), materialize(candidates, "candidates")
+    is_wide = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value) >= _NARROW_SQUARE
+    queries = materialize(queries.withColumn("is_wide", is_wide), "queries")
+    candidates = materialize(candidates.withColumn("is_wide", is_wide), "candidates")
     sides = queries.withColumn("is_query", F.lit(True)).union(candidates.withColumn("is_query", F.lit(False)))
-    asked, rows, dimensions = sides.agg(F.count_if("is_query"), F.count("*"), F.max(F.size("vector"))).first()
+    sizes = sides.agg(F.count_if("is_query"), F.count_if("is_wide"), F.count("*"), F.max(F.size("vector")))
+    asked, wide, rows, dimensions = sizes.first()
     dimensions = max(dimensions or 0, 1)
     shards = max(math.ceil((rows - asked) * dimensions / shard_components), _LEAST_SHARDS)
     blocks = max(math.ceil(asked * (dimensions + k) / shard_components), 1)
 
     dealt = candidates.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
-    trees = materialize(_trees(dealt, dimensions, leaf_vectors), "ball-trees")
+    trees = materialize(_trees(dealt.where("not is_wide"), dimensions, leaf_vectors), "ball-trees")
     trees = trees.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1))))
     queries = queries.withColumnRenamed("vec_id", "query_id")
     queries = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
 
     def wave(asking: DataFrame, first: int, last: int) -> DataFrame:
+        asking = asking.where("not is_wide")
         asking = asking.withColumn("shard", F.explode(F.sequence(F.lit(first).cast("bigint"), F.lit(last))))
         indexes = trees.where(F.col("shard").between(first, last))
         pairs = asking.groupBy("shard", "block").cogroup(indexes.groupBy("shard", "block"))
@@ -86,11 +104,14 @@ def top_inner_products(
         floors = best.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
         first, searched = searched, min(searched * _WAVE_GROWTH, shards)
         best = _ranked(wave(queries.join(floors, "query_id", "left"), first, searched - 1).union(best.drop("rank")), k)
-    return best
+    if not wide:
+        return best
+    best = best.drop("rank").withColumn("overflow", F.lit(_NO_OVERFLOW))
+    return _ranked(best.union(_wide_hits(queries, dealt, k, dimensions)), k, F.desc("overflow"))
 
 
-def _ranked(hits: DataFrame, k: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+def _ranked(hits: DataFrame, k: int, *first_by: Column) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(*first_by, F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
@@ -112,3 +133,47 @@ def _search(block: pa.Table, index: pa.Table, k: int) -> pa.Table:
     queries = as_matrix(block["vector"].combine_chunks(), tree.vectors.shape[1])
     floors = block["floor"].fill_null(ball_tree.NO_SCORE).to_numpy()
     return pa.table(list(ball_tree.search(tree, block["query_id"].to_numpy(), queries, floors, k)), schema=_HITS)
+
+
+def _wide_hits(queries: DataFrame, dealt: DataFrame, k: int, dimensions: int) -> DataFrame:
+    """The best pairs of each block and shard in which the query or the candidate `is_wide`."""
+
+    def meet(asking: DataFrame, offered: DataFrame) -> DataFrame:
+        blocks, shards = asking.select("block").distinct(), offered.select("shard").distinct()
+        asking = asking.crossJoin(F.broadcast(shards)).select("shard", "block", "query_id", "vector")
+        offered = offered.crossJoin(F.broadcast(blocks)).select("shard", "block", "vec_id", "vector")
+        # Both sides stem from the same tables, and new names keep their columns apart.
+        offered = offered.toDF("own_shard", "own_block", "vec_id", "vector")
+        pairs = asking.groupBy("shard", "block").cogroup(offered.groupBy("own_shard", "own_block"))
+        schema = "query_id long, vec_id long, score long, overflow binary"
+        return pairs.applyInArrow(lambda block, shard: _search_wide(block, shard, k, dimensions), schema)
+
+    return meet(queries.where("is_wide"), dealt).union(meet(queries.where("not is_wide"), dealt.where("is_wide")))
+
+
+def _search_wide(block: pa.Table, shard: pa.Table, k: int, dimensions: int) -> pa.Table:
+    """Doubles rule out the candidates that are surely not among the best `k`, and integers rank the others."""
+    ids, vectors = shard["vec_id"].to_pylist(), as_matrix(shard["vector"].combine_chunks(), dimensions)
+    queries, hits = as_matrix(block["vector"].combine_chunks(), dimensions), []
+    # One more than `k`, since the query itself may be among them.
+    magnitudes, wanted = np.abs(vectors), min(k + 1, len(ids))
+    for query_id, query in zip(block["query_id"].to_pylist(), queries):
+        with np.errstate(over="ignore", invalid="ignore"):
+            rough, error = vectors @ query, (magnitudes @ np.abs(query)) * _ROUNDING
+            known = np.isfinite(rough) & np.isfinite(error)
+            least, most = np.where(known, rough - error, -np.inf), np.where(known, rough + error, np.inf)
+        contenders = np.flatnonzero(most >= np.partition(least, -wanted)[-wanted])
+        whole = list(map(int, query.tolist()))
+        scores = {ids[row]: sum(map(operator.mul, whole, map(int, vectors[row].tolist()))) for row in contenders}
+        best = sorted((-score, vec_id) for vec_id, score in scores.items() if vec_id != query_id)[:k]
+        hits += [(query_id, vec_id, *_score_and_overflow(-negated)) for negated, vec_id in best]
+    return pa.table(list(zip(*hits)), schema=_WIDE_HITS) if hits else _WIDE_HITS.empty_table()
+
+
+def _score_and_overflow(product: int) -> tuple[int | None, bytes]:
+    """The product if it fits 64 bits. If not, bytes that sort as it does: its signed size, then its digits."""
+    if -(1 << 63) <= product < 1 << 63:
+        return product, _NO_OVERFLOW
+    size = product.bit_length() // 8 + 1
+    signed_size = int.from_bytes(_NO_OVERFLOW) + (size if product > 0 else -size)
+    return None, signed_size.to_bytes(len(_NO_OVERFLOW)) + product.to_bytes(size, signed=True)

@@ -14,7 +14,8 @@ def brute_force(vectors: dict, query_ids, k: int = 10) -> Counter:
     found = Counter()
     for query in query_ids:
         scores = [(-sum(a * b for a, b in zip(whole[query], whole[name])), name) for name in whole if name != query]
-        found.update((query, rank, name, -score) for rank, (score, name) in enumerate(sorted(scores)[:k], 1))
+        best = [(name, -score if -(2**63) <= -score < 2**63 else None) for score, name in sorted(scores)[:k]]
+        found.update((query, rank, *hit) for rank, hit in enumerate(best, 1))
     return found
 
 
@@ -43,11 +44,23 @@ def test_bounds_and_a_shared_floor_spare_most_leaves(monkeypatch):
 
 def test_odd_rows(spark):
     usable = {1: [0.0, 0.0], 2: [], 3: [-0.0001], 4: [0.5, -0.25], 5: [2_000_001.0, 0.001], 6: [1_999_999.0, 0.003]}
-    unusable = [(7, None), (8, [1.0, None]), (9, [math.nan]), (10, [-math.inf]), (11, [1e30]), (None, [1.0])]
+    usable |= {11: [1e30]}
+    unusable = [(7, None), (8, [1.0, None]), (9, [math.nan]), (10, [-math.inf]), (None, [1.0])]
     cluttered = with_clutter(embeddings(spark, [*usable.items(), (4, usable[4]), *unusable]), "vector", "score", "rank")
     assert bag(top_inner_products(quantized(cluttered), quantized(cluttered))) == brute_force(usable, usable)
 
 
+def test_very_long_vectors_are_ranked_exactly_and_only_overflowing_scores_are_null(spark):
+    vectors = np.random.default_rng(0).uniform(-1, 1, (150, 3)).tolist()
+    vectors += [[1e7, 0.0, 0.0], [1e30, 1e30, 0.5], [1e30, 1e30, 1.0], [1e30, -1e30, 2.0], [-3e38, 1.0, 0.0]]
+    vectors = dict(enumerate([*vectors, [1e30, 1e30, 2.0], [1.0, 0.0, 0.0], [1.0, -1.0, 1.0]]))
+    rows = quantized(embeddings(spark, vectors.items()))
+    found = bag(top_inner_products(rows, rows, shard_components=600))
+    assert found == brute_force(vectors, vectors)
+    assert (156, 5, 150, 10**7 * 1024**2) in found and (151, 1, 155, None) in found
+    assert bag(top_inner_products(rows.where("vec_id > 149"), rows, 200)) == brute_force(vectors, range(150, 158), 200)
+
+
 def test_empty_sides(spark):
     nothing, one = quantized(embeddings(spark, [])), quantized(embeddings(spark, [(1, [1.0])]))
     assert top_inner_products(nothing, nothing).collect() == top_inner_products(one, nothing).collect() == []
