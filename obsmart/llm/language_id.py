@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obsmart.llm import columns
@@ -92,19 +92,22 @@ def drop_rejected(documents: DataFrame, identifier: LanguageIdentifier) -> DataF
 def _frequent_grams(texts: DataFrame, max_grams: int) -> pa.Table:
     """Each language's grams with their counts in `all` texts and in the `fitting` ones.
 
-    A language with more symbols than its share of `max_grams` has its counts scaled down to that share.
-    No more grams than that can then have a count of one or more.
+    A language keeps all its grams if they fit its share of `max_grams`, and otherwise those from the
+    lowest count on at which they do. If even its most frequent ones are too many, their hashes decide.
     """
     partial = map_batches(texts, _count_grams, "lang string, calibrates boolean, gram long, count long")
     fitting = F.when(F.col("calibrates"), 0).otherwise(F.col("count"))
     counts = partial.groupBy("lang", "gram").agg(F.sum("count").alias("all"), F.sum(fitting).alias("fitting"))
     counts = materialize(counts, "gram-counts")
-    totals = materialize(counts.groupBy("lang").agg(F.sum("all").alias("symbols")), "languages")
-    unit = F.greatest(F.col("symbols") * (totals.count() / max_grams), F.lit(1.0))
-    scaled = join_dimension(counts, totals, "lang", spread_by="gram").select(
-        "lang", "gram", *((F.col(name) / unit).alias(name) for name in ("all", "fitting"))
-    )
-    return scaled.where(F.col("all") >= 1).toArrow().sort_by([("lang", "ascending"), ("gram", "ascending")])
+    levels = materialize(counts.groupBy("lang", "all").agg(F.count("*").alias("grams")), "count-levels")
+    share = max_grams // max(levels.select("lang").distinct().count(), 1)
+    descending = Window.partitionBy("lang").orderBy(F.desc("all"))
+    levels = levels.withColumn("fits", F.when(F.sum("grams").over(descending) <= share, F.col("all")))
+    thresholds = levels.groupBy("lang").agg(F.coalesce(F.min("fits"), F.max("all")).alias("threshold"))
+    kept = join_dimension(counts, materialize(thresholds, "languages"), "lang", spread_by="gram")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("gram"), "gram"))
+    kept = kept.where(F.col("all") >= F.col("threshold")).withColumn("place", place).where(F.col("place") <= share)
+    return kept.select(counts.columns).toArrow().sort_by([("lang", "ascending"), ("gram", "ascending")])
 
 
 def _count_grams(batches: Batches) -> Results:
