@@ -2,8 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
+from obsmart.session import overridden
+
+# Spark sizes tasks by compressed bytes. This many hold a few hundred thousand answers or readings.
+TASK_BYTES = 16 << 20
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of `rows`, which for stored tables comes from their files."""
@@ -19,8 +27,29 @@ def partitions_for(rows: DataFrame) -> int:
     """Enough partitions to shuffle all of `rows`: the session's number, or as many as a scan of their files has."""
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, _stored_bytes(rows) // spark._jconf.filesMaxPartitionBytes())
+
+
+def _stored_bytes(rows: DataFrame) -> int:
     leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     sizes = (int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
     # Spark gives a source of unknown size the greatest possible one.
-    known = sum(size for size in sizes if size < spark._jconf.defaultSizeInBytes())
-    return max(configured, known // spark._jconf.filesMaxPartitionBytes())
+    return sum(size for size in sizes if size < rows.sparkSession._jconf.defaultSizeInBytes())
+
+
+@contextmanager
+def bounded_tasks(rows: DataFrame) -> Iterator[None]:
+    """Give the jobs of a block more tasks, not larger ones, the larger the stored `rows` that they work on are.
+
+    A task reads about `TASK_BYTES` of files or of a shuffle at most. Smaller limits of the session stay.
+    """
+    spark = rows.sparkSession
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    limits = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    settings = {name: min(as_bytes(spark.conf.get(name)), TASK_BYTES) for name in limits}
+    # A scan that is a little over one task for each core would leave most cores waiting for the last few.
+    cores = spark.sparkContext.defaultParallelism
+    if _stored_bytes(rows) > cores * TASK_BYTES // 2:
+        settings["spark.sql.files.minPartitionNum"] = 3 * cores
+    with overridden(spark, settings), overridden(spark, {"spark.sql.shuffle.partitions": partitions_for(rows)}):
+        yield

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from obsmart.model import DAILY, DAILY_MEASURES, FACT, HISTORY, REPAIRS, SUN_TIMES, Table
 from obsmart.operators import marts
 from obsmart.operators.relational import join_dimension
+from obsmart.operators.sizing import bounded_tasks, estimated_bytes
 from obsmart.sources.scratch import materialize
 from obsmart.sources.warehouse import Warehouse
 
@@ -29,6 +30,11 @@ def repair(warehouse: Warehouse, arrivals: DataFrame | None = None) -> DataFrame
     history's key) stays, and else the lowest key. The others leave the history and the fact table. A
     day that has readings is restated, under its key, if any of its values differs from theirs.
     """
+    with bounded_tasks(max(map(warehouse.read, _TARGETS), key=estimated_bytes)):
+        return _repair(warehouse, arrivals)
+
+
+def _repair(warehouse: Warehouse, arrivals: DataFrame | None) -> DataFrame:
     key = HISTORY.primary_key
     daily, fact, history = (warehouse.read(table) for table in _TARGETS)
     doubles = materialize(_doubles(history, arrivals), "doubles")
@@ -40,17 +46,26 @@ def repair(warehouse: Warehouse, arrivals: DataFrame | None = None) -> DataFrame
     ]
     changes = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), changes).select(REPAIRS.columns)
     changes = materialize(changes, "repairs")
-    warehouse.append(REPAIRS, changes.subtract(warehouse.read(REPAIRS)), many_days=True)
-
-    touched, repaired = changes.agg(F.collect_set("target")).first()[0], {}
-    for table in (table for table, target in _TARGETS.items() if target in touched):
-        own = changes.where(F.col("target") == _TARGETS[table]).withColumnRenamed("row_id", table.primary_key)
-        kept = warehouse.read(table).join(own, table.primary_key, "left_anti")
-        repaired[table] = kept.unionByName(own.select(DAILY.columns)) if table is DAILY else kept
-    warehouse.replace_all(repaired)
+    warehouse.append(REPAIRS, _unlogged(changes, warehouse.read(REPAIRS)), many_days=True)
+
+    days = changes.where(F.col("target") == _TARGETS[DAILY]).withColumnRenamed("row_id", DAILY.primary_key)
+    repaired = {
+        DAILY: daily.join(days, DAILY.primary_key, "left_anti").unionByName(days.select(DAILY.columns)),
+        FACT: fact.join(doubles, key, "left_anti"),
+        HISTORY: history.join(doubles, key, "left_anti"),
+    }
+    touched = changes.agg(F.collect_set("target")).first()[0]
+    warehouse.replace_all({table: rows for table, rows in repaired.items() if _TARGETS[table] in touched})
     return changes
 
 
+def _unlogged(changes: DataFrame, log: DataFrame) -> DataFrame:
+    """The changes that the log lacks. Deletions are compared without their values, whose nulls take memory too."""
+    is_deletion, filled = F.col("action") == "deleted", ["target", "row_id", "action", "city_id"]
+    deletions = changes.where(is_deletion).select(filled).subtract(log.select(filled))
+    return changes.where(~is_deletion).subtract(log).unionByName(deletions, allowMissingColumns=True)
+
+
 def _doubles(history: DataFrame, arrivals: DataFrame | None) -> DataFrame:
     key = HISTORY.primary_key
     readings = history.dropna(subset=list(HISTORY.natural_key))

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import secrets
-from contextlib import closing
+from contextlib import AbstractContextManager, closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from obsmart.session import overridden
+
+# A task of a partitioned write keeps up to this many files open.
+OPEN_FILES = 32
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     system, target = _resolve(spark, path)
@@ -62,6 +67,15 @@ def appender(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let the partitioned writes of a block pass each row straight to its file.
+
+    By default a task first takes all its rows into memory to sort them by folder. Here it does so
+    only with those that are left once it has met `OPEN_FILES` folders.
+    """
+    return overridden(spark, {"spark.sql.maxConcurrentOutputFileWriters": OPEN_FILES})
+
+
 def _resolve(spark: SparkSession, path: str):
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -90,7 +90,7 @@ class Warehouse:
             rows = _as_stored(table, contents[table], many_days=True)
             rows.write.parquet(folders[table], partitionBy="day" if table.dated_by else None)
 
-        with ThreadPoolExecutor() as pool:
+        with files.unsorted_writes(self.spark), ThreadPoolExecutor() as pool:
             outcomes = [pool.submit(inheritable_thread_target(self.spark)(write), table) for table in contents]
         for outcome in outcomes:
             outcome.result()
@@ -113,7 +113,8 @@ class Warehouse:
         if check_keys:
             rows = materialize(rows, f"new-{table.name}")
             require_keys(rows, table, self.read, stored=self.read(table))
-        files.appender(_as_stored(table, rows, many_days)).partitionBy("day").parquet(self.location(table))
+        with files.unsorted_writes(rows.sparkSession):
+            files.appender(_as_stored(table, rows, many_days)).partitionBy("day").parquet(self.location(table))
 
     def reserve_key_block(self, table: Table) -> int:
         """Claim a block of surrogate keys that no stored row and no earlier load has.
