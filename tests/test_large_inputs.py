@@ -9,7 +9,8 @@ from obsmart.model import HISTORY, REPAIRS, RESPONSES
 from obsmart.operators import sizing
 from obsmart.plans.repair import repair
 from obsmart.sources.exports import scan_table
-from tests.support import answer, export, frame, values
+from obsmart.streaming import replay
+from tests.support import answer, export, frame, payload, values
 
 
 @pytest.fixture
@@ -43,3 +44,18 @@ def test_a_larger_table_gets_more_tasks_for_the_length_of_a_block(spark, tmp_pat
     with sizing.bounded_tasks(rows):
         assert rows.rdd.getNumPartitions() >= int(spark.conf.get("spark.sql.shuffle.partitions")) == 20
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_a_replay_lands_payloads_as_read_and_spreads_a_large_batch_further(spark, tmp_path, monkeypatch, writes):
+    cores, seen = spark.sparkContext.defaultParallelism, []
+    archive = scan_table(spark, export(tmp_path, RESPONSES, [answer(n, "{}") for n in range(10 * cores)]), RESPONSES)
+
+    def note(batch, _):
+        partitions = batch.sparkSession.conf.get("spark.sql.shuffle.partitions")
+        seen.append((batch.where("payload = '{}'").count(), partitions))
+
+    monkeypatch.setattr(replay, "PARTITION_ROWS", 5)
+    replay.replay(archive, lambda responses: responses.writeStream.foreachBatch(note))
+    ((plan, sorts),) = writes("waiting")
+    assert not sorts and "hashpartitioning" not in plan
+    assert seen == [(10 * cores, str(2 * cores))]
