@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from obsmart.model import HISTORY, REPAIRS, RESPONSES
 from obsmart.operators import sizing
 from obsmart.plans.repair import repair
+from obsmart.queries import streams
 from obsmart.sources.exports import scan_table
 from obsmart.streaming import replay
 from tests.support import answer, export, frame, payload, values
@@ -59,3 +60,12 @@ def test_a_replay_lands_payloads_as_read_and_spreads_a_large_batch_further(spark
     ((plan, sorts),) = writes("waiting")
     assert not sorts and "hashpartitioning" not in plan
     assert seen == [(10 * cores, str(2 * cores))]
+
+
+@pytest.mark.parametrize("query", [streams.stream_failure_rate, streams.stream_daily_summary])
+def test_a_stream_with_state_takes_a_large_archive_in_more_batches_not_larger_ones(spark, tmp_path, monkeypatch, query):
+    monkeypatch.setattr(streams, "_replay_through", lambda transform, archive, pace: pace)
+    pace = query(spark, export(tmp_path, RESPONSES, []))
+    archive = spark.range(24_000_000).selectExpr("timestamp_seconds(id div 1000000 * 3600) as polled_at")
+    batches = replay._schedule(archive, pace).groupBy("delivery").sum("count")
+    assert values(batches, "sum(count)") == [4_000_000] * 6
