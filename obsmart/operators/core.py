@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from obsmart.functions.localtime import epoch_to_utc
 from obsmart.model import ARRIVAL, CITIES, CONDITIONS, FIELDS, HISTORY, Table
 from obsmart.operators.keys import assign_surrogate_keys
-from obsmart.operators.relational import first_per_key, upsert, within_range_of, without_stored
+from obsmart.operators.relational import first_per_key, join_sparse, upsert, within_range_of, without_stored
+from obsmart.operators.sizing import is_large
+from obsmart.sources.scratch import materialize
 
 _STAGED_AS = {f.core_column: f.column for f in FIELDS if f.core_column}
 _UTC_TWINS = {name: name.replace("_utc", "_unix") for name in HISTORY.columns if name.endswith("_utc")}
@@ -93,10 +95,19 @@ def load_observations(staged: DataFrame, history: DataFrame, key_block: int) ->
 
 def _last_word(staged: DataFrame, table: Table) -> DataFrame:
     described = with_core_names(staged, table.columns, *ARRIVAL, "dt").where(F.isnotnull(table.primary_key))
+    if is_large(described):
+        described = _of_last_polls(described, table.primary_key)
     latest_first = [F.desc(name) for name in (*ARRIVAL, "dt", *table.attributes)]
     return first_per_key(described, [table.primary_key], latest_first).select(table.columns)
 
 
+def _of_last_polls(described: DataFrame, key: str) -> DataFrame:
+    """At least the rows of each key's last poll, found without sorting or shuffling the others."""
+    poll = F.xxhash64(key, "polled_at").alias("_poll")
+    last = materialize(described.groupBy(key).agg(F.max("polled_at").alias("polled_at")).select(poll), "last-polls")
+    return join_sparse(described.select("*", poll), last, "_poll", "left_semi").drop("_poll")
+
+
 def _with_utc_times(readings: DataFrame, *kept: str) -> DataFrame:
     twins = {utc: epoch_to_utc(F.col(unix)) for utc, unix in _UTC_TWINS.items()}
     return readings.withColumns(twins).select(*HISTORY.attributes, *kept)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from obsmart.functions.json_values import allow_repeated_keys
 from obsmart.functions.payload_values import exact_values, is_trusted, quick_parse, quick_values
 from obsmart.model import ARRIVAL, FIELDS, FIRST_ANSWERS, QUARANTINE, STAGING
-from obsmart.operators.relational import first_per_key, join_dimension
+from obsmart.operators.relational import distinct_sparse, first_per_key, join_dimension
+from obsmart.operators.sizing import is_large
 
 _DECODED_COLUMNS = (
     *[f"cast(_answer.{f.column} as {f.type.simpleString()}) as {f.column}" for f in FIELDS],
@@ -45,9 +46,13 @@ def decode_payloads(responses: DataFrame) -> DataFrame:
     )
 
 
-def flatten_observations(decoded: DataFrame) -> DataFrame:
-    """One staging row for each distinct well-formed answer."""
-    return decoded.where("well_formed").select(STAGING.columns).distinct()
+def flatten_observations(decoded: DataFrame, is_cached: bool = False) -> DataFrame:
+    """One staging row for each distinct well-formed answer.
+
+    Cached answers are cheap to read again, so of many only those whose id may repeat are shuffled.
+    """
+    rows = decoded.where("well_formed").select(STAGING.columns)
+    return distinct_sparse(rows, "response_id") if is_cached and is_large(rows) else rows.distinct()
 
 
 def first_answers(decoded: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsmart.operators.sizing import fits_broadcast
+from obsmart.sources.scratch import materialize
 
 # A key with more rows than this is split. Shards far smaller than a task's share even out when hashed.
 ROWS_PER_SHARD = 20_000
@@ -23,6 +24,13 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def distinct_sparse(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct ones of stored or cached rows whose `key` seldom repeats, so that most need no shuffle."""
+    repeated = materialize(rows.groupBy(key).count().where("count > 1").select(key), "repeated-keys")
+    likely, single = bloom_split(rows, repeated, key)
+    return single.unionByName(likely.distinct())
+
+
 def without_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is not stored yet. A key with a null in it is never found."""
     return rows.join(stored.select(*keys).distinct(), list(keys), "left_anti").select(rows.columns)

@@ -23,6 +23,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether `rows` are known to fill a task on every core, so that an extra job which thins them out pays."""
+    return _stored_bytes(rows) > rows.sparkSession.sparkContext.defaultParallelism * TASK_BYTES
+
+
 def partitions_for(rows: DataFrame) -> int:
     """Enough partitions to shuffle all of `rows`: the session's number, or as many as a scan of their files has."""
     spark = rows.sparkSession

@@ -25,6 +25,7 @@ from obsmart.operators.payloads import (
     rejected_answers,
 )
 from obsmart.operators.relational import without_stored
+from obsmart.operators.sizing import bounded_tasks
 from obsmart.sources.json_lines import read_lines
 from obsmart.sources.scratch import cached, materialize
 from obsmart.sources.warehouse import Warehouse
@@ -62,7 +63,8 @@ def ingest_batch(warehouse: Warehouse, responses: DataFrame, on_error: OnError =
     """
     if on_error not in get_args(OnError):
         raise ValueError(f"on_error must be one of {get_args(OnError)}, not {on_error!r}")
-    with cached(_without_good_payloads(decode_payloads(responses.select(RESPONSES.columns)))) as decoded:
+    answers = responses.select(RESPONSES.columns)
+    with bounded_tasks(answers), cached(_without_good_payloads(decode_payloads(answers))) as decoded:
         if on_error != "fail":
             _set_aside(warehouse, rejected_answers(decoded), decoded)
         elif fault := decoded.where("not well_formed").select("response_id", "q", "reason", "bad_columns").first():
@@ -70,7 +72,7 @@ def ingest_batch(warehouse: Warehouse, responses: DataFrame, on_error: OnError =
         accepted = clean_polls(decoded) if on_error == "skip_poll" else decoded
         if on_error == "skip_poll" and accepted.isEmpty():
             return False
-        warehouse.replace(STAGING, flatten_observations(accepted))
+        warehouse.replace(STAGING, flatten_observations(accepted, is_cached=True))
         return True
 
 
@@ -125,7 +127,8 @@ def load_core(warehouse: Warehouse, strict: bool = False) -> None:
         _reject(warehouse, core.unidentified_rows(staged))
     history = warehouse.read(HISTORY, days=rows_per_day.keys())
     readings = core.load_observations(staged, history, warehouse.reserve_key_block(HISTORY))
-    warehouse.append(HISTORY, readings, many_days=len(rows_per_day) > _USUAL_DAYS, check_keys=strict)
+    with bounded_tasks(readings):
+        warehouse.append(HISTORY, readings, many_days=len(rows_per_day) > _USUAL_DAYS, check_keys=strict)
 
 
 def audit_landed_lines(spark: SparkSession, landing: str, audit: str) -> DataFrame:

@@ -1,17 +1,20 @@
 """The paths that large inputs take, with limits scaled down to a few rows. All answers are made up for the test."""
 
 import re
+from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from obsmart.model import HISTORY, REPAIRS, RESPONSES
-from obsmart.operators import sizing
+from obsmart.model import CITIES, HISTORY, REPAIRS, RESPONSES, STAGING
+from obsmart.operators import core, sizing
+from obsmart.plans.ingest import ingest_batch
 from obsmart.plans.repair import repair
 from obsmart.queries import streams
 from obsmart.sources.exports import scan_table
 from obsmart.streaming import replay
-from tests.support import answer, export, frame, payload, values
+from tests.support import answer, bag, export, frame, payload, values
 
 
 @pytest.fixture
@@ -69,3 +72,26 @@ def test_a_stream_with_state_takes_a_large_archive_in_more_batches_not_larger_on
     archive = spark.range(24_000_000).selectExpr("timestamp_seconds(id div 1000000 * 3600) as polled_at")
     batches = replay._schedule(archive, pace).groupBy("delivery").sum("count")
     assert values(batches, "sum(count)") == [4_000_000] * 6
+
+
+def test_only_the_last_polls_of_a_large_batch_compete_for_the_last_word(spark, tmp_path, monkeypatch, writes):
+    early, late = datetime(2026, 3, 29, 1), datetime(2026, 3, 29, 2)
+    words = [(1, early, 9, "a"), (1, late, 1, "b"), (1, late, 2, "c"), (1, None, 8, "d"), (None, late, 3, "e")]
+    words += [(2, None, None, "f"), (2, None, None, "g"), (3, early, 4, "h"), (3, early, 4, "h")]
+    rows = [dict(zip(("city_id", "polled_at", "response_id", "city_name"), word)) for word in words]
+    monkeypatch.setattr(sizing, "TASK_BYTES", 1)
+    cities = core.upsert_cities(frame(spark, CITIES, []), scan_table(spark, export(tmp_path, STAGING, rows), STAGING))
+    assert bag(cities, "city_id", "city_name") == Counter([(1, "c"), (2, "g"), (3, "h")])
+    assert len(writes("last-polls")) == 1
+
+
+def test_a_large_batch_shuffles_only_the_answers_that_may_repeat(spark, tmp_path, warehouse, monkeypatch, writes):
+    distinct = [(n, n) for n in range(50)] + [(0, 50), (None, 51), (None, 52)]
+    rows = [answer(number, payload(id=city)) for number, city in distinct + distinct[-5:]]
+    batch = scan_table(spark, export(tmp_path, RESPONSES, rows), RESPONSES)
+    monkeypatch.setattr(sizing, "TASK_BYTES", 1024 // spark.sparkContext.defaultParallelism)
+    ingest_batch(warehouse, batch, on_error="quarantine")
+
+    assert bag(warehouse.read(STAGING), "response_id", "city_id") == Counter(distinct)
+    ((plan, _),) = writes(STAGING.name)
+    assert plan.index("LeftAnti") < plan.index("Exchange")
