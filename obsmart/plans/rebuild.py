@@ -32,9 +32,11 @@ from obsmart.operators import core, marts
 from obsmart.operators.integrity import require_keys
 from obsmart.operators.keys import assign_surrogate_keys
 from obsmart.operators.relational import first_per_key, join_dimension
+from obsmart.operators.sizing import bounded_tasks, is_large
 from obsmart.plans.ingest import ingest_batch
+from obsmart.sources.files import OPEN_FILES
 from obsmart.sources.scratch import materialize
-from obsmart.sources.warehouse import Warehouse
+from obsmart.sources.warehouse import Warehouse, day_of
 
 
 def rebuild(warehouse: Warehouse, responses: DataFrame, bands: Sequence[Band] = BANDS) -> tuple[DataFrame, DataFrame]:
@@ -46,13 +48,18 @@ def rebuild(warehouse: Warehouse, responses: DataFrame, bands: Sequence[Band] =
     """
     if not all(warehouse.read(table).isEmpty() for table in (*CORE_TABLES, *MART_TABLES)):
         raise ValueError("only an empty warehouse can be rebuilt")
+    with bounded_tasks(responses):
+        return _rebuild(warehouse, responses, bands)
+
+
+def _rebuild(warehouse: Warehouse, responses: DataFrame, bands: Sequence[Band]) -> tuple[DataFrame, DataFrame]:
     ingest_batch(warehouse, responses, on_error="quarantine")
     answers = warehouse.read(STAGING)
     midnight = F.unix_date(L.local_date(F.col("polled_at"))).cast("bigint") * L.DAY
     first_day, last_day = responses.agg(F.zeroifnull(F.min(midnight)), F.zeroifnull(F.max(midnight))).first()
     first_run, last_run = first_day + min(band.time for band in bands), last_day + max(band.time for band in bands)
 
-    seen_by_last_run = answers.where(_first_run_after_poll(bands) <= last_run)
+    seen_by_last_run = answers.where(F.col("polled_at") < L.epoch_to_utc(F.lit(last_run)))
     cities, conditions = warehouse.read(CITIES), warehouse.read(CONDITIONS)
     dimensions = {
         CITIES: core.upsert_cities(cities, answers),
@@ -81,7 +88,9 @@ def rebuild(warehouse: Warehouse, responses: DataFrame, bands: Sequence[Band] =
 
 def _append(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     require_keys(rows, table, warehouse.read)
-    warehouse.append(table, rows, many_days=True)
+    # Many rows of few days fill their files without being gathered first.
+    is_dense = is_large(rows) and rows.select(day_of(table)).distinct().count() < OPEN_FILES
+    warehouse.append(table, rows, many_days=not is_dense)
 
 
 def _first_run_after_poll(bands: Sequence[Band]) -> Column:
@@ -93,16 +102,23 @@ def _published(
     readings: DataFrame, answers: DataFrame, first_run: int, last_run: int, bands: Sequence[Band]
 ) -> DataFrame:
     """Each reading that some run publishes, in the local time that the first such run gives it."""
-    dated = readings.withColumn("date_local", F.explode(possible_dates(F.col("datetime_unix"), bands)))
-    city_day = F.struct("city_id", "date_local").alias("city_day")
-    runs = _serving_runs(dated.select("city_id", "date_local").distinct(), answers, bands)
-    held = runs.where(F.col("run").between(first_run, last_run))
-    runs = materialize(held.select(city_day, "run", "timezone"), "runs")
+    taken = F.col("datetime_unix")
+    city_days = readings.select("city_id", F.explode(possible_dates(taken, bands)).alias("date_local")).distinct()
+    held = _serving_runs(city_days, answers, bands).where(F.col("run").between(first_run, last_run))
+
+    # A run is listed under both UTC dates that its local day touches, so a reading finds all its runs in one row.
+    start = F.unix_date("date_local").cast("bigint") * L.DAY - F.col("timezone")
+    listed = held.withColumn("date_utc", F.explode(F.array(L.epoch_date(start), L.epoch_date(start + L.DAY - 1))))
+    city_day = F.struct("city_id", "date_utc").alias("city_day")
+    in_turn = F.sort_array(F.collect_list(F.struct("run", "timezone", "date_local", start.alias("start"))))
+    runs = materialize(listed.groupBy(city_day).agg(in_turn.alias("runs")), "runs")
+
+    def is_due(run: Column) -> Column:
+        return (taken - run["start"]).between(0, L.DAY - 1) & (F.col("first_chance") <= run["run"])
 
+    dated = readings.withColumns({"date_utc": L.epoch_date(taken), "first_chance": _first_run_after_poll(bands)})
     offered = join_dimension(dated.select("*", city_day), runs, "city_day", spread_by=HISTORY.primary_key)
-    is_due = L.epoch_date(F.col("datetime_unix") + F.col("timezone")) == F.col("date_local")
-    due = offered.where(is_due & (_first_run_after_poll(bands) <= F.col("run")))
-    localized = marts.localize_observations(first_per_key(due, [FACT.primary_key], ["run"]))
+    localized = marts.localize_observations(offered.select("*", F.inline(F.slice(F.filter("runs", is_due), 1, 1))))
     return localized.select(*FACT.columns, "date_local", L.epoch_to_utc(F.col("run")).alias("published_at"))
 
 

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -11,10 +11,10 @@ from obsmart.model import CITIES, HISTORY, REPAIRS, RESPONSES, STAGING
 from obsmart.operators import core, sizing
 from obsmart.plans.ingest import ingest_batch
 from obsmart.plans.repair import repair
-from obsmart.queries import streams
+from obsmart.queries import maintenance, streams
 from obsmart.sources.exports import scan_table
 from obsmart.streaming import replay
-from tests.support import answer, bag, export, frame, payload, values
+from tests.support import answer, assert_matches_sql, bag, epoch, export, frame, payload, values
 
 
 @pytest.fixture
@@ -74,6 +74,19 @@ def test_a_stream_with_state_takes_a_large_archive_in_more_batches_not_larger_on
     assert values(batches, "sum(count)") == [4_000_000] * 6
 
 
+def test_a_large_rebuild_finds_each_reading_its_run_without_a_shuffle(spark, tmp_path, monkeypatch, writes):
+    def reading(n):
+        taken, offset = datetime(2026, 3, 28) + timedelta(hours=n), (7200, 25200, 46799)[n % 7 % 3]
+        text = payload({"main.temp": n}, id=n % 2, timezone=offset, dt=epoch(str(taken)))
+        return answer(n, text, taken + timedelta(minutes=15))
+
+    data_dir = export(tmp_path, RESPONSES, [reading(n) for n in range(72)] * 2)
+    monkeypatch.setattr(sizing, "TASK_BYTES", 4096 // spark.sparkContext.defaultParallelism)
+    assert_matches_sql(maintenance.rebuild_warehouse(spark, data_dir), maintenance.REBUILT_FACTS_SQL, data_dir)
+    ((plan, _),) = writes("facts-")
+    assert not re.search("hashpartitioning|Window", plan)
+
+
 def test_only_the_last_polls_of_a_large_batch_compete_for_the_last_word(spark, tmp_path, monkeypatch, writes):
     early, late = datetime(2026, 3, 29, 1), datetime(2026, 3, 29, 2)
     words = [(1, early, 9, "a"), (1, late, 1, "b"), (1, late, 2, "c"), (1, None, 8, "d"), (None, late, 3, "e")]
